@@ -19,8 +19,10 @@ from tripmart.operators.dedup import latest_versions
 from tripmart.operators.watermark import high_watermark
 from tripmart.operators.tables import upsert, write_table
 from tripmart.plans import dimensions as dims
-from tripmart.plans import marts, staging
+from tripmart.operators import reconcile as recon
+from tripmart.plans import checks, loading, marts, runs, staging
 from tripmart.plans.build import Build, RunParameters
+from tripmart.sources.tables import TRIP_SOURCE_COLUMNS
 
 FULL_RUN = RunParameters()
 # Two consecutive runs for the history jobs: a first year, then the next one
@@ -213,8 +215,9 @@ def trip_report(spark: SparkSession, folder: str) -> DataFrame:
     return marts.trip_report(_fact(b), b.dim_date(), b.dim_weather(), REPORT_BY)
 
 
-def high_watermark_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The load cursor after a first run: newest start time in the enriched table."""
+def high_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """The load cursor after a first run: newest start time in the enriched
+    table, or the first-run default. Read as one aggregate; nothing is written."""
     b = Build(spark, folder)
     enriched = b.first_run(FULL_RUN)
     return enriched.agg(F.coalesce(F.max("start_time"), ntz(staging.FIRST_RUN_WATERMARK))
@@ -224,3 +227,133 @@ def high_watermark_job(spark: SparkSession, folder: str) -> DataFrame:
 def latest_trip_versions(spark: SparkSession, folder: str) -> DataFrame:
     """One row per trip key, the version delivered last."""
     return latest_versions(Build(spark, folder).raw("bike_trips"), ["bikeid", "starttime"])
+
+
+# -- checks ---------------------------------------------------------------------
+def data_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """The project's 23 data assertions over raw, staged, intermediate and mart tables."""
+    b = Build(spark, folder)
+    staged = b.staged_trips(FULL_RUN)
+    enriched = b.first_run(FULL_RUN)
+    relations = {
+        "bike_trips": b.raw("bike_trips"),
+        "stage_trips": staged,
+        "stage_weather": b.staged_weather(),
+        "conform_weather": b.conformed_weather(),
+        "trip_features": b.table("trip_features"),
+        "enrich_trips": enriched,
+        "dim_date": b.dim_date(),
+        "dim_weather": b.dim_weather(),
+        "fact_trips": b.fact(enriched),
+    }
+    return b.materialize("data_tests", checks.run_data_tests(relations))
+
+
+def invalid_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw trips breaking a row-level rule, written apart from the clean rows."""
+    b = Build(spark, folder)
+    quarantined, _ = checks.split_quarantine(b, checks.with_trip_reasons(b.raw("bike_trips")), "bike_trips")
+    return quarantined
+
+
+def weather_doc_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw weather documents that staging drops or that break the weather
+    assertions, written apart from the clean ones."""
+    b = Build(spark, folder)
+    quarantined, _ = checks.split_quarantine(b, checks.with_weather_reasons(b.raw("weather_docs")),
+                                             "weather_docs")
+    return quarantined
+
+
+def duplicate_trip_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip keys on more than one raw row, with rows, files and versions."""
+    return checks.duplicate_trip_keys(Build(spark, folder).raw("bike_trips"))
+
+
+def weather_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Observation times delivered in more than one document."""
+    return checks.weather_corrections(Build(spark, folder).raw("weather_docs"))
+
+
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Freshness of the raw trip and weather tables at a fixed moment."""
+    b = Build(spark, folder)
+    return checks.source_freshness(b.raw("bike_trips"), b.raw("weather_docs"), FRESHNESS_AS_OF)
+
+
+# -- audit and reconciliation -----------------------------------------------------
+def _trip_audit(b: Build) -> DataFrame:
+    enriched = b.first_run(FULL_RUN)
+    return recon.trip_audit(b.raw("bike_trips"), enriched)
+
+
+def audit_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched trips against raw trips up to the watermark, by trip key."""
+    return _trip_audit(Build(spark, folder)).orderBy(F.col("start_time").asc_nulls_last())
+
+
+def audit_sample_limit(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip audit capped to a number of keys per status."""
+    b = Build(spark, folder)
+    diff = b.materialize("trip_audit", _trip_audit(b))
+    return recon.cap_per_status(spark, diff, ["bike_id", "start_time"], AUDIT_SAMPLE_LIMIT, b.root)
+
+
+def reconcile_trip_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw trips as delivered up to a cutoff against all deliveries."""
+    raw = Build(spark, folder).raw("bike_trips")
+    old = raw.where(F.col("metadata_file_last_modified") <= ntz(RECONCILE_CUTOFF))
+    keys = ["bikeid", "starttime"]
+    cols = [c for c in TRIP_SOURCE_COLUMNS if c not in keys]
+    return recon.reconcile(old, raw, keys, cols, keep_identical=True)
+
+
+# -- loading ----------------------------------------------------------------------
+def unloaded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed data files not loaded in their current version."""
+    b = Build(spark, folder)
+    return loading.unloaded_files(b.raw("landed_files"), b.raw("bike_trips"), b.raw("weather_docs"))
+
+
+def trip_csv_line_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed trip CSV lines that would make a load fail."""
+    return loading.trip_csv_line_errors(Build(spark, folder).raw("trip_csv_lines"))
+
+
+def ingest_trip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Append landed trip files not yet loaded; returns the appended rows."""
+    b = Build(spark, folder)
+    return loading.ingest_trip_lines(spark, b.raw("trip_csv_lines"), b.path("bike_trips_loaded"),
+                                     loaded=b.raw("bike_trips"))
+
+
+# -- scheduled runs ---------------------------------------------------------------
+# Window of the scheduled runs, in days.
+RUN_WINDOW_DAYS = 365
+
+
+def incremental_trip_run(spark: SparkSession, folder: str) -> DataFrame:
+    """One scheduled run from an empty state."""
+    b = Build(spark, folder)
+    return runs.report_frame(spark, [runs.incremental_run(b, RUN_WINDOW_DAYS)])
+
+
+def backfill_until_stall(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled runs from an empty state until the watermark stops moving."""
+    b = Build(spark, folder)
+    return runs.report_frame(spark, runs.backfill_until_stall(b, RUN_WINDOW_DAYS), numbered=True)
+
+
+def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """A run stopped after the trip history and rerun with its watermark."""
+    return runs.resume_after_stop(Build(spark, folder), FULL_RUN.window_days)
+
+
+def full_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole scheduled build in dependency order; returns the assertion results."""
+    b = Build(spark, folder)
+    loading.ingest_trip_lines(spark, b.raw("trip_csv_lines"), b.path("bike_trips_loaded"),
+                              loaded=b.raw("bike_trips"))
+    b.add_raw_trips(b.path("bike_trips_loaded"))
+    runs.incremental_run(b, FULL_RUN.window_days)
+    return b.table("data_tests")

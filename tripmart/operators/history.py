@@ -54,28 +54,42 @@ def new_versions(batch: DataFrame, keys: Sequence[str], updated_at_col: str,
             .select(*batch.columns, *HISTORY_COLUMNS))
 
 
-def repeated_open_keys(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys with an open version that occur in more than one batch row."""
-    open_keys = (history.where(F.col("valid_to") == ntz(MAX_DATE))
-                 .where(_non_null(keys)).select(*keys).distinct())
-    repeated = (batch.where(_non_null(keys)).groupBy(*keys).count()
-                .where(F.col("count") > 1))
-    return repeated.join(open_keys, list(keys), "left_semi")
+def repeated_open_keys(history: DataFrame, batch: DataFrame, keys: Sequence[str],
+                       updated_at_col: str | None = None) -> DataFrame:
+    """Keys with an open version that occur in more than one batch row.
+
+    With ``updated_at_col`` only batch rows strictly newer than the open
+    version count, that is the rows that would close it: repeats at equal or
+    older times change nothing, so a rerun of the same batch passes.
+    """
+    opened = history.where(F.col("valid_to") == ntz(MAX_DATE)).where(_non_null(keys))
+    rows = batch.where(_non_null(keys))
+    if updated_at_col is None:
+        open_keys = opened.select(*keys).distinct()
+        repeated = rows.groupBy(*keys).count().where(F.col("count") > 1)
+        return repeated.join(open_keys, list(keys), "left_semi")
+    open_times = opened.groupBy(*keys).agg(F.min("updated_at").alias("_open_t"))
+    newer = rows.join(open_times, list(keys)).where(F.col(updated_at_col) > F.col("_open_t"))
+    return newer.groupBy(*keys).count().where(F.col("count") > 1)
 
 
 def snapshot(history: DataFrame | None, batch: DataFrame, keys: Sequence[str],
              updated_at_col: str, timestamp_keys: Sequence[str] = (),
-             check_keys: bool = True) -> DataFrame:
+             refuse: str = "any_repeat") -> DataFrame:
     """Apply ``batch`` to ``history`` with the timestamp rule.
 
     Keys with a NULL part never match, so such batch rows always add a
-    version. With ``check_keys`` the call fails before anything is built when
-    the batch repeats a key that has an open version.
+    version. The call fails before anything is built when the batch repeats a
+    key that has an open version: any repeat with ``refuse="any_repeat"``,
+    only repeats that would close the version with ``refuse="changing_repeat"``
+    (so reapplying a batch the history already holds is a no-op), never with
+    ``refuse="none"``.
     """
     if history is None:
         return new_versions(batch, keys, updated_at_col, timestamp_keys)
-    if check_keys:
-        bad = repeated_open_keys(history, batch, keys).limit(1).collect()
+    if refuse != "none":
+        newer_only = updated_at_col if refuse == "changing_repeat" else None
+        bad = repeated_open_keys(history, batch, keys, newer_only).limit(1).collect()
         if bad:
             raise RepeatedOpenKeyError(f"batch repeats open key {bad[0].asDict()}")
 

@@ -27,7 +27,19 @@ def _null_safe_key_match(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> Col
 
 
 def _with_key_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    """Rows with the number of rows sharing their key (NULL parts equal).
+
+    A grouped count (partial counts before the shuffle) joined back on the
+    key, so a hot key is split by adaptive skew handling instead of being
+    held in one window partition.
+    """
+    renamed = [F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]
+    counts = df.groupBy(*renamed).agg(F.count(F.lit(1)).alias("_n"))
+    cond = None
+    for i, k in enumerate(keys):
+        c = F.col(k).eqNullSafe(F.col(f"_key{i}"))
+        cond = c if cond is None else cond & c
+    return df.join(counts, cond).select(*df.columns, "_n")
 
 
 def reconcile(old: DataFrame, new: DataFrame, keys: Sequence[str], cols: Sequence[str],
@@ -134,3 +146,15 @@ def cap_per_status(spark: SparkSession, diff: DataFrame, keys: Sequence[str], li
         e = diff[c].eqNullSafe(kept[c])
         cond = e if cond is None else cond & e
     return diff.join(kept, cond, "left_semi")
+
+
+def trip_audit(raw_trips: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Enriched trips (side b) against raw trips (side a) started up to the
+    enriched table's newest start time, by (bike_id, start_time) on stop_time.
+    'identical' rows are left out."""
+    newest = enriched.agg(F.max("start_time").alias("_w"))
+    old = (raw_trips.join(F.broadcast(newest), F.col("starttime") <= F.col("_w"))
+           .select(F.col("bikeid").alias("bike_id"), F.col("starttime").alias("start_time"),
+                   F.col("stoptime").alias("stop_time")))
+    new = enriched.select("bike_id", "start_time", "stop_time")
+    return reconcile(old, new, ["bike_id", "start_time"], ["stop_time"], keep_identical=False)

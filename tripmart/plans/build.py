@@ -55,18 +55,29 @@ class Build:
         self.folder = folder
         self.root = (workspace or new_workspace(spark, "build")).rstrip("/")
         self._cache: dict[str, DataFrame] = {}
+        self._extra_raw: dict[str, list[str]] = {}
 
     # -- plumbing -----------------------------------------------------------
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        """A raw table of the input folder plus any rows this build loaded into it."""
+        df = read_table(self.spark, self.folder, name)
+        for path in self._extra_raw.get(name, []):
+            extra = read_if_exists(self.spark, path, df.schema)
+            if extra is not None:
+                df = df.unionByName(extra)
+        return df
+
+    def add_raw_trips(self, path: str) -> None:
+        """Treat the raw trip rows loaded at ``path`` as part of the raw trip table."""
+        self._extra_raw.setdefault("bike_trips", []).append(path)
 
     def table(self, name: str) -> DataFrame | None:
         return read_if_exists(self.spark, self.path(name))
 
-    def _materialize(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    def materialize(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         write_table(df, self.path(name), partition_by)
         out = self.spark.read.parquet(self.path(name))
         self._cache[name] = out
@@ -79,12 +90,12 @@ class Build:
             batch = staging.stage_weather(self.raw("weather_docs"))
             target = self.table("staged_weather")
             merged = upsert(target, batch, ["time_readable"])
-            self._cache["staged_weather"] = self._materialize("staged_weather", merged)
+            self._cache["staged_weather"] = self.materialize("staged_weather", merged)
         return self._cache["staged_weather"]
 
     def weather_history(self) -> DataFrame:
         if "weather_history" not in self._cache:
-            self._materialize("weather_history", dims.snapshot_weather(self.raw("weather_docs")))
+            self.materialize("weather_history", dims.snapshot_weather(self.raw("weather_docs")))
         return self._cache["weather_history"]
 
     def conformed_weather(self) -> DataFrame:
@@ -102,7 +113,7 @@ class Build:
     def dim_date(self) -> DataFrame:
         if "dim_date" not in self._cache:
             dim = enforce_contract(dims.dim_date(self.spark), dims.DIM_DATE_CONTRACT)
-            self._materialize("dim_date", dim)
+            self.materialize("dim_date", dim)
         return self._cache["dim_date"]
 
     # -- trips --------------------------------------------------------------
@@ -113,10 +124,10 @@ class Build:
         hist = self.table("trip_history")
         return None if hist is None else hist.drop(MONTH_COL)
 
-    def apply_trip_batch(self, staged: DataFrame) -> DataFrame:
+    def apply_trip_batch(self, staged: DataFrame, refuse: str = "any_repeat") -> DataFrame:
         """Apply a staged window to the trip history and rewrite only the start
         months it touches. Fails, writing nothing, if the batch repeats a key
-        that has an open version."""
+        that has an open version (see ``history.snapshot`` for ``refuse``)."""
         history = self.trip_history()
         batch = staged.withColumn(MONTH_COL, F.col("start_time_year_month"))
         if history is None:
@@ -127,7 +138,7 @@ class Build:
             full = self.table("trip_history")
             affected = full.join(F.broadcast(months), full[MONTH_COL].eqNullSafe(months[MONTH_COL]),
                                  "left_semi").drop(MONTH_COL)
-            updated = dims.snapshot_trips(affected, staged)
+            updated = dims.snapshot_trips(affected, staged, refuse=refuse)
             overwrite_partitions(self.spark, self.path("trip_history"),
                                  updated.withColumn(MONTH_COL, F.col("start_time_year_month")), MONTH_COL)
         return self.trip_history()
@@ -136,7 +147,7 @@ class Build:
         history = self.trip_history()
         if history is None:
             raise ValueError("no trip history yet")
-        return self._materialize("trip_features", marts.trip_features(
+        return self.materialize("trip_features", marts.trip_features(
             history, params.watermark, params.window_days))
 
     def enrich(self, features: DataFrame, pick: str = "earliest") -> DataFrame:
@@ -157,7 +168,7 @@ class Build:
         enriched = enriched if enriched is not None else self.enriched_table()
         fact = enforce_contract(marts.fact_trips(enriched, contiguous=contiguous), marts.FACT_CONTRACT)
         name = "fact_trips" if not contiguous else "fact_trips_contiguous"
-        return self._materialize(name, fact)
+        return self.materialize(name, fact)
 
     # -- whole runs ---------------------------------------------------------
     def first_run(self, params: RunParameters = RunParameters(), pick: str = "earliest") -> DataFrame:

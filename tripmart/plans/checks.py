@@ -129,3 +129,14 @@ def source_freshness(raw_trips: DataFrame, raw_docs: DataFrame, as_of: dt.dateti
         freshness(raw_trips, "trips", "metadata_file_last_modified", as_of),
         freshness(raw_docs, "weather", "metadata_file_last_modified", as_of),
     ])
+
+
+def split_quarantine(b, with_reasons: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Write rows that break a rule (non-empty ``reasons``) and clean rows to
+    separate tables of the build's workspace, from one written copy, and
+    return both read back."""
+    flagged = b.materialize(f"{name}_checked", with_reasons)
+    bad = F.size("reasons") > 0
+    quarantined = b.materialize(f"{name}_quarantine", flagged.where(bad))
+    clean = b.materialize(f"{name}_clean", flagged.where(~bad).drop("reasons"))
+    return quarantined, clean

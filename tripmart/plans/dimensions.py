@@ -61,10 +61,10 @@ CALENDAR_START = dt.date(2016, 1, 1)
 CALENDAR_END = dt.date(2020, 1, 1)
 
 
-def snapshot_trips(history: DataFrame | None, staged: DataFrame) -> DataFrame:
+def snapshot_trips(history: DataFrame | None, staged: DataFrame, refuse: str = "any_repeat") -> DataFrame:
     """Trip history keyed by (bike_id, start_time), versioned by file time."""
     return snapshot(history, staged, TRIP_KEY, "metadata_file_last_modified",
-                    timestamp_keys=["start_time"])
+                    timestamp_keys=["start_time"], refuse=refuse)
 
 
 def snapshot_weather(raw_docs: DataFrame, winner: str = "row_number") -> DataFrame:
