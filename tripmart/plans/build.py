@@ -31,7 +31,7 @@ from tripmart.operators.tables import (
 from tripmart.operators.watermark import high_watermark
 from tripmart.plans import dimensions as dims
 from tripmart.plans import marts, staging
-from tripmart.session import new_workspace
+from tripmart.session import apply_settings, new_workspace
 from tripmart.sources.tables import read_table
 
 # Window in days that covers every trip of the loaded span in one run.
@@ -51,6 +51,7 @@ class Build:
     """Models over the raw tables in ``folder``, written below ``workspace``."""
 
     def __init__(self, spark: SparkSession, folder: str, workspace: str | None = None):
+        apply_settings(spark)
         self.spark = spark
         self.folder = folder
         self.root = (workspace or new_workspace(spark, "build")).rstrip("/")

@@ -310,3 +310,157 @@ SELECT w.weather_main, fact.period_of_day, CAST(sum(trip_count) AS BIGINT) AS tr
 FROM fact LEFT JOIN w ON fact.scd_dim_weather_id = w.scd_dim_weather_id
 GROUP BY ALL
 """
+
+
+# -- checks -------------------------------------------------------------------
+_TRIP_SOURCE = ("tripduration, starttime, stoptime, start_station_id, start_station_name, "
+                "start_station_latitude, start_station_longitude, end_station_id, end_station_name, "
+                "end_station_latitude, end_station_longitude, bikeid, usertype, birth_year, gender")
+
+DUPLICATE_TRIP_KEYS = f"""
+SELECT bikeid, starttime, count(*) AS rows, count(DISTINCT metadata_filename) AS files,
+       count(DISTINCT ({_TRIP_SOURCE})) AS versions
+FROM bike_trips
+GROUP BY bikeid, starttime
+HAVING count(*) > 1
+"""
+
+_READING_FIELDS = ("city_name, country, city_id, city_findname, city_latitude, city_longitude, "
+                   "weather_description, weather_main, temperature, humidity, pressure, wind_speed, wind_deg")
+
+WEATHER_CORRECTIONS = f"""
+WITH r AS ({WEATHER_READINGS}),
+d AS (SELECT * FROM r QUALIFY row_number() OVER (
+        PARTITION BY metadata_filename, metadata_file_row_number, metadata_file_last_modified) = 1)
+SELECT time_readable, count(*) AS documents, count(DISTINCT metadata_filename) AS files,
+       min(metadata_file_last_modified) AS first_loaded_at, max(metadata_file_last_modified) AS last_loaded_at,
+       count(DISTINCT ({_READING_FIELDS})) > 1 AS readings_differ,
+       count(DISTINCT city_name) AS cities
+FROM d
+GROUP BY time_readable
+HAVING count(*) > 1
+"""
+
+SOURCE_FRESHNESS = """
+WITH n AS (
+  SELECT 'trips' AS source, max(metadata_file_last_modified) AS newest_loaded_at FROM bike_trips
+  UNION ALL
+  SELECT 'weather', max(metadata_file_last_modified) FROM weather_docs
+),
+a AS (
+  SELECT source, newest_loaded_at,
+         (epoch_us(TIMESTAMP '2020-02-01 00:00:00') - epoch_us(newest_loaded_at)) / 86400000000.0 AS age_days
+  FROM n
+)
+SELECT source, newest_loaded_at, age_days,
+       CASE WHEN newest_loaded_at IS NULL OR age_days > 24 THEN 'error'
+            WHEN age_days > 12 THEN 'warn' ELSE 'pass' END AS status
+FROM a
+"""
+
+INVALID_TRIP_ROWS = """
+SELECT * FROM (
+  SELECT *, list_filter([
+      CASE WHEN tripduration IS NULL THEN 'duration_missing' END,
+      CASE WHEN tripduration <= 0 THEN 'duration_not_positive' END,
+      CASE WHEN bikeid IS NULL THEN 'bike_missing' END,
+      CASE WHEN starttime IS NULL THEN 'start_missing' END,
+      CASE WHEN start_station_latitude IS NULL THEN 'start_latitude_missing' END,
+      CASE WHEN start_station_latitude <= 0 THEN 'start_latitude_not_positive' END,
+      CASE WHEN gender IS NOT NULL AND gender NOT IN (0, 1, 2) THEN 'gender_not_accepted' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM bike_trips)
+WHERE len(reasons) > 0
+"""
+
+WEATHER_DOC_CHECKS = """
+SELECT * FROM (
+  SELECT data, metadata_filename, metadata_file_row_number, metadata_file_last_modified,
+    CASE WHEN NOT coalesce(json_valid(data) AND json_type(data) = 'OBJECT', false) THEN ['not_json']
+    ELSE list_filter([
+      CASE WHEN data->>'$.time' IS NULL THEN 'time_missing' END,
+      CASE WHEN data->>'$.city.findname' IS NOT NULL AND data->>'$.city.findname' <> 'NEW YORK'
+           THEN 'findname_not_accepted' END,
+      CASE WHEN coalesce(json_array_length(data->'$.weather'), 0) = 0 THEN 'weather_empty' END,
+      CASE WHEN CAST(data->>'$.main.humidity' AS DOUBLE) <> floor(CAST(data->>'$.main.humidity' AS DOUBLE))
+           THEN 'humidity_fractional' END
+    ], lambda x: x IS NOT NULL) END AS reasons
+  FROM weather_docs)
+WHERE len(reasons) > 0
+"""
+
+UNLOADED_FILES = """
+SELECT l.file_path, l.stage_name, l.size_bytes, l.modified_at
+FROM landed_files l
+WHERE (l.stage_name = 'trips' AND regexp_full_match(l.file_path, '.*trips*.*csv.*')
+       AND NOT EXISTS (SELECT 1 FROM bike_trips b
+                       WHERE b.metadata_filename = l.file_path AND b.metadata_file_last_modified = l.modified_at))
+   OR (l.stage_name = 'weather' AND regexp_full_match(l.file_path, '.*weather*.*json.*')
+       AND NOT EXISTS (SELECT 1 FROM weather_docs w
+                       WHERE w.metadata_filename = l.file_path AND w.metadata_file_last_modified = l.modified_at))
+"""
+
+
+# -- table diff ---------------------------------------------------------------
+def _table_diff(old_sql: str, new_sql: str, keys: list[str], cols: list[str], keep_identical: bool) -> str:
+    """Literal table diff: repeated keys per side, then a full outer join on the
+    keys with IS NOT DISTINCT FROM, one or two rows per key."""
+    names = keys + cols
+    sel = ", ".join(names)
+    key_match = " AND ".join(f"ua.{k} IS NOT DISTINCT FROM ub.{k}" for k in keys)
+    same = " AND ".join(f"ua.{c} IS NOT DISTINCT FROM ub.{c}" for c in cols)
+    a_cols = ", ".join(f"a_{n} AS {n}" for n in names)
+    b_cols = ", ".join(f"b_{n} AS {n}" for n in names)
+    j_cols = ", ".join([f"ua.{n} AS a_{n}" for n in names] + [f"ub.{n} AS b_{n}" for n in names])
+    identical = "" if keep_identical else "WHERE row_status <> 'identical'"
+    return f"""
+WITH a AS (SELECT {sel}, count(*) OVER (PARTITION BY {", ".join(keys)}) AS n FROM ({old_sql})),
+b AS (SELECT {sel}, count(*) OVER (PARTITION BY {", ".join(keys)}) AS n FROM ({new_sql})),
+ua AS (SELECT * FROM a WHERE n = 1),
+ub AS (SELECT * FROM b WHERE n = 1),
+j AS (SELECT {j_cols}, ua.n IS NOT NULL AS has_a, ub.n IS NOT NULL AS has_b,
+             ({same}) AS same
+      FROM ua FULL OUTER JOIN ub ON {key_match}),
+rows AS (
+  SELECT {a_cols}, true AS in_a, true AS in_b, 'identical' AS row_status FROM j WHERE has_a AND has_b AND same
+  UNION ALL
+  SELECT {a_cols}, true, false, 'modified' FROM j WHERE has_a AND has_b AND NOT same
+  UNION ALL
+  SELECT {b_cols}, false, true, 'modified' FROM j WHERE has_a AND has_b AND NOT same
+  UNION ALL
+  SELECT {a_cols}, true, false, 'removed' FROM j WHERE has_a AND NOT has_b
+  UNION ALL
+  SELECT {b_cols}, false, true, 'added' FROM j WHERE has_b AND NOT has_a
+  UNION ALL
+  SELECT {sel}, true, false, 'nonunique_pk' FROM a WHERE n > 1
+  UNION ALL
+  SELECT {sel}, false, true, 'nonunique_pk' FROM b WHERE n > 1
+),
+kept AS (SELECT * FROM rows {identical})
+SELECT *, count(*) OVER (PARTITION BY row_status) AS num_rows_in_status FROM kept
+"""
+
+
+_TRIP_KEYS = ["bikeid", "starttime"]
+_TRIP_COMPARED = [c.strip() for c in _TRIP_SOURCE.split(",") if c.strip() not in _TRIP_KEYS]
+
+RECONCILE_TRIP_DELIVERIES = _table_diff(
+    "SELECT * FROM bike_trips WHERE metadata_file_last_modified <= TIMESTAMP '2019-12-31 00:00:00'",
+    "SELECT * FROM bike_trips", _TRIP_KEYS, _TRIP_COMPARED, keep_identical=True)
+
+AUDIT_TRIPS = _table_diff(
+    f"""SELECT bikeid AS bike_id, starttime AS start_time, stoptime AS stop_time FROM bike_trips
+        WHERE starttime <= (SELECT max(start_time) FROM ({ENRICHED_TRIPS}))""",
+    f"SELECT bike_id, start_time, stop_time FROM ({ENRICHED_TRIPS})",
+    ["bike_id", "start_time"], ["stop_time"], keep_identical=False)
+
+AUDIT_SAMPLE_LIMIT = f"""
+WITH d AS ({AUDIT_TRIPS}),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY row_status
+                                   ORDER BY bike_id ASC NULLS LAST, start_time ASC NULLS LAST) AS k FROM d)
+SELECT bike_id, start_time, stop_time, in_a, in_b, row_status, num_rows_in_status FROM r WHERE k <= 10000000
+"""
+
+HIGH_WATERMARK = f"""
+SELECT coalesce(max(start_time), TIMESTAMP '2016-07-01 00:00:02') AS watermark FROM ({ENRICHED_TRIPS})
+"""
