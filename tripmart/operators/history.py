@@ -75,31 +75,38 @@ def repeated_open_keys(history: DataFrame, batch: DataFrame, keys: Sequence[str]
 
 def snapshot(history: DataFrame | None, batch: DataFrame, keys: Sequence[str],
              updated_at_col: str, timestamp_keys: Sequence[str] = (),
-             refuse: str = "any_repeat") -> DataFrame:
+             refuse: str = "any_repeat", delivered_by: Sequence[str] = ()) -> DataFrame:
     """Apply ``batch`` to ``history`` with the timestamp rule.
 
     Keys with a NULL part never match, so such batch rows always add a
     version. The call fails before anything is built when the batch repeats a
     key that has an open version: any repeat with ``refuse="any_repeat"``,
-    only repeats that would close the version with ``refuse="changing_repeat"``
-    (so reapplying a batch the history already holds is a no-op), never with
-    ``refuse="none"``.
+    only repeats that would close the version with ``refuse="changing_repeat"``,
+    never with ``refuse="none"``.
+
+    ``delivered_by`` names columns that identify a delivered row (file,
+    row number, file time). Batch rows whose delivery the history already
+    holds are dropped first, so reapplying a batch changes nothing.
     """
     if history is None:
         return new_versions(batch, keys, updated_at_col, timestamp_keys)
-    if refuse != "none":
-        newer_only = updated_at_col if refuse == "changing_repeat" else None
-        bad = repeated_open_keys(history, batch, keys, newer_only).limit(1).collect()
-        if bad:
-            raise RepeatedOpenKeyError(f"batch repeats open key {bad[0].asDict()}")
+    if refuse == "any_repeat":
+        _refuse(repeated_open_keys(history, batch, keys))
+    if delivered_by:
+        held = history.select(*delivered_by).distinct()
+        batch = batch.join(held, list(delivered_by), "left_anti")
+    if refuse == "changing_repeat":
+        _refuse(repeated_open_keys(history, batch, keys, updated_at_col))
 
     is_open = F.col("valid_to") == ntz(MAX_DATE)
     closed = history.where(~is_open)
     opened = history.where(is_open)
 
-    batch_times = (batch.where(_non_null(keys))
-                   .select(*keys, F.col(updated_at_col).alias("_batch_t")))
-    # Open versions that a strictly newer batch row closes.
+    # Newest batch time per key: one row per key, so the join cannot repeat
+    # open versions. A key is refused above when more than one row would
+    # close its version, so the newest time is the closing time.
+    batch_times = (batch.where(_non_null(keys)).groupBy(*keys)
+                   .agg(F.max(updated_at_col).alias("_batch_t")))
     touched = opened.join(batch_times, list(keys), "left")
     opened_after = touched.withColumn(
         "valid_to",
@@ -116,6 +123,12 @@ def snapshot(history: DataFrame | None, batch: DataFrame, keys: Sequence[str],
     return closed.unionByName(opened_after).unionByName(added)
 
 
+def _refuse(repeated: DataFrame) -> None:
+    bad = repeated.limit(1).collect()
+    if bad:
+        raise RepeatedOpenKeyError(f"batch repeats open key {bad[0].asDict()}")
+
+
 def as_of(history: DataFrame, at: Column, valid_from: str = "valid_from",
           valid_to: str = "valid_to") -> DataFrame:
     """Versions in force at ``at``: valid_from <= at < valid_to."""

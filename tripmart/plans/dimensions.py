@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions.columns import MAX_DATE, MIN_DATE, capitalize_first, kelvin_to_celsius, ntz
-from tripmart.operators.history import HISTORY_COLUMNS, new_versions, snapshot, version_id
-from tripmart.plans.staging import STAGED_WEATHER_COLUMNS, weather_readings, weather_winner_order
 from tripmart.functions.columns import geo_point, wkt_point
+from tripmart.operators.history import HISTORY_COLUMNS, new_versions, scd2, snapshot, version_id
+from tripmart.plans.staging import STAGED_WEATHER_COLUMNS, weather_readings, weather_winner_order
+from tripmart.sources.tables import LINEAGE_COLUMNS
 
 TRIP_KEY = ["bike_id", "start_time"]
 WEATHER_KEY = ["time_readable"]
@@ -64,7 +65,7 @@ CALENDAR_END = dt.date(2020, 1, 1)
 def snapshot_trips(history: DataFrame | None, staged: DataFrame, refuse: str = "any_repeat") -> DataFrame:
     """Trip history keyed by (bike_id, start_time), versioned by file time."""
     return snapshot(history, staged, TRIP_KEY, "metadata_file_last_modified",
-                    timestamp_keys=["start_time"], refuse=refuse)
+                    timestamp_keys=["start_time"], refuse=refuse, delivered_by=LINEAGE_COLUMNS)
 
 
 def snapshot_weather(raw_docs: DataFrame, winner: str = "row_number") -> DataFrame:
@@ -120,7 +121,6 @@ def conform_weather(history: DataFrame) -> DataFrame:
 
 def dim_weather(conformed: DataFrame, runs: str = "rank_difference") -> DataFrame:
     """Type 2 weather dimension over the conformed versions, ordered by update time."""
-    from tripmart.operators.history import scd2
     return scd2(conformed, "dim_weather", "time_readable", WEATHER_ATTRIBUTES, "updated_at", runs=runs)
 
 
