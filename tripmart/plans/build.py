@@ -31,6 +31,7 @@ from tripmart.operators.tables import (
 from tripmart.operators.watermark import high_watermark
 from tripmart.plans import dimensions as dims
 from tripmart.plans import marts, staging
+from tripmart.plans.loading import read_loaded
 from tripmart.session import apply_settings, new_workspace
 from tripmart.sources.tables import read_table
 
@@ -66,7 +67,7 @@ class Build:
         """A raw table of the input folder plus any rows this build loaded into it."""
         df = read_table(self.spark, self.folder, name)
         for path in self._extra_raw.get(name, []):
-            extra = read_if_exists(self.spark, path, df.schema)
+            extra = read_loaded(self.spark, path, df.schema)
             if extra is not None:
                 df = df.unionByName(extra)
         return df
