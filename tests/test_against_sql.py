@@ -38,6 +38,13 @@ PAIRS = [
     ("audit_sample_limit", sql.AUDIT_SAMPLE_LIMIT),
     ("high_watermark", sql.HIGH_WATERMARK),
     ("resume_after_stop", sql.ENRICHED_TRIPS),
+    ("latest_trip_versions", sql.LATEST_TRIP_VERSIONS),
+    ("stage_weather_newest_file", sql.STAGED_WEATHER_NEWEST_FILE),
+    ("weather_as_of", sql.WEATHER_AS_OF),
+    ("dim_weather_current", sql.DIM_WEATHER_CURRENT),
+    ("dim_weather_exact", sql.DIM_WEATHER_EXACT),
+    ("upsert_rows", sql.UPSERTED_WEATHER),
+    ("station_history", sql.STATION_HISTORY),
 ]
 
 

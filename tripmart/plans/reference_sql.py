@@ -464,3 +464,113 @@ SELECT bike_id, start_time, stop_time, in_a, in_b, row_status, num_rows_in_statu
 HIGH_WATERMARK = f"""
 SELECT coalesce(max(start_time), TIMESTAMP '2016-07-01 00:00:02') AS watermark FROM ({ENRICHED_TRIPS})
 """
+
+
+# -- more staging, history and dimension reads ----------------------------------
+LATEST_TRIP_VERSIONS = """
+SELECT * FROM bike_trips
+WHERE bikeid IS NOT NULL AND starttime IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY bikeid, starttime
+                           ORDER BY metadata_file_last_modified DESC, metadata_file_row_number DESC,
+                                    metadata_filename ASC) = 1
+"""
+
+STAGED_WEATHER_NEWEST_FILE = f"""
+WITH r AS ({WEATHER_READINGS})
+SELECT {_STAGED_WEATHER_COLUMNS}
+FROM r
+QUALIFY row_number() OVER (PARTITION BY time_readable
+                           ORDER BY metadata_file_last_modified DESC, metadata_file_row_number DESC,
+                                    metadata_filename ASC) = 1
+"""
+
+# Weather history read as of 2018-01-01.
+WEATHER_AS_OF = f"""
+WITH h AS ({WEATHER_HISTORY})
+SELECT time_readable, city_name, country, city_id, city_findname, city_latitude, city_longitude,
+       weather_description, weather_main, temperature, humidity, pressure, wind_speed, wind_deg, updated_at
+FROM h
+WHERE valid_from <= TIMESTAMP '2018-01-01 00:00:00' AND TIMESTAMP '2018-01-01 00:00:00' < valid_to
+"""
+
+DIM_WEATHER_CURRENT = f"""
+WITH d AS ({DIM_WEATHER})
+SELECT scd_dim_weather_id, time_readable, {_ATTRS}, scd_valid_from FROM d WHERE scd_current_flag = 'Y'
+"""
+
+DIM_WEATHER_EXACT = f"""
+WITH c AS ({CONFORMED_WEATHER}),
+ordered AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY time_readable ORDER BY updated_at, {_ATTR_ORDER}) AS r1,
+         lag(({_ATTRS})) OVER (PARTITION BY time_readable ORDER BY updated_at, {_ATTR_ORDER}) AS prev
+  FROM c
+),
+kept AS (SELECT * FROM ordered WHERE r1 = 1 OR prev IS DISTINCT FROM ({_ATTRS})),
+bounded AS (
+  SELECT *,
+         CASE WHEN r1 = 1 THEN TIMESTAMP '1900-01-01 00:00:00' ELSE updated_at END AS scd_valid_from,
+         coalesce(lead(updated_at) OVER (PARTITION BY time_readable ORDER BY updated_at, {_ATTR_ORDER}),
+                  TIMESTAMP '9999-12-31 00:00:00') AS scd_valid_to
+  FROM kept
+)
+SELECT md5(strftime(time_readable, '%Y-%m-%d %H:%M:%S.%f') || '-'
+           || strftime(scd_valid_from, '%Y-%m-%d %H:%M:%S.%f')) AS scd_dim_weather_id,
+       time_readable, {_ATTRS}, scd_valid_from, scd_valid_to,
+       CASE WHEN scd_valid_to = TIMESTAMP '9999-12-31 00:00:00' THEN 'Y' ELSE 'N' END AS scd_current_flag
+FROM bounded
+"""
+
+# Staged weather up to a 2018-01-01 delivery cutoff, merged with what came after.
+UPSERTED_WEATHER = f"""
+WITH r AS ({WEATHER_READINGS}),
+target AS (
+  SELECT * FROM r WHERE metadata_file_last_modified <= TIMESTAMP '2018-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY time_readable ORDER BY metadata_file_row_number DESC,
+                             metadata_filename ASC, metadata_file_last_modified DESC) = 1
+),
+batch AS (
+  SELECT * FROM r WHERE metadata_file_last_modified > TIMESTAMP '2018-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY time_readable ORDER BY metadata_file_row_number DESC,
+                             metadata_filename ASC, metadata_file_last_modified DESC) = 1
+),
+merged AS (
+  SELECT * FROM target WHERE time_readable NOT IN (SELECT time_readable FROM batch)
+  UNION ALL
+  SELECT * FROM batch
+)
+SELECT {_STAGED_WEATHER_COLUMNS} FROM merged
+"""
+
+STATION_HISTORY = """
+WITH obs AS (
+  SELECT DISTINCT * FROM (
+    SELECT start_station_id AS station_id, start_station_name AS station_name,
+           start_station_latitude AS latitude, start_station_longitude AS longitude, starttime AS t
+    FROM bike_trips
+    UNION ALL
+    SELECT end_station_id, end_station_name, end_station_latitude, end_station_longitude, starttime
+    FROM bike_trips)
+  WHERE station_id IS NOT NULL AND t IS NOT NULL
+),
+ordered AS (
+  SELECT *,
+         row_number() OVER w AS r1,
+         lag((station_name, latitude, longitude)) OVER w AS prev
+  FROM obs
+  WINDOW w AS (PARTITION BY station_id ORDER BY t, station_name ASC NULLS LAST,
+               latitude ASC NULLS LAST, longitude ASC NULLS LAST)
+),
+starts AS (SELECT * FROM ordered WHERE r1 = 1 OR prev IS DISTINCT FROM (station_name, latitude, longitude)),
+bounded AS (
+  SELECT *,
+         CASE WHEN r1 = 1 THEN TIMESTAMP '1900-01-01 00:00:00' ELSE t END AS valid_from,
+         coalesce(lead(t) OVER (PARTITION BY station_id ORDER BY t, station_name ASC NULLS LAST,
+                                latitude ASC NULLS LAST, longitude ASC NULLS LAST),
+                  TIMESTAMP '9999-12-31 00:00:00') AS valid_to
+  FROM starts
+)
+SELECT station_id, station_name, latitude, longitude, valid_from, valid_to,
+       CASE WHEN valid_to = TIMESTAMP '9999-12-31 00:00:00' THEN 'Y' ELSE 'N' END AS current_flag
+FROM bounded
+"""
