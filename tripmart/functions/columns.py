@@ -33,34 +33,44 @@ def ntz(value: dt.datetime) -> Column:
 
 
 def col_of(c: Column | str) -> Column:
+    """A Column from a name or a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
-def number_text(c: Column | str) -> Column:
-    """Shortest round-trip decimal text of a double, '.0' for whole numbers.
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _number_text_sql(ref: str) -> str:
+    plain = f"CAST({ref} AS STRING)"
+    via_decimal = (f"regexp_replace(regexp_replace(CAST(CAST({ref} AS DECIMAL(38,18)) AS STRING), "
+                   f"'0+$', ''), '[.]$', '.0')")
+    return f"CASE WHEN {ref} IS NULL THEN NULL WHEN instr({plain}, 'E') > 0 THEN {via_decimal} ELSE {plain} END"
+
+
+def number_text(name: str) -> Column:
+    """Shortest round-trip decimal text of a double column, '.0' for whole numbers.
 
     Spark's own text uses exponent notation below 1e-3 and from 1e7; those
     values go through a decimal cast, which keeps the same shortest digits.
+    The helpers here build one SQL expression each, so a projection with many
+    of them stays cheap to plan.
     """
-    c = col_of(c)
-    plain = c.cast("string")
-    via_decimal = F.regexp_replace(
-        F.regexp_replace(c.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
-    return F.when(c.isNull(), F.lit(None).cast("string")) \
-        .when(F.instr(plain, "E") > 0, via_decimal) \
-        .otherwise(plain)
+    return F.expr(_number_text_sql(quoted(name)))
 
 
-def wkt_point(lon: Column | str, lat: Column | str) -> Column:
+def wkt_point(lon: str, lat: str) -> Column:
     """'POINT(lon lat)' text; NULL when either coordinate is NULL."""
-    return F.concat(F.lit("POINT("), number_text(lon), F.lit(" "), number_text(lat), F.lit(")"))
+    return F.expr(f"concat('POINT(', {_number_text_sql(quoted(lon))}, ' ', "
+                  f"{_number_text_sql(quoted(lat))}, ')')")
 
 
-def geo_point(lon: Column | str, lat: Column | str) -> Column:
+def geo_point(lon: str, lat: str) -> Column:
     """Point value as struct<lon, lat>; NULL when either coordinate is NULL."""
-    lon, lat = col_of(lon), col_of(lat)
-    return F.when(lon.isNotNull() & lat.isNotNull(),
-                  F.struct(lon.cast("double").alias("lon"), lat.cast("double").alias("lat")))
+    x, y = quoted(lon), quoted(lat)
+    return F.expr(f"CASE WHEN {x} IS NOT NULL AND {y} IS NOT NULL "
+                  f"THEN named_struct('lon', CAST({x} AS DOUBLE), 'lat', CAST({y} AS DOUBLE)) END")
 
 
 def capitalize_first(s: Column | str) -> Column:
@@ -69,18 +79,17 @@ def capitalize_first(s: Column | str) -> Column:
     return F.concat(F.upper(F.substring(s, 1, 1)), F.substr(s, F.lit(2)))
 
 
-def surrogate_key(*parts: Column | str, timestamp_parts: Sequence[bool] | None = None) -> Column:
-    """Lower-case hex MD5 of the parts as text joined by '-', NULL parts replaced by a token.
-
-    Parts flagged in ``timestamp_parts`` are formatted with KEY_TIMESTAMP_FORMAT.
-    """
+def surrogate_key(*parts: str, timestamp_parts: Sequence[bool] | None = None) -> Column:
+    """Lower-case hex MD5 of the named columns as text joined by '-', NULL parts
+    replaced by a token. Parts flagged in ``timestamp_parts`` are formatted with
+    KEY_TIMESTAMP_FORMAT."""
     flags = list(timestamp_parts) if timestamp_parts is not None else [False] * len(parts)
     texts = []
     for part, is_ts in zip(parts, flags):
-        c = col_of(part)
-        text = F.date_format(c, KEY_TIMESTAMP_FORMAT) if is_ts else c.cast("string")
-        texts.append(F.coalesce(text, F.lit(KEY_NULL_TOKEN)))
-    return F.md5(F.concat_ws("-", *texts))
+        ref = quoted(part)
+        text = f"date_format({ref}, '{KEY_TIMESTAMP_FORMAT}')" if is_ts else f"CAST({ref} AS STRING)"
+        texts.append(f"coalesce({text}, '{KEY_NULL_TOKEN}')")
+    return F.expr(f"md5(concat_ws('-', {', '.join(texts)}))")
 
 
 def from_epoch_seconds(s: Column | str) -> Column:
@@ -103,29 +112,27 @@ def minute_diff(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MINUTE", a, b)
 
 
-def haversine_m(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str) -> Column:
-    """Great-circle distance in metres on a sphere; NULL if any coordinate is NULL."""
-    p1, p2 = F.radians(col_of(lat1)), F.radians(col_of(lat2))
-    dlat = p2 - p1
-    dlon = F.radians(col_of(lon2)) - F.radians(col_of(lon1))
-    h = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    # Clamp rounding noise above 1 without turning NULL into a value.
-    h = F.when(h > 1, F.lit(1.0)).otherwise(h)
-    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(h))
+def haversine_m(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+    """Great-circle distance in metres on a sphere; NULL if any coordinate is NULL.
+    Rounding noise above 1 is clamped without turning NULL into a value."""
+    p1, p2 = f"radians({quoted(lat1)})", f"radians({quoted(lat2)})"
+    dlat = f"({p2} - {p1})"
+    dlon = f"(radians({quoted(lon2)}) - radians({quoted(lon1)}))"
+    h = f"(pow(sin({dlat} / 2), 2) + cos({p1}) * cos({p2}) * pow(sin({dlon} / 2), 2))"
+    return F.expr(f"{2 * EARTH_RADIUS_M!r}D * asin(sqrt(CASE WHEN {h} > 1 THEN 1.0D ELSE {h} END))")
 
 
-def band(c: Column | str, ranges: Sequence[tuple[float | None, float | None, str]], default: str) -> Column:
-    """Label by the first inclusive range [lo, hi] that holds the value; else ``default``."""
-    c = col_of(c)
-    expr = None
+def _band_sql(ref: str, ranges: Sequence[tuple[float | None, float | None, str]], default: str) -> str:
+    whens = []
     for lo, hi, label in ranges:
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (c >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (c <= F.lit(hi))
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(default))
+        conds = [f"{ref} >= {lo!r}" if lo is not None else None, f"{ref} <= {hi!r}" if hi is not None else None]
+        whens.append(f"WHEN {' AND '.join(c for c in conds if c) or 'true'} THEN '{label}'")
+    return f"CASE {' '.join(whens)} ELSE '{default}' END"
+
+
+def band(name: str, ranges: Sequence[tuple[float | None, float | None, str]], default: str) -> Column:
+    """Label by the first inclusive range [lo, hi] that holds the value; else ``default``."""
+    return F.expr(_band_sql(quoted(name), ranges, default))
 
 
 # Hours of the day for each period label; every other hour (and NULL) is Night.
@@ -148,40 +155,38 @@ DURATION_RANGES = [(0, 10, "0-10"), (11, 20, "11-20"), (21, 30, "21-30"),
 GENDER_LABELS = {1: "Male", 2: "Female"}
 
 
-def period_of_day(ts: Column | str) -> Column:
-    return band(F.hour(col_of(ts)), PERIODS_OF_DAY, "Night")
+def period_of_day(ts: str) -> Column:
+    return F.expr(_band_sql(f"hour({quoted(ts)})", PERIODS_OF_DAY, "Night"))
 
 
-def age_range(age: Column | str) -> Column:
+def age_range(age: str) -> Column:
     return band(age, AGE_RANGES, "Unknown")
 
 
-def gender_label(code: Column | str) -> Column:
-    c = col_of(code)
-    expr = None
-    for value, label in GENDER_LABELS.items():
-        expr = F.when(c == value, label) if expr is None else expr.when(c == value, label)
-    return expr.otherwise("Unknown")
+def gender_label(code: str) -> Column:
+    ref = quoted(code)
+    whens = " ".join(f"WHEN {ref} = {value} THEN '{label}'" for value, label in GENDER_LABELS.items())
+    return F.expr(f"CASE {whens} ELSE 'Unknown' END")
 
 
-def distance_range(metres: Column | str, contiguous: bool = False) -> Column:
+def distance_range(metres: str, contiguous: bool = False) -> Column:
     """Distance band of a trip; ``contiguous`` closes the gaps between bands."""
-    d = col_of(metres)
     if not contiguous:
-        return band(d, DISTANCE_RANGES, "5+")
-    expr = F.when((d >= 0) & (d <= 1000), "0-1")
+        return band(metres, DISTANCE_RANGES, "5+")
+    d = quoted(metres)
+    whens = [f"WHEN {d} >= 0 AND {d} <= 1000 THEN '0-1'"]
     for km in range(1, 5):
-        expr = expr.when((d > km * 1000) & (d <= (km + 1) * 1000), f"{km}-{km + 1}")
-    return expr.otherwise("5+")
+        whens.append(f"WHEN {d} > {km * 1000} AND {d} <= {(km + 1) * 1000} THEN '{km}-{km + 1}'")
+    return F.expr(f"CASE {' '.join(whens)} ELSE '5+' END")
 
 
-def duration_minutes(seconds: Column | str) -> Column:
+def duration_minutes(seconds: str) -> Column:
     """Whole minutes, rounding halves away from zero."""
-    return F.round(col_of(seconds) / 60, 0)
+    return F.expr(f"round({quoted(seconds)} / 60, 0)")
 
 
-def duration_range(seconds: Column | str) -> Column:
-    return band(duration_minutes(seconds), DURATION_RANGES, "50+")
+def duration_range(seconds: str) -> Column:
+    return F.expr(_band_sql(f"round({quoted(seconds)} / 60, 0)", DURATION_RANGES, "50+"))
 
 
 def kelvin_to_celsius(k: Column | str) -> Column:

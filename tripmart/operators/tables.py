@@ -47,12 +47,22 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None =
     return reader.parquet(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Full rebuild of the table at ``path``."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                cluster_by: Sequence[str] = ()) -> None:
+    """Full rebuild of the table at ``path``.
+
+    A partitioned table is first range-partitioned on the partition columns
+    followed by ``cluster_by`` (or a hash of every column), so each task
+    writes a few partition folders instead of one file per folder, and a
+    large partition is split over several tasks by the clustering key.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        spread = [F.col(c) for c in cluster_by] or [F.xxhash64(*df.columns)]
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(parts, *[F.col(c) for c in partition_by], *spread)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str],
@@ -69,36 +79,38 @@ def staging_path(path: str) -> str:
 
 
 def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                 partition_col: str) -> DataFrame:
+                 partition_col: str, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Upsert ``batch`` into the Parquet table at ``path`` partitioned by ``partition_col``.
 
     The partition value must derive from the key, so a row never moves between
     partitions. Only partitions present in the batch are rewritten. Replaying
     the same batch gives the same table.
     """
+    cluster_by = list(cluster_by) or list(keys)
     target = read_if_exists(spark, path)
     if target is None:
-        write_table(batch, path, [partition_col])
+        write_table(batch, path, [partition_col], cluster_by)
         return spark.read.parquet(path)
     touched = batch.select(partition_col).distinct()
     affected = target.join(F.broadcast(touched), target[partition_col].eqNullSafe(touched[partition_col]),
                            "left_semi")
     merged = upsert(affected, batch.select(*target.columns), keys)
     stage = staging_path(path)
-    write_table(merged, stage, [partition_col])
+    write_table(merged, stage, [partition_col], cluster_by)
     staged = spark.read.parquet(stage)
     (staged.select(*target.columns).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
     return spark.read.parquet(path)
 
 
-def overwrite_partitions(spark: SparkSession, path: str, df: DataFrame, partition_col: str) -> DataFrame:
+def overwrite_partitions(spark: SparkSession, path: str, df: DataFrame, partition_col: str,
+                         cluster_by: Sequence[str] = ()) -> DataFrame:
     """Replace the partitions of ``path`` that ``df`` holds, through a staging copy."""
     if not path_exists(spark, path):
-        write_table(df, path, [partition_col])
+        write_table(df, path, [partition_col], cluster_by)
         return spark.read.parquet(path)
     stage = staging_path(path)
-    write_table(df, stage, [partition_col])
+    write_table(df, stage, [partition_col], cluster_by)
     staged = spark.read.parquet(stage)
     cols = [c for c in df.columns if c != partition_col] + [partition_col]
     (staged.select(*cols).write.mode("overwrite")

@@ -134,7 +134,7 @@ class Build:
         batch = staged.withColumn(MONTH_COL, F.col("start_time_year_month"))
         if history is None:
             versions = dims.snapshot_trips(None, staged).withColumn(MONTH_COL, F.col("start_time_year_month"))
-            write_table(versions, self.path("trip_history"), [MONTH_COL])
+            write_table(versions, self.path("trip_history"), [MONTH_COL], dims.TRIP_KEY)
         else:
             months = batch.select(MONTH_COL).distinct()
             full = self.table("trip_history")
@@ -142,7 +142,8 @@ class Build:
                                  "left_semi").drop(MONTH_COL)
             updated = dims.snapshot_trips(affected, staged, refuse=refuse)
             overwrite_partitions(self.spark, self.path("trip_history"),
-                                 updated.withColumn(MONTH_COL, F.col("start_time_year_month")), MONTH_COL)
+                                 updated.withColumn(MONTH_COL, F.col("start_time_year_month")), MONTH_COL,
+                                 dims.TRIP_KEY)
         return self.trip_history()
 
     def features(self, params: RunParameters) -> DataFrame:

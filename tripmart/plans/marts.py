@@ -61,9 +61,9 @@ FACT_CONTRACT = T.StructType([
 def trip_features(history: DataFrame, watermark: dt.datetime, days: int) -> DataFrame:
     """All trip history versions that start in the window, with derived features
     and the space-time box used to find their weather."""
-    h = extract_window(history, "start_time", watermark, days)
+    h = extract_window(history, "start_time", watermark, days).withColumn(
+        "age", F.year("start_time").cast("bigint") - F.col("birth_year"))
     lat, lon = F.col("start_station_latitude"), F.col("start_station_longitude")
-    age = F.year("start_time").cast("bigint") - F.col("birth_year")
     return h.select(
         F.timestamp_add("MINUTE", F.lit(-MATCH_MINUTES), F.col("start_time")).alias("start_time_min"),
         F.timestamp_add("MINUTE", F.lit(MATCH_MINUTES), F.col("start_time")).alias("start_time_max"),
@@ -79,8 +79,8 @@ def trip_features(history: DataFrame, watermark: dt.datetime, days: int) -> Data
         haversine_m("start_station_latitude", "start_station_longitude",
                     "end_station_latitude", "end_station_longitude").alias("trip_distance_meters"),
         "user_type",
-        age.alias("age"),
-        age_range(age).alias("age_range"),
+        "age",
+        age_range("age").alias("age_range"),
         gender_label("gender").alias("gender"),
         "birth_year", "start_station_name", "end_station_name",
         F.col("trip_duration").alias("trip_duration_seconds"),
@@ -201,13 +201,12 @@ def tier_counts(features: DataFrame, dim_weather: DataFrame) -> DataFrame:
 
 def fact_trips(enriched: DataFrame, contiguous: bool = False) -> DataFrame:
     """Trip count and kilometres per grain; NULL grain values group together."""
-    d = F.col("trip_distance_meters")
     banded = enriched.select(
         "dim_date_id_trip", "scd_dim_weather_id",
         duration_range("trip_duration_seconds").alias("trip_duration_min_range"),
         "period_of_day",
-        distance_range(d, contiguous=contiguous).alias("trip_distance_range"),
-        "user_type", "age_range", "gender", d.alias("_d"))
+        distance_range("trip_distance_meters", contiguous=contiguous).alias("trip_distance_range"),
+        "user_type", "age_range", "gender", F.col("trip_distance_meters").alias("_d"))
     agg = banded.groupBy(*FACT_GRAIN).agg(
         F.count("*").alias("trip_count"),
         (F.sum("_d") / F.lit(1000.0)).alias("trip_distance_sum_km"))
