@@ -165,6 +165,13 @@ def trip_weather_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return marts.weather_candidates(_first_run_features(b), b.dim_weather())
 
 
+def trip_weather_candidates_literal(spark: SparkSession, folder: str) -> DataFrame:
+    """The first-tier candidates with the range condition joined as stated (a
+    nested loop over all pairs), for comparison with the binned plan."""
+    b = Build(spark, folder)
+    return marts.weather_candidates(_first_run_features(b), b.dim_weather(), method="literal")
+
+
 def enrich_trips(spark: SparkSession, folder: str) -> DataFrame:
     """One row per trip with its date key and the earliest matching weather."""
     return Build(spark, folder).first_run(FULL_RUN)

@@ -108,10 +108,17 @@ def _box_and_validity() -> Column:
             & (F.col("start_time") <= F.col("w_valid_to")))
 
 
-def first_tier(features: DataFrame, weather: DataFrame, how: str = "left") -> DataFrame:
+def first_tier(features: DataFrame, weather: DataFrame, how: str = "left", method: str = "bins") -> DataFrame:
     """Observations inside the trip's box and two-hour band whose version was
-    valid at trip start; a left join keeps trips without any."""
+    valid at trip start; a left join keeps trips without any.
+
+    ``method="bins"`` plans an equi-join on time bins; ``method="literal"``
+    states the range condition alone, which Spark can only run as a nested
+    loop over all pairs (kept to measure the binned plan against).
+    """
     cond = _box_and_validity() & F.col("w_time").between(F.col("start_time_min"), F.col("start_time_max"))
+    if method == "literal":
+        return features.join(weather, cond, how)
     return band_join(features, weather, F.col("start_time"), "w_time", MATCH_MINUTES * 60, cond, how)
 
 
@@ -124,9 +131,9 @@ def second_tier(misses: DataFrame, weather: DataFrame) -> DataFrame:
     return misses.join(by_day, cond, "left").drop("w_date")
 
 
-def weather_candidates(features: DataFrame, dim_weather: DataFrame) -> DataFrame:
+def weather_candidates(features: DataFrame, dim_weather: DataFrame, method: str = "bins") -> DataFrame:
     """Every first-tier (trip version, observation) pair with the signed minute difference."""
-    pairs = first_tier(features, _weather_side(dim_weather), how="inner")
+    pairs = first_tier(features, _weather_side(dim_weather), how="inner", method=method)
     return pairs.select(
         "bike_id", "start_time", "updated_at", "scd_dim_weather_id",
         F.col("w_time").alias("time_readable"),
