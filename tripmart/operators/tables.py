@@ -51,16 +51,19 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 cluster_by: Sequence[str] = ()) -> None:
     """Full rebuild of the table at ``path``.
 
-    A partitioned table is first range-partitioned on the partition columns
-    followed by ``cluster_by`` (or a hash of every column), so each task
-    writes a few partition folders instead of one file per folder, and a
-    large partition is split over several tasks by the clustering key.
+    A partitioned table is first rebalanced on its partition columns: rows of
+    one partition value meet in one task, so each task writes a few folders
+    instead of one file per folder, and adaptive execution splits a large
+    partition value over several tasks and merges small ones, without a
+    sampling pass over the input. With ``cluster_by`` rows are also sorted
+    within each task, so files carry narrow min/max ranges of those columns
+    for readers that filter on them.
     """
     if partition_by:
-        spread = [F.col(c) for c in cluster_by] or [F.xxhash64(*df.columns)]
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(parts, *[F.col(c) for c in partition_by], *spread)
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        balanced = df.hint("rebalance", *partition_by)
+        if cluster_by:
+            balanced = balanced.sortWithinPartitions(*partition_by, *cluster_by)
+        balanced.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
 
@@ -86,7 +89,6 @@ def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
     partitions. Only partitions present in the batch are rewritten. Replaying
     the same batch gives the same table.
     """
-    cluster_by = list(cluster_by) or list(keys)
     target = read_if_exists(spark, path)
     if target is None:
         write_table(batch, path, [partition_col], cluster_by)
