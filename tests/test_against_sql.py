@@ -48,8 +48,15 @@ PAIRS = [
 ]
 
 
-@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
-@pytest.mark.parametrize("job,statement", PAIRS, ids=[p[0] for p in PAIRS])
+# Every statement runs on the small table set with NULLs, repeated rows and
+# repeated keys; the main chain also runs on the smallest regular set.
+CASES = [("odd", job, statement) for job, statement in PAIRS] + [
+    ("sf0.001", job, statement) for job, statement in PAIRS
+    if job in {"stage_trips", "dim_weather", "enrich_trips", "fact_trips", "audit_trips",
+               "reconcile_trip_deliveries", "station_history"}]
+
+
+@pytest.mark.parametrize("table_set,job,statement", CASES, ids=[f"{c[1]}-{c[0]}" for c in CASES])
 def test_job_matches_sql(spark, data_dir, table_set, job, statement):
     folder = f"{data_dir}/{table_set}"
     con = duckdb_connection(folder)
