@@ -45,6 +45,9 @@ PAIRS = [
     ("dim_weather_exact", sql.DIM_WEATHER_EXACT),
     ("upsert_rows", sql.UPSERTED_WEATHER),
     ("station_history", sql.STATION_HISTORY),
+    ("snapshot_trips", sql.TRIP_HISTORY_FIRST_RUN),
+    ("snapshot_trips_next_run", sql.TRIP_HISTORY_TWO_RUNS),
+    ("trip_history_as_of", sql.TRIP_HISTORY_AS_OF),
 ]
 
 

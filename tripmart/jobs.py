@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.columns import ntz
 from tripmart.operators import history as hist_ops
 from tripmart.operators.dedup import latest_versions
-from tripmart.operators.watermark import high_watermark
+from tripmart.operators import watermark as cursor
 from tripmart.operators.tables import upsert, write_table
 from tripmart.plans import dimensions as dims
 from tripmart.operators import reconcile as recon
@@ -85,7 +85,7 @@ def snapshot_trips(spark: SparkSession, folder: str) -> DataFrame:
 def _two_trip_runs(b: Build) -> DataFrame:
     first = RunParameters(staging.FIRST_RUN_WATERMARK, FIRST_WINDOW_DAYS)
     history = b.apply_trip_batch(b.staged_trips(first))
-    second_start = high_watermark(history, "start_time", staging.FIRST_RUN_WATERMARK)
+    second_start = cursor.high_watermark(history, "start_time", staging.FIRST_RUN_WATERMARK)
     second = RunParameters(second_start, SECOND_WINDOW_DAYS)
     return b.apply_trip_batch(b.staged_trips(second))
 

@@ -574,3 +574,55 @@ SELECT station_id, station_name, latitude, longitude, valid_from, valid_to,
        CASE WHEN valid_to = TIMESTAMP '9999-12-31 00:00:00' THEN 'Y' ELSE 'N' END AS current_flag
 FROM bounded
 """
+
+
+def _staged_window(start: str, days: int) -> str:
+    return STAGED_TRIPS.replace("TIMESTAMP '2016-07-01 00:00:02'", start).replace("INTERVAL 1461 DAY",
+                                                                              f"INTERVAL {days} DAY")
+
+
+_TRIP_VERSION_ID = """md5(coalesce(CAST(bike_id AS VARCHAR), '_dbt_utils_surrogate_key_null_') || '-'
+           || coalesce(strftime(start_time, '%Y-%m-%d %H:%M:%S.%f'), '_dbt_utils_surrogate_key_null_') || '-'
+           || strftime(metadata_file_last_modified, '%Y-%m-%d %H:%M:%S.%f'))"""
+
+# Trip history after two runs of 365 days: the first from the first-run
+# watermark, the second from the first run's newest start time.
+TRIP_HISTORY_TWO_RUNS = f"""
+WITH h AS (SELECT * FROM ({_staged_window("TIMESTAMP '2016-07-01 00:00:02'", 365)})),
+w2 AS (SELECT max(start_time) AS t FROM h),
+b AS (SELECT * FROM ({_staged_window("(SELECT t FROM w2)", 365)})),
+closed AS (
+  SELECT h.*, {_TRIP_VERSION_ID} AS version_id, metadata_file_last_modified AS updated_at,
+         metadata_file_last_modified AS valid_from,
+         coalesce((SELECT max(b.metadata_file_last_modified) FROM b
+                   WHERE b.bike_id = h.bike_id AND b.start_time = h.start_time
+                     AND b.metadata_file_last_modified > h.metadata_file_last_modified),
+                  TIMESTAMP '9999-12-31 00:00:00') AS valid_to
+  FROM h
+),
+added AS (
+  SELECT b.*, {_TRIP_VERSION_ID} AS version_id, metadata_file_last_modified AS updated_at,
+         metadata_file_last_modified AS valid_from, TIMESTAMP '9999-12-31 00:00:00' AS valid_to
+  FROM b
+  WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.bike_id = b.bike_id AND h.start_time = b.start_time)
+     OR EXISTS (SELECT 1 FROM h WHERE h.bike_id = b.bike_id AND h.start_time = b.start_time
+                AND h.metadata_file_last_modified < b.metadata_file_last_modified)
+)
+SELECT * FROM closed
+UNION ALL
+SELECT * FROM added
+"""
+
+TRIP_HISTORY_AS_OF = f"""
+SELECT bike_id, start_time, stop_time, trip_duration, start_station_id, end_station_id, user_type,
+       birth_year, gender, metadata_filename, metadata_file_last_modified, valid_from, valid_to
+FROM ({TRIP_HISTORY_TWO_RUNS})
+WHERE valid_from <= TIMESTAMP '2018-01-01 00:00:00' AND TIMESTAMP '2018-01-01 00:00:00' < valid_to
+"""
+
+# First run of the trip history over the full window: every staged row open.
+TRIP_HISTORY_FIRST_RUN = f"""
+SELECT *, {_TRIP_VERSION_ID} AS version_id, metadata_file_last_modified AS updated_at,
+       metadata_file_last_modified AS valid_from, TIMESTAMP '9999-12-31 00:00:00' AS valid_to
+FROM ({STAGED_TRIPS})
+"""
