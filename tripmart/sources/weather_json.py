@@ -72,6 +72,11 @@ def reading_columns(doc: Column) -> list[Column]:
 
 
 def with_readings(docs: DataFrame, data_col: str = "data") -> DataFrame:
-    """Raw documents plus their 14 reading fields; the raw columns are kept."""
-    parsed = docs.select("*", parse_doc(data_col).alias("_doc"))
+    """Raw documents plus their 14 reading fields; the raw columns are kept.
+
+    The parsed document comes out of a one-element ``inline``, so a later
+    filter on a reading (such as a missing time) stays above the parse
+    instead of being pushed below it with a second copy of the JSON parse.
+    """
+    parsed = docs.select("*", F.inline(F.array(F.struct(parse_doc(data_col).alias("_doc")))))
     return parsed.select(*docs.columns, *reading_columns(F.col("_doc")))
