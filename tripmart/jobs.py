@@ -203,16 +203,19 @@ def fact_trips_contiguous(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_trip_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and kilometres per calendar day, trips outside the calendar included."""
     b = Build(spark, folder)
     return marts.daily_trip_totals(_fact(b), b.dim_date())
 
 
 def trips_by_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and kilometres by main weather condition and period of day."""
     b = Build(spark, folder)
     return marts.trips_by_weather(_fact(b), b.dim_weather())
 
 
 def trips_by_rider_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and kilometres by user type, age band and gender."""
     return marts.trips_by_rider_group(_fact(Build(spark, folder)))
 
 
