@@ -60,8 +60,12 @@ def running_start(df: DataFrame, group: list[str], part: str, order: list[str],
 # --- hashed words -----------------------------------------------------------------------------
 
 # Byte tables for `hashed_words`: 0 separates words, any other value is the byte as it counts.
+# A zero byte in a text counts as 255, which UTF-8 never uses.
 SPACED = np.arange(256, dtype=np.uint8)
+SPACED[0] = 255
+LINES = SPACED.copy()
 SPACED[[0x20, *range(0x09, 0x0E)]] = 0
+LINES[0x0A] = 0
 # Letters, digits and everything outside ASCII, with A-Z in lower case.
 ALNUM_LOWER = np.array([b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 0
                         for b in range(256)], np.uint8)
