@@ -47,7 +47,7 @@ def test_matrix(n):
             bad()
 
 
-def test_documents_round_trip(spark, tmp_path, monkeypatch):
+def test_documents_round_trip(spark, tmp_path):
     rng = random.Random(8)
     data = rows([*ODD_TEXTS, *(sentence(rng, rng.randrange(60)) for _ in range(300))])
     data = [*data, data[20], data[20]]

@@ -170,21 +170,24 @@ def hashed_words(column: pa.Array, table: np.ndarray = SPACED) -> HashedWords:
     return HashedWords(hashes, starts, ends, np.searchsorted(starts, edges), data)
 
 
-def winnow(grams: np.ndarray, left: np.ndarray, k: int, window: int) -> np.ndarray:
-    """Positions of the least k-gram hash of every `window` neighbouring k-grams, the rightmost of equals.
-
-    Any passage of k + window - 1 words holds a chosen position, and equal passages hold the same ones."""
-    n = len(grams) - window + 1
-    if n <= 0:
-        return np.zeros(0, np.int64)
+def picks(grams: np.ndarray, left: np.ndarray, k: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Begins of all spans of k + window - 1 words, and the place of the least k-gram hash in each, the
+    rightmost of equals."""
+    n = max(0, len(grams) - window + 1)
     least = grams[:n].copy()
     at = np.zeros(n, np.int64)
     for j in range(1, window):
         now = grams[j:j + n]
-        lower = now <= least
-        at[lower] = j
+        at[now <= least] = j
         np.minimum(least, now, out=least)
+    begins = np.flatnonzero(left[:n] >= k + window - 1)
+    return begins, begins + at[begins]
+
+
+def winnow(grams: np.ndarray, left: np.ndarray, k: int, window: int) -> np.ndarray:
+    """Places of the least k-gram hash of every `window` neighbouring k-grams.
+
+    Any passage of k + window - 1 words holds a chosen place, and equal passages hold the same ones."""
     chosen = np.zeros(len(grams), bool)
-    whole = left[:n] >= k + window - 1
-    chosen[(np.arange(n) + at)[whole]] = True
+    chosen[picks(grams, left, k, window)[1]] = True
     return np.flatnonzero(chosen)

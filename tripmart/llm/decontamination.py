@@ -141,3 +141,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Judge all documents against all benchmark items."""
     return find_contamination(spark, spark.read.parquet(f"{folder}/documents.parquet"),
                               spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def without_contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents that share no span with the benchmark. Of rows with one doc_id, all go if any does."""
+    found = find_contamination(spark, docs, items).where("contaminated").select(F.col("doc_id").alias("_id"))
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")

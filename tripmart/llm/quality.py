@@ -148,3 +148,9 @@ def judge(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Judge all documents."""
     return judge(spark, spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def clean_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents that are kept, unchanged. Of rows with one doc_id, all stay if any is kept."""
+    kept = judge(spark, docs).where("kept").select(F.col("doc_id").alias("_id"))
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
