@@ -24,7 +24,7 @@ def keep(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     Later steps start from the files, so a lost executor repeats no earlier step, and values that
     depend on the partitioning (row numbers of `with_row`) stay what they were."""
     path = f"{new_workspace(spark, name)}/table"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

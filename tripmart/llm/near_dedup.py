@@ -5,8 +5,10 @@ takes the shingles with the least hashes and keeps them in text order, so two do
 when they share shingles in the same order. Documents that share a sketch are aligned within a band, and
 count as near copies from 0.8 of shared, equally ordered shingles.
 
-Equal texts are one node. In a group with a common sketch every text is first aligned with one leader;
-only texts that do not match it meet the others. Matches are joined to classes.
+Equal texts are one node. In a group with a common sketch, texts are first aligned with a leader only, and
+matches are joined to classes. Groups that still hold several classes get another leader, and in the end
+all pairs between different classes of a group are aligned. So a large group of copies takes about one
+alignment for each copy, and no two classes that belong together stay apart.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ ABOVE, BELOW = 4, 5
 # At the least similarity, 20 sketches of 4 shingles miss a pair with a chance of (1 - 0.8 ** 4) ** 20 < 0.00003.
 SKETCHES = 20
 SAMPLED = 4
+# Rounds with one leader for each group, before all pairs between the classes left in it.
+LEADER_ROUNDS = 3
 
 
 def shingles(words: HashedWords) -> tuple[np.ndarray, np.ndarray]:
@@ -141,28 +145,38 @@ def _aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                        "a long, b long")
 
 
-def near_copies(spark: SparkSession, docs: DataFrame, prints: DataFrame) -> DataFrame:
-    """All pairs (`a`, `b`) of different texts that share a sketch and are similar. prints: from `sketched`."""
+def similar_texts(spark: SparkSession, docs: DataFrame, prints: DataFrame) -> DataFrame:
+    """`print` and `root` of all texts that share a class with another text. prints: from `sketched`."""
     nodes = prints.where(F.size("sketches") > 0).groupBy("print").agg(
         F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches"))
-    index = keep(spark, nodes.select("print", F.explode("sketches").alias("sketch")), "sketch-index")
-    groups = index.groupBy("sketch").agg(F.min("print").alias("leader"), F.count("*").alias("size"))
-    members = keep(spark, index.join(groups.where("size > 1"), "sketch").where("print != leader")
-                   .select("sketch", "leader", "print"), "sketch-groups")
-    first = keep(spark, members.select(F.col("leader").alias("a"), F.col("print").alias("b")).distinct(), "leader-pairs")
-
-    def texts_of(pairs: DataFrame) -> DataFrame:
-        used = pairs.select(F.explode(F.array("a", "b")).alias("print")).distinct()
-        chosen = prints.join(used, "print", "left_semi").groupBy("print").agg(F.min("doc_id").alias("doc_id"))
-        return docs.join(chosen, ["doc_id", "print"], "left_semi").select("print", "text")
-
-    found = keep(spark, _aligned(first, texts_of(first)), "leader-matches")
-    matched = found.select(F.col("a").alias("leader"), F.col("b").alias("print"))
-    others = members.join(matched, ["leader", "print"], "left_anti").select("sketch", F.col("print").alias("x"))
-    rest = keep(spark, others.join(members.select("sketch", F.col("print").alias("y")), "sketch").where("x != y")
-                .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-                .join(first, ["a", "b"], "left_anti"), "other-pairs")
-    return keep(spark, found.union(_aligned(rest, texts_of(rest))).distinct(), "near-copies")
+    index = keep(spark, nodes.select("print", "doc_id", F.explode("sketches").alias("sketch")), "sketch-index")
+    shared = index.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1").select("sketch")
+    members = keep(spark, index.join(shared, "sketch"), "sketch-groups")
+    used = members.select("print", "doc_id").distinct()
+    texts = keep(spark, docs.join(used, (docs["print"] == used["print"]) & docs["doc_id"].eqNullSafe(used["doc_id"]),
+                                  "left_semi").select("print", "text"), "member-texts")
+    members = members.select("sketch", "print")
+    roots = spark.createDataFrame([], "node long, root long")
+    links = tested = spark.createDataFrame([], "a long, b long")
+    for k in range(LEADER_ROUNDS + 1):
+        now = members.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
+            "sketch", "print", F.coalesce("root", "print").alias("root"))
+        leader = F.min(F.struct(F.xxhash64("print", F.lit(k)).alias("draw"), F.col("print").alias("x"),
+                                F.col("root").alias("x_root")))
+        groups = now.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high"), leader.alias("l"))
+        groups = groups.where("low < high").select("sketch", "l.x", "l.x_root")
+        if k == LEADER_ROUNDS:
+            groups = now.join(groups.select("sketch"), "sketch").select(
+                "sketch", F.col("print").alias("x"), F.col("root").alias("x_root"))
+        pairs = (now.join(groups, "sketch").where("root != x_root")
+                 .select(F.least("x", "print").alias("a"), F.greatest("x", "print").alias("b")).distinct())
+        pairs = keep(spark, pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
+        if pairs.isEmpty():
+            continue
+        tested = tested.union(pairs)
+        links = links.union(keep(spark, _aligned(pairs, texts), "matches"))
+        roots = connected(spark, links)
+    return roots.withColumnRenamed("node", "print")
 
 
 def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -184,25 +198,21 @@ def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
 
 
 def near_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """One row for each document: doc_id, print, class_id (the least doc_id of its class), n_links (different
-    texts that are similar to its own) and n_rows (rows with this id and text).
+    """One row for each document: doc_id, print, class_id (the least doc_id of its class), n_texts (different
+    texts in the class) and n_rows (rows with this id and text).
 
     Equal texts share a class. Texts without words, null ones included, are alone. Documents without an
     id join classes but name none."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("print"), "text")
     prints = keep(spark, sketched(docs), "sketches")
-    links = near_copies(spark, docs.where("text IS NOT NULL"), prints)
-    roots = connected(spark, links).select(F.col("node").alias("print"), "root")
-    degree = (links.select(F.explode(F.array("a", "b")).alias("print")).groupBy("print")
-              .agg(F.count("*").alias("n_links")))
-    texts = prints.groupBy("print").agg(F.min("doc_id").alias("least"), F.max(F.size("sketches")).alias("filled"))
-    texts = texts.join(roots, "print", "left").join(degree, "print", "left").withColumn(
-        "root", F.coalesce("root", "print"))
-    classes = texts.groupBy("root").agg(F.min("least").alias("class_id"))
+    roots = similar_texts(spark, docs.where("text IS NOT NULL"), prints)
+    texts = (prints.groupBy("print").agg(F.min("doc_id").alias("least"), F.max(F.size("sketches")).alias("filled"))
+             .join(roots, "print", "left").withColumn("root", F.coalesce("root", "print")))
+    classes = texts.groupBy("root").agg(F.min("least").alias("class_id"), F.count("*").alias("n_texts"))
     rows = prints.groupBy("doc_id", "print").agg(F.count("*").alias("n_rows"))
     return (rows.join(texts, "print").join(classes, "root").select(
         "doc_id", "print", F.when(F.col("filled") > 0, F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_rows"))
+        "n_texts", "n_rows"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -217,6 +227,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def classified_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with their class: doc_id, class_id, n_links."""
+    """All documents with their class: doc_id, class_id, n_texts."""
     found = near_classes(spark, spark.read.parquet(f"{folder}/documents.parquet"))
-    return found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n_rows")))).select("doc_id", "class_id", "n_links")
+    return found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n_rows")))).select(
+        "doc_id", "class_id", "n_texts")
