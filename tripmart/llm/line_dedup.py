@@ -2,11 +2,12 @@
 
 Lines are sets of words. Two lines match from a Jaccard similarity of 0.8. The words of each line are
 ordered from rare to frequent, so that two matching lines share a word in a short prefix; lines meet by
-those words, and differences in length and position rule out most pairs before sets are compared.
+those words. Length, position and a 64-bit parity sketch of each set rule out nearly all other pairs
+before the sets themselves are compared.
 
-Equal sets are one class. In each group of classes that share a prefix word, every class is first
-compared with the earliest one; only those without a match then meet all earlier classes of the group.
-So large groups of near copies are settled in one comparison each, and no match is lost.
+Equal sets are one class. In each group of classes that share a prefix word, a class first meets the
+earliest one, and the other earlier ones only if that is ruled out or turns out not to match. So large
+groups of near copies are settled in about one comparison each, and no match is lost.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tripmart.llm.common import LINES, SPACED, hashed_words, keep, map_batches, mix, slices, utf8
 
@@ -55,7 +57,8 @@ def frequent_words(docs: DataFrame) -> np.ndarray:
 
 def line_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """One row for each line with a word: doc_id, print, line, set (a hash of its word set), words (codes of
-    its distinct words, rare ones first) and n_words of the set.
+    its distinct words, rare ones first), their number n_words, and parity: 64 bits, of which each word
+    flips one. Two parities differ in at most as many bits as their sets differ in words.
 
     A rare word's code is 31 bits of its hash, a frequent word's code its rank above those."""
     order = np.argsort(frequent)
@@ -75,6 +78,8 @@ def line_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             edges = np.concatenate([begin, [len(both)]])
             hashed = mix(code.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
             sets = mix(np.add.reduceat(hashed, begin)) if len(begin) else hashed
+            bits = np.uint64(1) << (hashed >> np.uint64(58))
+            parity = np.bitwise_xor.reduceat(bits, begin) if len(begin) else bits
             text = np.searchsorted(lines.offsets, filled, "right") - 1
             # Line numbers count all lines of the text, empty ones too.
             breaks = np.concatenate([[0], np.cumsum(lines.data == 0x0A)])
@@ -83,50 +88,68 @@ def line_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(text)), batch.column("print").take(pa.array(text)),
                  pa.array(number, pa.int64()), pa.array(sets.view(np.int64)), pa.array(size, pa.int32()),
-                 pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(code, pa.int32()))],
-                ["doc_id", "print", "line", "set", "n_words", "words"])
+                 pa.array(parity.view(np.int64)), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(code, pa.int32()))],
+                ["doc_id", "print", "line", "set", "n_words", "parity", "words"])
 
     return map_batches(docs.select("doc_id", "print", "text"), step,
-                       "doc_id long, print long, line long, set long, n_words int, words array<int>")
+                       "doc_id long, print long, line long, set long, n_words int, parity long, words array<int>")
 
 
-def _matches(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs (`early`, `late`) whose sets are similar enough."""
-    side = lambda name: classes.select(F.col("set").alias(name), F.col("words").alias(f"{name}_words"))
+def _possible(a: str, b: str) -> F.Column:
+    """Whether two index rows with one word can belong to matching sets: by length, by what can still be
+    shared from that word on, and by the number of words in which the sets must differ at least."""
+    return F.expr(f"{BELOW} * least({a}.n, {b}.n) >= {ABOVE} * greatest({a}.n, {b}.n) AND "
+                  f"{ABOVE + BELOW} * (least({a}.at, {b}.at) + least({a}.n - {a}.at, {b}.n - {b}.at)) "
+                  f">= {ABOVE} * ({a}.n + {b}.n) AND "
+                  f"{ABOVE + BELOW} * bit_count({a}.parity ^ {b}.parity) <= {BELOW - ABOVE} * ({a}.n + {b}.n)")
+
+
+def _matches(spark: SparkSession, pairs: DataFrame, classes: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs (`early`, `late`) whose sets are similar enough, by comparing all their words."""
+    used = pairs.select(F.explode(F.array("early", "late")).alias("id")).distinct().join(classes.select("id", "set"), "id")
+    words = keep(spark, lines.select("set", "words").join(used, "set").groupBy("id").agg(F.first("words").alias("words")),
+                 "compared-lines")
+    side = lambda name: words.select(F.col("id").alias(name), F.col("words").alias(f"{name}_words"))
     shared = F.size(F.array_intersect("early_words", "late_words"))
     either = F.size("early_words") + F.size("late_words") - shared
-    return (pairs.join(side("early"), "early").join(side("late"), "late")
-            .where(BELOW * shared >= ABOVE * either).select("early", "late"))
+    return keep(spark, pairs.join(side("early"), "early").join(side("late"), "late")
+                .where(BELOW * shared >= ABOVE * either).select("early", "late"), "line-matches")
 
 
 def repeated_sets(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """Sets that match another set which first occurs earlier: column `set`."""
-    place = F.struct("doc_id", "print", "line")
-    classes = keep(spark, lines.where(F.col("n_words") >= BELOW).groupBy("set").agg(
-        F.min(place).alias("first"), F.first("words").alias("words")), "line-classes")
     # A matching set has at least 4/5 of the words, so one of the first n - ceil(4n/5) + 1 is shared.
-    n = F.size("words")
-    prefix = n - F.ceil(n * ABOVE / BELOW).cast("int") + 1
-    index = keep(spark, classes.select("set", "first", n.alias("n"),
-                                       F.posexplode(F.slice("words", F.lit(1), prefix)).alias("at", "word")), "line-index")
-    groups = index.groupBy("word").agg(F.min(F.struct("first", "set", "n", "at")).alias("e"), F.count("*").alias("size"))
-    shared = index.join(groups.where("size > 1"), "word")
-
-    def possible(a: str, an: str, b: str, bn: str) -> F.Column:
-        """Length filter, and position filter: what can still be shared from the common word on."""
-        return F.expr(f"{BELOW} * least({an}, {bn}) >= {ABOVE} * greatest({an}, {bn}) AND "
-                      f"{ABOVE + BELOW} * (1 + least({a}, {b}) + least({an} - {a}, {bn} - {b}) - 1) "
-                      f">= {ABOVE} * ({an} + {bn})")
-
-    leader = (shared.where(F.col("e.set") != F.col("set")).where(possible("e.at", "e.n", "at", "n"))
-              .select(F.col("e.set").alias("early"), F.col("set").alias("late")).distinct())
-    found = keep(spark, _matches(leader, classes).select(F.col("late").alias("set")).distinct(), "line-leaders")
-    open_rows = shared.drop("e", "size").join(found, "set", "left_anti")
-    early = index.select("word", *[F.col(c).alias(f"e_{c}") for c in ("set", "first", "n", "at")])
-    rest = (open_rows.join(early, "word").where(F.col("e_first") < F.col("first"))
-            .where(possible("e_at", "e_n", "at", "n"))
-            .select(F.col("e_set").alias("early"), F.col("set").alias("late")).distinct())
-    return found.union(_matches(rest, classes).select(F.col("late").alias("set"))).distinct()
+    n = F.col("n_words")
+    prefix = F.slice("words", F.lit(1), n - F.ceil(n * ABOVE / BELOW).cast("int") + 1)
+    firsts = (lines.where(n >= BELOW).select("set", F.struct("doc_id", "print", "line").alias("place"),
+                                             F.struct("n_words", "parity", prefix.alias("prefix")).alias("it"))
+              .groupBy("set").agg(F.min("place").alias("first"), F.first("it").alias("it")))
+    # Numbers that rise with the place of the first line serve as ids.
+    classes = keep(spark, firsts.repartitionByRange("first").sortWithinPartitions("first")
+                   .select(F.monotonically_increasing_id().alias("id"), "set", "it.*"), "line-classes")
+
+    def index(of: DataFrame) -> DataFrame:
+        return of.select("id", F.col("n_words").alias("n"), "parity", F.posexplode("prefix").alias("at", "word")).select(
+            "word", F.struct("id", "n", "parity", "at").alias("x"))
+
+    by_word = index(classes)
+    group = Window.partitionBy("word").orderBy("x.id")
+    led = by_word.withColumn("lead", F.first("x").over(group)).where("lead.id < x.id")
+    pair = lambda early: [F.col(f"{early}.id").alias("early"), F.col("x.id").alias("late")]
+    to_lead = led.where(_possible("lead", "x")).select(pair("lead"))
+    earlier = by_word.withColumnRenamed("x", "e")
+    ruled_out = led.where(~_possible("lead", "x")).select("word", "x")
+    to_others = ruled_out.join(earlier, "word").where("e.id < x.id").where(_possible("e", "x")).select(pair("e"))
+    pairs = keep(spark, to_lead.union(to_others).distinct(), "line-pairs")
+    found = _matches(spark, pairs, classes, lines)
+
+    missed = pairs.select("late").distinct().join(found, "late", "left_anti").withColumnRenamed("late", "id")
+    rest = (index(classes.join(missed, "id")).join(earlier, "word").where("e.id < x.id").where(_possible("e", "x"))
+            .select(pair("e")).distinct().join(pairs, ["early", "late"], "left_anti"))
+    rest = keep(spark, rest, "line-pairs")
+    if not rest.isEmpty():
+        found = found.union(_matches(spark, rest, classes, lines))
+    return classes.join(found.select(F.col("late").alias("id")).distinct(), "id").select("set")
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
