@@ -35,8 +35,8 @@ from tripmart.plans.loading import read_loaded
 from tripmart.session import apply_settings, new_workspace
 from tripmart.sources.tables import read_table
 
-# Window in days that covers every trip of the loaded span in one run.
-FULL_SPAN_DAYS = 1461
+# Window in days that reaches every later trip: a thousand years.
+FULL_SPAN_DAYS = 365_000
 
 MONTH_COL = "start_month"
 
