@@ -43,10 +43,10 @@ def shingles(words: HashedWords) -> tuple[np.ndarray, np.ndarray]:
     grams = words.grams(SHINGLE_WORDS)[at] if len(at) else np.zeros(0, np.uint64)
     for text in np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS)).tolist():
         a, b = words.offsets[text], words.offsets[text + 1]
-        part = np.uint64(int(b - a))
+        part = np.array([b - a], np.uint64)
         for h in words.hashes[a:b]:
-            part = mix(np.array([part * np.uint64(31) ^ h]))[0]
-        grams[offsets[text]] = part
+            part = mix(part * np.uint64(31) ^ h)
+        grams[offsets[text]] = part[0]
     keyed = grams + own.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     order = np.argsort(keyed, kind="stable")
     new = np.ones(len(order), bool)
