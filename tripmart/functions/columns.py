@@ -180,10 +180,6 @@ def distance_range(metres: str, contiguous: bool = False) -> Column:
     return F.expr(f"CASE {' '.join(whens)} ELSE '5+' END")
 
 
-def duration_minutes(seconds: str) -> Column:
-    """Whole minutes, rounding halves away from zero."""
-    return F.expr(f"round({quoted(seconds)} / 60, 0)")
-
 
 def duration_range(seconds: str) -> Column:
     return F.expr(_band_sql(f"round({quoted(seconds)} / 60, 0)", DURATION_RANGES, "50+"))

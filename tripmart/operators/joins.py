@@ -6,9 +6,7 @@ the bins b-1, b and b+1, the left row keeps its own bin, and the original
 range predicates stay as the residual condition. Each pair meets in exactly one
 bin, so a left join keeps its meaning, and Spark can use a hash join instead of
 a nested loop that compares every pair.
-
-``lookup_join`` is a left equi-join to a dimension that is broadcast only after
-its size has been checked; past the limit Spark shuffles both sides instead.
+Whether a side is broadcast is left to Spark, which goes by its size in bytes.
 """
 
 from __future__ import annotations
@@ -16,21 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is sent whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """``df`` with a broadcast hint if it has at most ``limit_rows`` rows.
-
-    The count is one cheap action on the small side; callers pass a table
-    that is already written or cached so the count does not redo its plan.
-    """
-    n = df.count()
-    if n <= limit_rows:
-        return F.broadcast(df), True
-    return df, False
-
 
 def epoch_seconds(ts: Column) -> Column:
     return F.unix_micros(ts.cast("timestamp")) / F.lit(1_000_000)
@@ -41,8 +24,7 @@ def time_bin(ts: Column, width_seconds: int) -> Column:
 
 
 def band_join(left: DataFrame, right: DataFrame, left_time: Column, right_time_col: str,
-              width_seconds: int, condition: Column, how: str = "left",
-              broadcast_right: bool = True, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+              width_seconds: int, condition: Column, how: str = "left") -> DataFrame:
     """Join ``left`` to ``right`` where ``condition`` holds, using time bins.
 
     ``condition`` must imply ``|left_time - right_time| <= width_seconds``;
@@ -51,14 +33,6 @@ def band_join(left: DataFrame, right: DataFrame, left_time: Column, right_time_c
     binned_right = right.withColumn(
         "_bin", F.explode(F.array(*[time_bin(F.col(right_time_col), width_seconds) + F.lit(d)
                                     for d in (-1, 0, 1)])))
-    if broadcast_right:
-        binned_right, _ = bounded_broadcast(binned_right, limit_rows)
     binned_left = left.withColumn("_bin", time_bin(left_time, width_seconds))
     joined = binned_left.join(binned_right, (binned_left["_bin"] == binned_right["_bin"]) & condition, how)
     return joined.drop(binned_left["_bin"]).drop(binned_right["_bin"])
-
-
-def lookup_join(fact: DataFrame, dim: DataFrame, condition: Column,
-                limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    dim, _ = bounded_broadcast(dim, limit_rows)
-    return fact.join(dim, condition, "left")

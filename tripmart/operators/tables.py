@@ -8,37 +8,43 @@ overwrite. Only the partitions the batch touches are rewritten.
 
 from __future__ import annotations
 
-import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
+           null_safe: bool = False) -> DataFrame:
     """Batch rows replace target rows with equal keys, new keys are inserted,
-    nothing is deleted. NULL key parts never match, so such target rows stay."""
+    nothing is deleted. NULL key parts never match, so such target rows stay;
+    with ``null_safe`` NULL equals NULL."""
     if target is None:
         return batch
     cond = None
     for k in keys:
-        c = target[k] == batch[k]
+        c = target[k].eqNullSafe(batch[k]) if null_safe else target[k] == batch[k]
         cond = c if cond is None else cond & c
     kept = target.join(batch.select(*keys), cond, "left_anti") if keys else target.limit(0)
     return kept.unionByName(batch.select(*target.columns))
 
 
+def _hadoop_path(spark: SparkSession, path: str) -> tuple:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs, jpath = _hadoop_path(spark, path)
     return fs.exists(jpath)
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The table at ``path``, or None when nothing was written there yet."""
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None when nothing was written there yet. A
+    partitioned table without rows has no files, so it is read by its ``schema``."""
     if not path_exists(spark, path):
         return None
     reader = spark.read
@@ -77,57 +83,59 @@ def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str],
     clustered.write.mode("overwrite").parquet(path)
 
 
-def staging_path(path: str) -> str:
-    return f"{path.rstrip('/')}__staging-{uuid.uuid4().hex[:12]}"
+@contextmanager
+def staged_copy(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                cluster_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """``df`` written beside ``path`` and read back, to replace a table that ``df`` itself reads.
+
+    The copy is removed once the block has ended well. If the block fails, the
+    copy stays, since it may be the only whole one."""
+    spark = df.sparkSession
+    stage = f"{path.rstrip('/')}__staging-{uuid.uuid4().hex[:12]}"
+    write_table(df, stage, partition_by, cluster_by)
+    yield spark.read.schema(df.schema).parquet(stage).select(*df.columns)
+    fs, jpath = _hadoop_path(spark, stage)
+    fs.delete(jpath, True)
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Full rebuild of a table from a result that may read the table's present rows."""
+    with staged_copy(df, path) as staged:
+        write_table(staged, path)
+
+
+def touched_partitions(df: DataFrame, partition_col: str) -> Column:
+    """Condition for the partitions that ``df`` holds, by literals, so that a scan skips all others.
+    One value per partition reaches the driver."""
+    values = [r[0] for r in df.select(partition_col).distinct().collect()]
+    among = F.col(partition_col).isin([v for v in values if v is not None])
+    return among | F.col(partition_col).isNull() if None in values else among
 
 
 def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                 partition_col: str, cluster_by: Sequence[str] = ()) -> DataFrame:
+                 partition_col: str, cluster_by: Sequence[str] = (), null_safe: bool = False) -> DataFrame:
     """Upsert ``batch`` into the Parquet table at ``path`` partitioned by ``partition_col``.
 
     The partition value must derive from the key, so a row never moves between
-    partitions. Only partitions present in the batch are rewritten. Replaying
-    the same batch gives the same table.
+    partitions. Only partitions present in the batch are read and rewritten.
+    Replaying the same batch gives the same table. See ``upsert`` for ``null_safe``.
     """
-    target = read_if_exists(spark, path)
+    target = read_if_exists(spark, path, batch.schema)
     if target is None:
         write_table(batch, path, [partition_col], cluster_by)
-        return spark.read.parquet(path)
-    touched = batch.select(partition_col).distinct()
-    affected = target.join(F.broadcast(touched), target[partition_col].eqNullSafe(touched[partition_col]),
-                           "left_semi")
-    merged = upsert(affected, batch.select(*target.columns), keys)
-    stage = staging_path(path)
-    write_table(merged, stage, [partition_col], cluster_by)
-    staged = spark.read.parquet(stage)
-    (staged.select(*target.columns).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
-    return spark.read.parquet(path)
+    else:
+        with staged_copy(batch, path) as rows:
+            affected = target.where(touched_partitions(rows, partition_col))
+            overwrite_partitions(spark, path, upsert(affected, rows, keys, null_safe), partition_col, cluster_by)
+    return spark.read.schema(batch.schema).parquet(path)
 
 
 def overwrite_partitions(spark: SparkSession, path: str, df: DataFrame, partition_col: str,
-                         cluster_by: Sequence[str] = ()) -> DataFrame:
+                         cluster_by: Sequence[str] = ()) -> None:
     """Replace the partitions of ``path`` that ``df`` holds, through a staging copy."""
     if not path_exists(spark, path):
         write_table(df, path, [partition_col], cluster_by)
-        return spark.read.parquet(path)
-    stage = staging_path(path)
-    write_table(df, stage, [partition_col], cluster_by)
-    staged = spark.read.parquet(stage)
-    cols = [c for c in df.columns if c != partition_col] + [partition_col]
-    (staged.select(*cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
-    return spark.read.parquet(path)
-
-
-def local_path(path: str) -> str:
-    return path.removeprefix("file:")
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)
+        return
+    with staged_copy(df, path, [partition_col], cluster_by) as staged:
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(path))

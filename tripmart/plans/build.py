@@ -23,10 +23,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.operators.quality import enforce_contract
 from tripmart.operators.tables import (
-    overwrite_partitions, read_if_exists, upsert, upsert_table, write_clustered, write_table,
+    overwrite_partitions, read_if_exists, replace_table, staged_copy, touched_partitions, upsert, upsert_table,
+    write_clustered, write_table,
 )
 from tripmart.operators.watermark import high_watermark
 from tripmart.plans import dimensions as dims
@@ -76,8 +78,8 @@ class Build:
         """Treat the raw trip rows loaded at ``path`` as part of the raw trip table."""
         self._extra_raw.setdefault("bike_trips", []).append(path)
 
-    def table(self, name: str) -> DataFrame | None:
-        return read_if_exists(self.spark, self.path(name))
+    def table(self, name: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+        return read_if_exists(self.spark, self.path(name), schema)
 
     def materialize(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         write_table(df, self.path(name), partition_by)
@@ -90,9 +92,9 @@ class Build:
         """Stage all weather documents and upsert them on observation time."""
         if "staged_weather" not in self._cache:
             batch = staging.stage_weather(self.raw("weather_docs"))
-            target = self.table("staged_weather")
-            merged = upsert(target, batch, ["time_readable"])
-            self._cache["staged_weather"] = self.materialize("staged_weather", merged)
+            merged = upsert(self.table("staged_weather"), batch, ["time_readable"])
+            replace_table(merged, self.path("staged_weather"))
+            self._cache["staged_weather"] = self.table("staged_weather")
         return self._cache["staged_weather"]
 
     def weather_history(self) -> DataFrame:
@@ -122,55 +124,63 @@ class Build:
     def staged_trips(self, params: RunParameters) -> DataFrame:
         return staging.stage_trips(self.raw("bike_trips"), params.watermark, params.window_days)
 
+    def _history_by_month(self) -> DataFrame | None:
+        first = dims.snapshot_trips(None, self.staged_trips(RunParameters()))
+        return self.table("trip_history", first.withColumn(MONTH_COL, F.lit("")).schema)
+
     def trip_history(self) -> DataFrame | None:
-        hist = self.table("trip_history")
+        hist = self._history_by_month()
         return None if hist is None else hist.drop(MONTH_COL)
 
-    def apply_trip_batch(self, staged: DataFrame, refuse: str = "any_repeat") -> DataFrame:
-        """Apply a staged window to the trip history and rewrite only the start
-        months it touches. Fails, writing nothing, if the batch repeats a key
-        that has an open version (see ``history.snapshot`` for ``refuse``)."""
-        history = self.trip_history()
-        batch = staged.withColumn(MONTH_COL, F.col("start_time_year_month"))
+    def apply_trip_batch(self, staged: DataFrame, rerun: bool = False) -> DataFrame:
+        """Apply a staged window to the trip history, reading and rewriting only
+        the start months it touches. Fails, writing nothing, if the batch repeats
+        a key that has an open version (see ``snapshot_trips`` for ``rerun``)."""
+        history = self._history_by_month()
         if history is None:
             versions = dims.snapshot_trips(None, staged).withColumn(MONTH_COL, F.col("start_time_year_month"))
             write_table(versions, self.path("trip_history"), [MONTH_COL])
         else:
-            months = batch.select(MONTH_COL).distinct()
-            full = self.table("trip_history")
-            affected = full.join(F.broadcast(months), full[MONTH_COL].eqNullSafe(months[MONTH_COL]),
-                                 "left_semi").drop(MONTH_COL)
-            updated = dims.snapshot_trips(affected, staged, refuse=refuse)
+            batch = staged.withColumn(MONTH_COL, F.col("start_time_year_month"))
+            affected = history.where(touched_partitions(batch, MONTH_COL)).drop(MONTH_COL)
+            updated = dims.snapshot_trips(affected, staged, rerun)
             overwrite_partitions(self.spark, self.path("trip_history"),
                                  updated.withColumn(MONTH_COL, F.col("start_time_year_month")), MONTH_COL)
         return self.trip_history()
 
     def features(self, params: RunParameters) -> DataFrame:
-        history = self.trip_history()
+        history = self._history_by_month()
         if history is None:
             raise ValueError("no trip history yet")
+        end = params.watermark + dt.timedelta(days=params.window_days)
+        in_window = history.where(F.col(MONTH_COL).between(f"{params.watermark:%Y%m}", f"{end:%Y%m}"))
         return self.materialize("trip_features", marts.trip_features(
-            history, params.watermark, params.window_days))
+            in_window.drop(MONTH_COL), params.watermark, params.window_days))
 
     def enrich(self, features: DataFrame, pick: str = "earliest") -> DataFrame:
         return marts.enrich_trips(features, self.dim_weather(), self.dim_date(), pick=pick)
 
     def enriched_table(self) -> DataFrame | None:
-        t = self.table("enriched_trips")
+        types = marts.ENRICHED_TYPES | {MONTH_COL: "string"}
+        t = self.table("enriched_trips", ", ".join(f"{name} {kind}" for name, kind in types.items()))
         return None if t is None else t.select(*marts.ENRICHED_COLUMNS)
 
     def upsert_enriched(self, batch: DataFrame) -> DataFrame:
-        """Upsert by (bike_id, start_time), rewriting only the start months touched."""
+        """Upsert by (bike_id, start_time), rewriting only the start months touched.
+        The table has one row for each key, also where the bike is NULL."""
         with_month = batch.withColumn(MONTH_COL, F.date_format("start_time", "yyyyMM"))
         upsert_table(self.spark, self.path("enriched_trips"), with_month,
-                     ["bike_id", "start_time"], MONTH_COL)
+                     ["bike_id", "start_time"], MONTH_COL, null_safe=True)
         return self.enriched_table()
 
     def fact(self, enriched: DataFrame | None = None, contiguous: bool = False) -> DataFrame:
         enriched = enriched if enriched is not None else self.enriched_table()
         fact = enforce_contract(marts.fact_trips(enriched, contiguous=contiguous), marts.FACT_CONTRACT)
         name = "fact_trips" if not contiguous else "fact_trips_contiguous"
-        return self.materialize(name, fact)
+        with staged_copy(fact, self.path(name)) as rows:
+            if not rows.groupBy(*marts.FACT_GRAIN).count().where("count > 1").isEmpty():
+                raise ValueError(f"{name} repeats its grain")
+            return self.materialize(name, rows)
 
     # -- whole runs ---------------------------------------------------------
     def first_run(self, params: RunParameters = RunParameters(), pick: str = "earliest") -> DataFrame:

@@ -82,7 +82,9 @@ def with_weather_reasons(raw_docs: DataFrame) -> DataFrame:
     """Raw documents plus the rules each breaks; a non-object document gets
     'not_json' alone."""
     parsed = raw_docs.withColumn("_doc", parse_doc("data"))
-    is_object = F.json_object_keys("data").isNotNull()
+    # As the only element of an array, the text cannot hide anything after the object.
+    alone = F.json_array_length(F.concat(F.lit("["), "data", F.lit("]")))
+    is_object = F.json_object_keys("data").isNotNull() & F.coalesce(alone == 1, F.lit(False))
     doc = F.col("_doc")
     weather_size = F.coalesce(F.size(doc["weather"]), F.lit(0))
     humidity = doc["main"]["humidity"]

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from tripmart.functions.columns import MAX_DATE, MIN_DATE, capitalize_first, kelvin_to_celsius, ntz
 from tripmart.functions.columns import geo_point, wkt_point
-from tripmart.operators.history import HISTORY_COLUMNS, new_versions, scd2, snapshot, version_id
+from tripmart.operators.history import HISTORY_COLUMNS, scd2, snapshot, version_id
 from tripmart.plans.staging import STAGED_WEATHER_COLUMNS, weather_readings, weather_winner_order
 from tripmart.sources.tables import LINEAGE_COLUMNS
 
@@ -62,10 +62,15 @@ CALENDAR_START = dt.date(2016, 1, 1)
 CALENDAR_END = dt.date(2020, 1, 1)
 
 
-def snapshot_trips(history: DataFrame | None, staged: DataFrame, refuse: str = "any_repeat") -> DataFrame:
-    """Trip history keyed by (bike_id, start_time), versioned by file time."""
+def snapshot_trips(history: DataFrame | None, staged: DataFrame, rerun: bool = False) -> DataFrame:
+    """Trip history keyed by (bike_id, start_time), versioned by file time.
+
+    A batch that repeats a key with an open version is refused. A ``rerun`` may
+    hold rows that the history took in before: it drops those first, and then
+    refuses only repeats that would close a version."""
     return snapshot(history, staged, TRIP_KEY, "metadata_file_last_modified",
-                    timestamp_keys=["start_time"], refuse=refuse, delivered_by=LINEAGE_COLUMNS)
+                    timestamp_keys=["start_time"], refuse="changing_repeat" if rerun else "any_repeat",
+                    delivered_by=LINEAGE_COLUMNS if rerun else ())
 
 
 def snapshot_weather(raw_docs: DataFrame, winner: str = "row_number") -> DataFrame:
@@ -99,13 +104,6 @@ def snapshot_weather(raw_docs: DataFrame, winner: str = "row_number") -> DataFra
     return versions.select(*STAGED_WEATHER_COLUMNS, *HISTORY_COLUMNS)
 
 
-def weather_versions_from_batch(history: DataFrame | None, staged: DataFrame) -> DataFrame:
-    """Apply one staged weather batch to a weather history (timestamp rule)."""
-    if history is None:
-        return new_versions(staged, WEATHER_KEY, "metadata_file_last_modified", WEATHER_KEY)
-    return snapshot(history, staged, WEATHER_KEY, "metadata_file_last_modified",
-                    timestamp_keys=WEATHER_KEY)
-
 
 def conform_weather(history: DataFrame) -> DataFrame:
     """Every weather version with Celsius and a capitalised description."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,7 +14,7 @@ from tripmart.functions.columns import (
     minute_diff, period_of_day,
 )
 from tripmart.operators.dedup import first_per_key
-from tripmart.operators.joins import band_join, bounded_broadcast
+from tripmart.operators.joins import band_join
 from tripmart.plans.staging import extract_window
 
 # Half-width of the first-tier match box: minutes in time and degrees on each axis.
@@ -31,13 +31,17 @@ FEATURE_COLUMNS = [
     "end_station_latitude", "end_station_longitude", "end_location", "updated_at",
 ]
 
-ENRICHED_COLUMNS = [
-    "bike_id", "start_time", "trip_weather_time_diff", "dim_date_id_trip", "scd_dim_weather_id",
-    "stop_time", "trip_duration", "period_of_day", "trip_distance_meters", "user_type", "age",
-    "age_range", "gender", "birth_year", "start_station_name", "end_station_name",
-    "trip_duration_seconds", "start_station_id", "start_station_latitude", "start_station_longitude",
-    "start_location", "end_station_id", "end_station_latitude", "end_station_longitude", "end_location",
-]
+ENRICHED_TYPES = {
+    "bike_id": "bigint", "start_time": "timestamp_ntz", "trip_weather_time_diff": "bigint",
+    "dim_date_id_trip": "string", "scd_dim_weather_id": "string", "stop_time": "timestamp_ntz",
+    "trip_duration": "string", "period_of_day": "string", "trip_distance_meters": "double",
+    "user_type": "string", "age": "bigint", "age_range": "string", "gender": "string", "birth_year": "bigint",
+    "start_station_name": "string", "end_station_name": "string", "trip_duration_seconds": "bigint",
+    "start_station_id": "bigint", "start_station_latitude": "double", "start_station_longitude": "double",
+    "start_location": "string", "end_station_id": "bigint", "end_station_latitude": "double",
+    "end_station_longitude": "double", "end_location": "string",
+}
+ENRICHED_COLUMNS = list(ENRICHED_TYPES)
 
 FACT_GRAIN = [
     "dim_date_id_trip", "scd_dim_weather_id", "trip_duration_min_range", "period_of_day",
@@ -126,7 +130,6 @@ def second_tier(misses: DataFrame, weather: DataFrame) -> DataFrame:
     """The same box and validity, with the observation's calendar date equal to
     the trip's start date instead of the time band."""
     by_day = weather.withColumn("w_date", F.to_date("w_time"))
-    by_day, _ = bounded_broadcast(by_day)
     cond = (misses["trip_start_date"] == by_day["w_date"]) & _box_and_validity()
     return misses.join(by_day, cond, "left").drop("w_date")
 
@@ -175,8 +178,7 @@ def enrich_trips(features: DataFrame, dim_weather: DataFrame, dim_date: DataFram
         F.col("updated_at").desc_nulls_last(),
     ]
     picked = first_per_key(candidates, ["bike_id", "start_time"], order)
-    dates, _ = bounded_broadcast(dim_date.select(F.col("dim_date_id").alias("dim_date_id_trip"),
-                                                 F.col("date").alias("_d")))
+    dates = dim_date.select(F.col("dim_date_id").alias("dim_date_id_trip"), F.col("date").alias("_d"))
     dated = picked.join(dates, picked["trip_start_date"] == dates["_d"], "left")
     return dated.select(*ENRICHED_COLUMNS)
 
@@ -227,13 +229,13 @@ def _totals(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def daily_trip_totals(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    dates, _ = bounded_broadcast(dim_date.select("dim_date_id", "date"))
+    dates = dim_date.select("dim_date_id", "date")
     joined = fact.join(dates, fact["dim_date_id_trip"] == dates["dim_date_id"], "left")
     return _totals(joined, ["date"])
 
 
 def trips_by_weather(fact: DataFrame, dim_weather: DataFrame) -> DataFrame:
-    weather, _ = bounded_broadcast(dim_weather.select("scd_dim_weather_id", "weather_main"))
+    weather = dim_weather.select("scd_dim_weather_id", "weather_main")
     joined = fact.join(weather, "scd_dim_weather_id", "left")
     return _totals(joined, ["weather_main", "period_of_day"])
 
@@ -251,9 +253,9 @@ def trip_report(fact: DataFrame, dim_date: DataFrame, dim_weather: DataFrame,
     weather_cols = [c for c in by if c in set(dim_weather.columns) - {"scd_dim_weather_id"}]
     df = fact
     if date_cols:
-        dates, _ = bounded_broadcast(dim_date.select("dim_date_id", *date_cols))
+        dates = dim_date.select("dim_date_id", *date_cols)
         df = df.join(dates, df["dim_date_id_trip"] == dates["dim_date_id"], "left").drop("dim_date_id")
     if weather_cols:
-        weather, _ = bounded_broadcast(dim_weather.select("scd_dim_weather_id", *weather_cols))
+        weather = dim_weather.select("scd_dim_weather_id", *weather_cols)
         df = df.join(weather, "scd_dim_weather_id", "left")
     return _totals(df, list(by))

@@ -39,10 +39,6 @@ STAGED_WEATHER_COLUMNS = READING_COLUMNS + [
 ]
 
 
-def window_bounds(watermark: dt.datetime | Column, days: int) -> tuple[Column, Column]:
-    lo = ntz(watermark) if isinstance(watermark, dt.datetime) else watermark
-    return lo, F.timestamp_add("DAY", F.lit(days), lo)
-
 
 def extract_window(df: DataFrame, col: str, watermark: dt.datetime, days: int) -> DataFrame:
     """Rows with watermark <= col <= watermark + days. Both bounds are literals,

@@ -73,7 +73,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if schema is not None:
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     return df
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
