@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tripmart.llm.common import HashedWords, hashed_words, keep, map_batches, mix, picks, slices, winnow
 
@@ -26,7 +27,7 @@ BLOCK_DOCUMENTS = 512
 _WINDOW = SPAN_WORDS - PHRASE_WORDS + 1
 
 
-def recurring_phrases(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def recurring_phrases(docs: DataFrame) -> DataFrame:
     """For each `block`, the hashes of its phrases that occur more than once in the corpus.
 
     Phrases are counted by block first, so a phrase that most documents share gives one row a block."""
@@ -41,9 +42,10 @@ def recurring_phrases(spark: SparkSession, docs: DataFrame) -> DataFrame:
                                               pa.array(grams[at].view(np.int64))], ["block", "phrase"])
 
     found = map_batches(docs.select("block", "text"), step, "block int, phrase long")
-    found = keep(spark, found.groupBy("phrase", "block").agg(F.count("*").alias("n")), "phrases")
-    often = found.groupBy("phrase").agg(F.sum("n").alias("n")).where("n > 1").select("phrase")
-    return found.join(often, "phrase").groupBy("block").agg(F.collect_list("phrase").alias("phrases"))
+    found = found.groupBy("phrase", "block").agg(F.count("*").alias("n"))
+    everywhere = F.sum("n").over(Window.partitionBy("phrase"))
+    return (found.withColumn("n", everywhere).where("n > 1")
+            .groupBy("block").agg(F.collect_list("phrase").alias("phrases")))
 
 
 def locate(words: HashedWords, recurring: np.ndarray) -> np.ndarray:
@@ -125,7 +127,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """For each document with repeated spans: doc_id, print and `spans`, structs of the first word of a run
     of spans and their number. A span is repeated if an equal one begins in a document with a smaller
     doc_id or earlier in the same document."""
-    runs = keep(spark, candidate_spans(docs, recurring_phrases(spark, docs)), "span-runs")
+    runs = keep(spark, candidate_spans(docs, recurring_phrases(docs)), "span-runs")
     place = F.struct("doc_id", "print", "start")
     firsts = keep(spark, runs.groupBy("context").agg(F.min(place).alias("first"), F.first("phrase").alias("phrase"),
                                                      F.first("spans").alias("spans")), "span-firsts")
