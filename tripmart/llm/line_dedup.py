@@ -24,54 +24,46 @@ from tripmart.llm.common import LINES, SPACED, hashed_words, keep, map_batches,
 
 # Similarity as a fraction, so that limits are exact integers: 4 / 5.
 ABOVE, BELOW = 4, 5
-# A word with this share of all words is frequent; there are at most 1 / FREQUENT_SHARE such words.
-FREQUENT_SHARE = 1e-5
+# Words are counted by this many bits of their hash, so the counts have a fixed size: 4 million numbers.
+COUNTED_BITS = 22
 
 
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """Hashes of frequent words, from the least frequent on.
+def rarity(docs: DataFrame) -> np.ndarray:
+    """For each value of the first COUNTED_BITS bits of a word's hash, its rank from rare to frequent.
 
-    All texts are counted, but each task reports only words that are frequent in its own part. Any fixed
-    order of words gives the same matches; this one only keeps the groups small."""
+    The words of all texts are counted. Any fixed order of words gives the same matches; this one keeps the
+    groups that share a word small."""
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts, total = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
+        counts = np.zeros(1 << COUNTED_BITS, np.int64)
         for batch in slices(batches):
-            now = hashed_words(batch.column("text"), SPACED).hashes
-            total += len(now)
-            found, n = np.unique(now, return_counts=True)
-            hashes, at = np.unique(np.concatenate([hashes, found]), return_inverse=True)
-            counts = np.bincount(at, np.concatenate([counts, n]), len(hashes)).astype(np.int64)
-            often = counts >= FREQUENT_SHARE * total
-            hashes, counts = hashes[often], counts[often]
-        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts),
-                                          pa.array(np.where(np.arange(len(hashes)) == 0, total, 0))],
-                                         ["word", "n", "total"])
-
-    counted = keep(docs.sparkSession, map_batches(docs.select("text"), step, "word long, n long, total long"), "words")
-    total = counted.agg(F.sum("total")).first()[0] or 0
-    rows = (counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT_SHARE * total)
-            .orderBy("n", "word").toPandas())
-    return rows["word"].to_numpy(np.int64).view(np.uint64)
-
-
-def line_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+            part = hashed_words(batch.column("text"), SPACED).hashes >> np.uint64(64 - COUNTED_BITS)
+            counts += np.bincount(part.astype(np.int64), minlength=len(counts))
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(counts[used])], ["part", "n"])
+
+    counted = map_batches(docs.select("text"), step, "part int, n long").groupBy("part").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    counts[counted["part"].to_numpy()] = counted["n"].to_numpy()
+    ranks = np.empty(len(counts), np.int32)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.int32)
+    return ranks
+
+
+def line_sets(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
     """One row for each line with a word: doc_id, print, line, set (a hash of its word set), words (codes of
     its distinct words, rare ones first), their number n_words, and parity: 64 bits, of which each word
     flips one. Two parities differ in at most as many bits as their sets differ in words.
 
-    A rare word's code is 31 bits of its hash, a frequent word's code its rank above those."""
-    order = np.argsort(frequent)
-    known, rank = frequent[order], order.astype(np.int64)
+    A code is 32 bits of the word's hash, of which the first COUNTED_BITS are replaced by their rank."""
+    rest = 32 - COUNTED_BITS
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, lines = (hashed_words(batch.column("text"), t) for t in (SPACED, LINES))
             line = np.searchsorted(lines.starts, words.starts, "right") - 1
-            code = (words.hashes >> np.uint64(33)).astype(np.int64) - 2**31
-            if len(known):
-                at = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
-                code = np.where(known[at] == words.hashes, rank[at], code)
+            part = (words.hashes >> np.uint64(32)).astype(np.int64)
+            code = (ranks[part >> rest].astype(np.int64) << rest) + (part & ((1 << rest) - 1)) - 2**31
             both = np.unique((line << 32) + code + 2**31)
             line, code = both >> 32, (both & 0xFFFFFFFF) - 2**31
             filled, begin, size = np.unique(line, return_index=True, return_counts=True)
@@ -116,40 +108,44 @@ def _matches(spark: SparkSession, pairs: DataFrame, classes: DataFrame, lines: D
                 .where(BELOW * shared >= ABOVE * either).select("early", "late"), "line-matches")
 
 
-def repeated_sets(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """Sets that match another set which first occurs earlier: column `set`."""
+def line_classes(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """One row for each set: id, set, first (the place of its first line), n_words, parity and prefix. Ids rise
+    with the places."""
     # A matching set has at least 4/5 of the words, so one of the first n - ceil(4n/5) + 1 is shared.
     n = F.col("n_words")
     prefix = F.slice("words", F.lit(1), n - F.ceil(n * ABOVE / BELOW).cast("int") + 1)
-    firsts = (lines.where(n >= BELOW).select("set", F.struct("doc_id", "print", "line").alias("place"),
-                                             F.struct("n_words", "parity", prefix.alias("prefix")).alias("it"))
-              .groupBy("set").agg(F.min("place").alias("first"), F.first("it").alias("it")))
-    # Numbers that rise with the place of the first line serve as ids.
-    classes = keep(spark, firsts.repartitionByRange("first").sortWithinPartitions("first")
-                   .select(F.monotonically_increasing_id().alias("id"), "set", "it.*"), "line-classes")
-
-    def index(of: DataFrame) -> DataFrame:
-        return of.select("id", F.col("n_words").alias("n"), "parity", F.posexplode("prefix").alias("at", "word")).select(
-            "word", F.struct("id", "n", "parity", "at").alias("x"))
-
-    by_word = index(classes)
+    sets = lines.groupBy("set").agg(F.min(F.struct("doc_id", "print", "line")).alias("first"),
+                                    F.first(F.struct("n_words", "parity", prefix.alias("prefix"))).alias("it"))
+    return keep(spark, sets.repartitionByRange("first").sortWithinPartitions("first")
+                .select(F.monotonically_increasing_id().alias("id"), "set", "first", "it.*"), "line-classes")
+
+
+def near_repeats(spark: SparkSession, lines: DataFrame, classes: DataFrame) -> DataFrame:
+    """`id` of all classes whose set matches one that first occurs earlier."""
+    # Smaller sets match equal ones only.
+    index = classes.where(F.col("n_words") >= BELOW).select(
+        "id", F.col("n_words").alias("n"), "parity", F.posexplode("prefix").alias("at", "word"))
+    index = index.select("word", F.struct("id", "n", "parity", "at").alias("x"))
     group = Window.partitionBy("word").orderBy("x.id")
-    led = by_word.withColumn("lead", F.first("x").over(group)).where("lead.id < x.id")
-    pair = lambda early: [F.col(f"{early}.id").alias("early"), F.col("x.id").alias("late")]
-    to_lead = led.where(_possible("lead", "x")).select(pair("lead"))
-    earlier = by_word.withColumnRenamed("x", "e")
-    ruled_out = led.where(~_possible("lead", "x")).select("word", "x")
-    to_others = ruled_out.join(earlier, "word").where("e.id < x.id").where(_possible("e", "x")).select(pair("e"))
+    # All members of the groups but the first of each, which comes along as `lead`.
+    members = keep(spark, index.withColumn("lead", F.first("x").over(group)).where("lead.id < x.id"), "line-groups")
+    earlier = members.select("word", F.col("x").alias("e"))
+
+    def with_others(some: DataFrame) -> DataFrame:
+        pairs = some.join(earlier, "word").where("e.id < x.id").where(_possible("e", "x"))
+        return pairs.select(F.col("e.id").alias("early"), F.col("x.id").alias("late"))
+
+    to_lead = members.where(_possible("lead", "x")).select(F.col("lead.id").alias("early"), F.col("x.id").alias("late"))
+    to_others = with_others(members.where(~_possible("lead", "x")).select("word", "x"))
     pairs = keep(spark, to_lead.union(to_others).distinct(), "line-pairs")
     found = _matches(spark, pairs, classes, lines)
 
-    missed = pairs.select("late").distinct().join(found, "late", "left_anti").withColumnRenamed("late", "id")
-    rest = (index(classes.join(missed, "id")).join(earlier, "word").where("e.id < x.id").where(_possible("e", "x"))
-            .select(pair("e")).distinct().join(pairs, ["early", "late"], "left_anti"))
-    rest = keep(spark, rest, "line-pairs")
+    missed = pairs.select("late").distinct().join(found, "late", "left_anti")
+    rest = with_others(members.select("word", "x").join(missed, F.col("x.id") == F.col("late"), "left_semi"))
+    rest = keep(spark, rest.distinct().join(pairs, ["early", "late"], "left_anti"), "line-pairs")
     if not rest.isEmpty():
         found = found.union(_matches(spark, rest, classes, lines))
-    return classes.join(found.select(F.col("late").alias("id")).distinct(), "id").select("set")
+    return found.select(F.col("late").alias("id")).distinct()
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -159,10 +155,10 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     one, matches it. All lines of the input count, removed ones too. Rows equal in doc_id and text are
     one document. Lines without a word, and null texts, have no part in this."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("print"), "text")
-    lines = keep(spark, line_sets(docs, frequent_words(docs)), "lines")
-    near = repeated_sets(spark, lines).withColumn("near", F.lit(True))
-    firsts = lines.groupBy("set").agg(F.min(F.struct("doc_id", "print", "line")).alias("first"))
-    sets = firsts.join(near, "set", "left")
+    lines = keep(spark, line_sets(docs, rarity(docs)), "lines")
+    classes = line_classes(spark, lines)
+    near = near_repeats(spark, lines, classes).withColumn("near", F.lit(True))
+    sets = classes.join(near, "id", "left").select("set", "first", "near")
     again = F.coalesce(F.col("near"), F.lit(False)) | ~F.struct("doc_id", "print", "line").eqNullSafe(F.col("first"))
     return (lines.select("doc_id", "print", "line", "set").join(sets, "set")
             .groupBy("doc_id", "print").agg(
