@@ -49,5 +49,13 @@ def test_equals_all_pairs(spark):
         assert (r.text or "") == kept
 
 
+def test_many_lines_share_their_rarest_words(spark):
+    rng = random.Random(5)
+    words = [sentence(rng, 1) + str(i) for i in range(14)]
+    texts = [" ".join(rng.sample(words, rng.randrange(5, 9))) for _ in range(300)]
+    docs = spark.createDataFrame(rows(texts), DOCUMENT)
+    assert {r.doc_id: r.repeated for r in repeated_lines(spark, docs).collect() if r.repeated} == brute(texts)
+
+
 def test_no_documents(spark):
     assert repeated_lines(spark, spark.createDataFrame([], DOCUMENT)).count() == 0

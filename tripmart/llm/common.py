@@ -34,9 +34,10 @@ def with_row(df: DataFrame) -> DataFrame:
 
 
 def map_batches(df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                schema: str) -> DataFrame:
-    """`mapInArrow` in batches small enough for long texts."""
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+                schema: str, rows: int = BATCH_ROWS) -> DataFrame:
+    """`mapInArrow` in batches of `rows`, by default small enough for long texts. Spark reads that number when
+    the plan runs, so write a result with its own number before the next call."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
     return df.mapInArrow(step, schema)
 
 

@@ -5,9 +5,10 @@ ordered from rare to frequent, so that two matching lines share a word in a shor
 those words. Length, position and a 64-bit parity sketch of each set rule out nearly all other pairs
 before the sets themselves are compared.
 
-Equal sets are one class. In each group of classes that share a prefix word, a class first meets the
-earliest one, and the other earlier ones only if that is ruled out or turns out not to match. So large
-groups of near copies are settled in about one comparison each, and no match is lost.
+Equal sets are one class. Small groups of classes that share a prefix word are compared as they come out of
+the shuffle. In larger groups a class first meets the earliest one, and the other earlier ones only if that
+is ruled out or turns out not to match. So large groups of near copies are settled in about one comparison
+each, and no match is lost.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -26,6 +27,8 @@ from tripmart.llm.common import LINES, SPACED, hashed_words, keep, map_batches,
 ABOVE, BELOW = 4, 5
 # Words are counted by this many bits of their hash, so the counts have a fixed size: 4 million numbers.
 COUNTED_BITS = 22
+# Lines that share a word are compared on the spot in groups up to this size.
+SMALL_GROUP = 32
 
 
 def rarity(docs: DataFrame) -> np.ndarray:
@@ -87,13 +90,69 @@ def line_sets(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
                        "doc_id long, print long, line long, set long, n_words int, parity long, words array<int>")
 
 
-def _possible(a: str, b: str) -> F.Column:
+def _possible(a, b, least, greatest, differing):
     """Whether two index rows with one word can belong to matching sets: by length, by what can still be
-    shared from that word on, and by the number of words in which the sets must differ at least."""
-    return F.expr(f"{BELOW} * least({a}.n, {b}.n) >= {ABOVE} * greatest({a}.n, {b}.n) AND "
-                  f"{ABOVE + BELOW} * (least({a}.at, {b}.at) + least({a}.n - {a}.at, {b}.n - {b}.at)) "
-                  f">= {ABOVE} * ({a}.n + {b}.n) AND "
-                  f"{ABOVE + BELOW} * bit_count({a}.parity ^ {b}.parity) <= {BELOW - ABOVE} * ({a}.n + {b}.n)")
+    shared from that word on, and by the number of words in which the sets must differ at least.
+
+    Takes columns or arrays, with the functions that fit them."""
+    both = a["n"] + b["n"]
+    shared = least(a["at"], b["at"]) + least(a["n"] - a["at"], b["n"] - b["at"])
+    return ((least(a["n"], b["n"]) * BELOW >= greatest(a["n"], b["n"]) * ABOVE)
+            & (shared * (ABOVE + BELOW) >= both * ABOVE)
+            & (differing(a["parity"], b["parity"]) * (ABOVE + BELOW) <= both * (BELOW - ABOVE)))
+
+
+def _possible_rows(a: str, b: str) -> Column:
+    return _possible(F.col(a), F.col(b), F.least, F.greatest, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+
+
+def small_groups(index: DataFrame) -> DataFrame:
+    """Settle the groups of at most SMALL_GROUP rows with one word: `early` and `id` of each possible pair.
+    Rows of larger groups come back as they are, with a null `early`."""
+    names = ["word", "id", "n", "parity", "at"]
+
+    def differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.bitwise_count((a ^ b).view(np.uint64)).astype(np.int64)
+
+    def settle(rows: dict[str, np.ndarray], larger: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+        late, early = [np.flatnonzero(larger)], [np.zeros(0, np.int64)]
+        left = np.flatnonzero(~larger)
+        for back in range(1, SMALL_GROUP):
+            left = left[place[left] >= back]
+            if not len(left):
+                break
+            a, b = ({k: v[at] for k, v in rows.items()} for at in (left - back, left))
+            fits = _possible(a, b, np.minimum, np.maximum, differing)
+            late.append(left[fits])
+            early.append(a["id"][fits])
+        at, pairs = np.concatenate(late), np.concatenate(early)
+        none = pa.nulls(len(late[0]), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(rows[k][at]) for k in names]
+                                          + [pa.concat_arrays([none, pa.array(pairs, pa.int64())])], [*names, "early"])
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, open_word = None, None  # rows of a group that may go on; a larger group that may go on
+        for batch in batches:
+            if not len(batch):
+                continue
+            rows = {k: batch.column(k).to_numpy() for k in names}
+            if held:
+                rows = {k: np.concatenate([held[k], rows[k]]) for k in names}
+            begins = np.flatnonzero(np.concatenate([[True], np.diff(rows["word"]) != 0]))
+            sizes = np.diff(begins, append=len(rows["word"]))
+            large = sizes > SMALL_GROUP
+            large[0] |= rows["word"][0] == open_word
+            open_word = rows["word"][-1] if large[-1] else None
+            end = len(rows["word"]) if large[-1] else begins[-1]
+            held = {k: v[end:] for k, v in rows.items()} if end < len(rows["word"]) else None
+            place = np.arange(len(rows["word"])) - np.repeat(begins, sizes)
+            yield settle({k: v[:end] for k, v in rows.items()}, np.repeat(large, sizes)[:end], place[:end])
+        if held:
+            n = len(held["word"])
+            yield settle(held, np.zeros(n, bool), np.arange(n))
+
+    dealt = index.select(names).repartition("word").sortWithinPartitions("word", "id")
+    return map_batches(dealt, step, "word int, id long, n int, parity long, at int, early long", rows=50_000)
 
 
 def _matches(spark: SparkSession, pairs: DataFrame, classes: DataFrame, lines: DataFrame) -> DataFrame:
@@ -125,19 +184,21 @@ def near_repeats(spark: SparkSession, lines: DataFrame, classes: DataFrame) -> D
     # Smaller sets match equal ones only.
     index = classes.where(F.col("n_words") >= BELOW).select(
         "id", F.col("n_words").alias("n"), "parity", F.posexplode("prefix").alias("at", "word"))
-    index = index.select("word", F.struct("id", "n", "parity", "at").alias("x"))
+    groups = keep(spark, small_groups(index), "line-groups")
+    settled = groups.where("early IS NOT NULL").select("early", F.col("id").alias("late"))
     group = Window.partitionBy("word").orderBy("x.id")
-    # All members of the groups but the first of each, which comes along as `lead`.
-    members = keep(spark, index.withColumn("lead", F.first("x").over(group)).where("lead.id < x.id"), "line-groups")
+    # All members of the larger groups but the first of each, which comes along as `lead`.
+    members = (groups.where("early IS NULL").select("word", F.struct("id", "n", "parity", "at").alias("x"))
+               .withColumn("lead", F.first("x").over(group)).where("lead.id < x.id"))
     earlier = members.select("word", F.col("x").alias("e"))
 
     def with_others(some: DataFrame) -> DataFrame:
-        pairs = some.join(earlier, "word").where("e.id < x.id").where(_possible("e", "x"))
+        pairs = some.join(earlier, "word").where("e.id < x.id").where(_possible_rows("e", "x"))
         return pairs.select(F.col("e.id").alias("early"), F.col("x.id").alias("late"))
 
-    to_lead = members.where(_possible("lead", "x")).select(F.col("lead.id").alias("early"), F.col("x.id").alias("late"))
-    to_others = with_others(members.where(~_possible("lead", "x")).select("word", "x"))
-    pairs = keep(spark, to_lead.union(to_others).distinct(), "line-pairs")
+    to_lead = members.where(_possible_rows("lead", "x")).select(F.col("lead.id").alias("early"), F.col("x.id").alias("late"))
+    to_others = with_others(members.where(~_possible_rows("lead", "x")).select("word", "x"))
+    pairs = keep(spark, settled.union(to_lead).union(to_others).distinct(), "line-pairs")
     found = _matches(spark, pairs, classes, lines)
 
     missed = pairs.select("late").distinct().join(found, "late", "left_anti")
