@@ -7,7 +7,8 @@ count as near copies from 0.8 of shared, equally ordered shingles.
 
 Equal texts are one node. In a group with a common sketch, texts are first aligned with a leader only, and
 matches are joined to classes. Groups that still hold several classes get another leader, and in the end
-all pairs between different classes of a group are aligned. So a large group of copies takes about one
+all pairs between different classes of a group are aligned, but for those that parities of their shingles rule
+out. So a large group of copies takes about one
 alignment for each copy, and no two classes that belong together stay apart.
 """
 
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.common import HashedWords, hashed_words, keep, map_batches, mix, slices
@@ -31,6 +32,8 @@ SKETCHES = 20
 SAMPLED = 4
 # Rounds with one leader for each group, before all pairs between the classes left in it.
 LEADER_ROUNDS = 3
+# Numbers of 64 bits in a parity.
+PARITY_WORDS = 4
 
 
 def shingles(words: HashedWords) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +91,20 @@ def sketches(labelled: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def parities(labelled: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """PARITY_WORDS numbers for each text, of whose bits every labelled shingle flips one; 0 without shingles.
+
+    Two parities differ in at most as many bits as the texts have shingles that are not shared."""
+    out = np.zeros((len(offsets) - 1, PARITY_WORDS), np.uint64)
+    rows = np.flatnonzero(np.diff(offsets))
+    if len(rows):
+        bit = np.uint64(1) << (labelled >> np.uint64(58))
+        part = (labelled >> np.uint64(32)) % np.uint64(PARITY_WORDS)
+        for k in range(PARITY_WORDS):
+            out[rows, k] = np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), offsets[rows])
+    return out
+
+
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether the best alignment of two labelled sequences shares at least 0.8 of all shingles.
 
@@ -110,7 +127,8 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def sketched(docs: DataFrame) -> DataFrame:
-    """doc_id, print and the sketches of each whole text; none for a text without words."""
+    """doc_id, print, sketches (none for a text without words), number n of shingles and parity of each whole
+    text."""
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -119,10 +137,19 @@ def sketched(docs: DataFrame) -> DataFrame:
             size = np.where(np.diff(offsets) > 0, SKETCHES, 0)
             flat = pa.array(found[size > 0].ravel().view(np.int64))
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(size)]), pa.int32()), flat)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("print"), lists],
-                                             ["doc_id", "print", "sketches"])
+            parity = pa.array(parities(labelled, offsets).ravel().view(np.int64))
+            edges = pa.array(np.arange(len(offsets)) * PARITY_WORDS, pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("print"), lists, pa.array(np.diff(offsets), pa.int64()),
+                 pa.ListArray.from_arrays(edges, parity)], ["doc_id", "print", "sketches", "n", "parity"])
+
+    return map_batches(docs, step, "doc_id long, print long, sketches array<long>, n long, parity array<long>")
+
 
-    return map_batches(docs, step, "doc_id long, print long, sketches array<long>")
+def _possible(a: str, b: str) -> Column:
+    """Whether two texts (structs of n and parity) can be similar, by how many shingles differ at least."""
+    differing = sum(F.bit_count(F.col(f"{a}.parity")[k].bitwiseXOR(F.col(f"{b}.parity")[k])) for k in range(PARITY_WORDS))
+    return differing * (ABOVE + BELOW) <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (BELOW - ABOVE)
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -148,27 +175,28 @@ def _aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def similar_texts(spark: SparkSession, docs: DataFrame, prints: DataFrame) -> DataFrame:
     """`print` and `root` of all texts that share a class with another text. prints: from `sketched`."""
     nodes = prints.where(F.size("sketches") > 0).groupBy("print").agg(
-        F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches"))
+        F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches"), F.first(F.struct("n", "parity")).alias("it"))
     index = keep(spark, nodes.select("print", "doc_id", F.explode("sketches").alias("sketch")), "sketch-index")
     shared = index.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1").select("sketch")
     members = keep(spark, index.join(shared, "sketch"), "sketch-groups")
     used = members.select("print", "doc_id").distinct()
     texts = keep(spark, docs.join(used, (docs["print"] == used["print"]) & docs["doc_id"].eqNullSafe(used["doc_id"]),
                                   "left_semi").select("print", "text"), "member-texts")
-    members = members.select("sketch", "print")
+    traits = nodes.select("print", "it").join(used.select("print"), "print", "left_semi")
+    members = keep(spark, members.select("sketch", "print").join(traits, "print"), "sketch-members")
     roots = spark.createDataFrame([], "node long, root long")
     links = tested = spark.createDataFrame([], "a long, b long")
     for k in range(LEADER_ROUNDS + 1):
         now = members.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
-            "sketch", "print", F.coalesce("root", "print").alias("root"))
+            "sketch", "print", "it", F.coalesce("root", "print").alias("root"))
         leader = F.min(F.struct(F.xxhash64("print", F.lit(k)).alias("draw"), F.col("print").alias("x"),
-                                F.col("root").alias("x_root")))
+                                F.col("root").alias("x_root"), F.col("it").alias("x_it")))
         groups = now.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high"), leader.alias("l"))
-        groups = groups.where("low < high").select("sketch", "l.x", "l.x_root")
+        groups = groups.where("low < high").select("sketch", "l.x", "l.x_root", "l.x_it")
         if k == LEADER_ROUNDS:
             groups = now.join(groups.select("sketch"), "sketch").select(
-                "sketch", F.col("print").alias("x"), F.col("root").alias("x_root"))
-        pairs = (now.join(groups, "sketch").where("root != x_root")
+                "sketch", F.col("print").alias("x"), F.col("root").alias("x_root"), F.col("it").alias("x_it"))
+        pairs = (now.join(groups, "sketch").where((F.col("root") != F.col("x_root")) & _possible("it", "x_it"))
                  .select(F.least("x", "print").alias("a"), F.greatest("x", "print").alias("b")).distinct())
         pairs = keep(spark, pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
