@@ -57,5 +57,11 @@ def test_many_lines_share_their_rarest_words(spark):
     assert {r.doc_id: r.repeated for r in repeated_lines(spark, docs).collect() if r.repeated} == brute(texts)
 
 
+def test_four_words_match_five_that_contain_them(spark):
+    texts = ["ka lo mi ne", "ka lo ru mi ne", "ta vo kan lon min", "vo kan lon min", "nen run tan", "nen run tan von"]
+    docs = spark.createDataFrame(rows(texts), DOCUMENT)
+    assert {r.doc_id: r.repeated for r in repeated_lines(spark, docs).collect() if r.repeated} == {1: [0], 3: [0]}
+
+
 def test_no_documents(spark):
     assert repeated_lines(spark, spark.createDataFrame([], DOCUMENT)).count() == 0

@@ -181,8 +181,8 @@ def line_classes(spark: SparkSession, lines: DataFrame) -> DataFrame:
 
 def near_repeats(spark: SparkSession, lines: DataFrame, classes: DataFrame) -> DataFrame:
     """`id` of all classes whose set matches one that first occurs earlier."""
-    # Smaller sets match equal ones only.
-    index = classes.where(F.col("n_words") >= BELOW).select(
+    # Sets of fewer words match equal ones only; four words also match five that contain them.
+    index = classes.where(F.col("n_words") >= ABOVE).select(
         "id", F.col("n_words").alias("n"), "parity", F.posexplode("prefix").alias("at", "word"))
     groups = keep(spark, small_groups(index), "line-groups")
     settled = groups.where("early IS NOT NULL").select("early", F.col("id").alias("late"))
