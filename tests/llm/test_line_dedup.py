@@ -6,7 +6,7 @@ import random
 import re
 
 from texts import DOCUMENT, ODD_TEXTS, rows, sentence
-from tripmart.llm.line_dedup import repeated_lines, without_repeated_lines
+from tripmart.llm.line_dedup import line_report, repeated_lines, without_repeated_lines
 
 
 def brute(texts):
@@ -63,5 +63,14 @@ def test_four_words_match_five_that_contain_them(spark):
     assert {r.doc_id: r.repeated for r in repeated_lines(spark, docs).collect() if r.repeated} == {1: [0], 3: [0]}
 
 
+def test_report_names_documents_without_words(spark, tmp_path):
+    texts = ["ka lo", None, "", " \n\t", "mi\nka lo"]
+    docs = spark.createDataFrame([*rows(texts), (None, None, "en", "web", None)], DOCUMENT)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.n_lines, r.n_removed, r.repeated) for r in line_report(spark, str(tmp_path)).collect()}
+    none = (0, 0, [])
+    assert found == {0: (1, 0, []), 1: none, 2: none, 3: none, 4: (2, 1, [1]), None: none}
+
+
 def test_no_documents(spark):
     assert repeated_lines(spark, spark.createDataFrame([], DOCUMENT)).count() == 0

@@ -240,6 +240,11 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def line_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents that have lines: doc_id, n_lines, n_removed, and the numbers of the removed lines."""
-    found = repeated_lines(spark, spark.read.parquet(f"{folder}/documents.parquet"))
-    return found.select("doc_id", "n_lines", F.size("repeated").cast("long").alias("n_removed"), "repeated")
+    """All documents: doc_id, n_lines (those with a word), n_removed, and the numbers of the removed lines."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    found = repeated_lines(spark, docs).withColumnsRenamed({"doc_id": "_id", "print": "_print"})
+    every = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("print")).distinct()
+    repeated = F.coalesce("repeated", F.array().cast("array<long>"))
+    return every.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print")), "left").select(
+        "doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.size(repeated).cast("long").alias("n_removed"),
+        repeated.alias("repeated"))
