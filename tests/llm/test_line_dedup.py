@@ -6,7 +6,7 @@ import random
 import re
 
 from texts import DOCUMENT, ODD_TEXTS, rows, sentence
-from tripmart.llm.line_dedup import line_report, repeated_lines, without_repeated_lines
+from tripmart.llm.line_dedup import SMALL_GROUP, by_size, line_report, repeated_lines, without_repeated_lines
 
 
 def brute(texts):
@@ -63,6 +63,15 @@ def test_four_words_match_five_that_contain_them(spark):
     assert {r.doc_id: r.repeated for r in repeated_lines(spark, docs).collect() if r.repeated} == {1: [0], 3: [0]}
 
 
+def test_large_groups_stay_out_of_the_shuffle_by_word(spark):
+    index = [(7, i, 5, i, 0) for i in range(SMALL_GROUP + 1)] + [(8, i, 5, i, 1) for i in range(SMALL_GROUP)]
+    small, members = by_size(spark, spark.createDataFrame(index, "word int, id long, n int, parity long, at int"))
+    assert sorted(r.id for r in small.where("word = 8").collect()) == list(range(SMALL_GROUP))
+    assert small.where("word <> 8").isEmpty()
+    assert sorted((r.word, r.lead.id, r.x.id) for r in members.collect()) == [(7, 0, i) for i in range(1, SMALL_GROUP + 1)]
+    assert "Window" not in members._jdf.queryExecution().toString()
+
+
 def test_report_names_documents_without_words(spark, tmp_path):
     texts = ["ka lo", None, "", " \n\t", "mi\nka lo"]
     docs = spark.createDataFrame([*rows(texts), (None, None, "en", "web", None)], DOCUMENT)

@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tripmart.llm.common import LINES, SPACED, hashed_words, keep, map_batches, mix, slices, utf8
 
@@ -106,53 +105,58 @@ def _possible_rows(a: str, b: str) -> Column:
     return _possible(F.col(a), F.col(b), F.least, F.greatest, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
 
 
+def by_size(spark: SparkSession, index: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The index rows of words with at most SMALL_GROUP rows, and the members of all larger groups: word, the
+    row as `x` and the group's earliest row as `lead`, which is no member itself.
+
+    Groups are counted and led by aggregates that start before any shuffle, so no task takes a whole large
+    group."""
+    large = keep(spark, index.groupBy("word").agg(F.count("*").alias("rows")).where(F.col("rows") > SMALL_GROUP)
+                 .select("word"), "frequent-words")
+    row = F.struct("id", "n", "parity", "at")
+    leads = keep(spark, index.join(large, "word", "left_semi").groupBy("word").agg(F.min(row).alias("lead")), "group-leads")
+    members = index.select("word", row.alias("x")).join(leads, "word").where("lead.id < x.id")
+    return index.join(large, "word", "left_anti"), members
+
+
 def small_groups(index: DataFrame) -> DataFrame:
-    """Settle the groups of at most SMALL_GROUP rows with one word: `early` and `id` of each possible pair.
-    Rows of larger groups come back as they are, with a null `early`."""
+    """`early` and `late` of each possible pair of rows with one word. No word has more than SMALL_GROUP rows."""
     names = ["word", "id", "n", "parity", "at"]
 
     def differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.bitwise_count((a ^ b).view(np.uint64)).astype(np.int64)
 
-    def settle(rows: dict[str, np.ndarray], larger: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
-        late, early = [np.flatnonzero(larger)], [np.zeros(0, np.int64)]
-        left = np.flatnonzero(~larger)
+    def settle(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
+        early, late = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        left = np.arange(len(rows["word"]))
         for back in range(1, SMALL_GROUP):
-            left = left[place[left] >= back]
+            # Rows are sorted by word, so those with an equal one `back` places before are in one group with it.
+            left = left[left >= back]
+            left = left[rows["word"][left] == rows["word"][left - back]]
             if not len(left):
                 break
             a, b = ({k: v[at] for k, v in rows.items()} for at in (left - back, left))
             fits = _possible(a, b, np.minimum, np.maximum, differing)
-            late.append(left[fits])
             early.append(a["id"][fits])
-        at, pairs = np.concatenate(late), np.concatenate(early)
-        none = pa.nulls(len(late[0]), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array(rows[k][at]) for k in names]
-                                          + [pa.concat_arrays([none, pa.array(pairs, pa.int64())])], [*names, "early"])
+            late.append(b["id"][fits])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(early)), pa.array(np.concatenate(late))], ["early", "late"])
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, open_word = None, None  # rows of a group that may go on; a larger group that may go on
+        held = {}  # rows of a group that may go on
         for batch in batches:
             if not len(batch):
                 continue
             rows = {k: batch.column(k).to_numpy() for k in names}
             if held:
                 rows = {k: np.concatenate([held[k], rows[k]]) for k in names}
-            begins = np.flatnonzero(np.concatenate([[True], np.diff(rows["word"]) != 0]))
-            sizes = np.diff(begins, append=len(rows["word"]))
-            large = sizes > SMALL_GROUP
-            large[0] |= rows["word"][0] == open_word
-            open_word = rows["word"][-1] if large[-1] else None
-            end = len(rows["word"]) if large[-1] else begins[-1]
-            held = {k: v[end:] for k, v in rows.items()} if end < len(rows["word"]) else None
-            place = np.arange(len(rows["word"])) - np.repeat(begins, sizes)
-            yield settle({k: v[:end] for k, v in rows.items()}, np.repeat(large, sizes)[:end], place[:end])
+            end = np.searchsorted(rows["word"], rows["word"][-1])
+            held = {k: v[end:] for k, v in rows.items()}
+            yield settle({k: v[:end] for k, v in rows.items()})
         if held:
-            n = len(held["word"])
-            yield settle(held, np.zeros(n, bool), np.arange(n))
+            yield settle(held)
 
     dealt = index.select(names).repartition("word").sortWithinPartitions("word", "id")
-    return map_batches(dealt, step, "word int, id long, n int, parity long, at int, early long", rows=50_000)
+    return map_batches(dealt, step, "early long, late long", rows=50_000)
 
 
 def _matches(spark: SparkSession, pairs: DataFrame, classes: DataFrame, lines: DataFrame) -> DataFrame:
@@ -184,12 +188,8 @@ def near_repeats(spark: SparkSession, lines: DataFrame, classes: DataFrame) -> D
     # Sets of fewer words match equal ones only; four words also match five that contain them.
     index = classes.where(F.col("n_words") >= ABOVE).select(
         "id", F.col("n_words").alias("n"), "parity", F.posexplode("prefix").alias("at", "word"))
-    groups = keep(spark, small_groups(index), "line-groups")
-    settled = groups.where("early IS NOT NULL").select("early", F.col("id").alias("late"))
-    group = Window.partitionBy("word").orderBy("x.id")
-    # All members of the larger groups but the first of each, which comes along as `lead`.
-    members = (groups.where("early IS NULL").select("word", F.struct("id", "n", "parity", "at").alias("x"))
-               .withColumn("lead", F.first("x").over(group)).where("lead.id < x.id"))
+    small, members = by_size(spark, index)
+    settled = keep(spark, small_groups(small), "line-groups")
     earlier = members.select("word", F.col("x").alias("e"))
 
     def with_others(some: DataFrame) -> DataFrame:
