@@ -6,9 +6,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from texts import DOCUMENT, ODD_TEXTS, rows, sentence
 from tripmart.llm import near_dedup
+from tripmart.llm.common import hashed_words
 
 
 def sequence(text):
@@ -56,6 +58,25 @@ def test_alignment():
         assert near_dedup.similar(*as_codes) == brute_similar(x, y)
 
 
+def test_short_similar_texts_share_a_sketch():
+    rng = random.Random(8)
+    pairs = []
+    for n in range(4, near_dedup.SHORT + 1):
+        for _ in range(300):
+            # The longer text has further words at both ends: as many as a similar text can have.
+            more = min(n // 4, near_dedup.SHORT - n)
+            words = sentence(rng, n + 4 + more).split()
+            before = rng.randrange(more + 1)
+            pairs.append((" ".join(words), " ".join(words[before:before + n + 4])))
+            words = sentence(rng, n + 4 + n // 10).split()
+            pairs.append((" ".join(words[n // 10:]), " ".join(words[:n + 4])))
+    assert all(brute_similar(sequence(a), sequence(b)) for a, b in pairs)
+    labelled, offsets = near_dedup.shingles(hashed_words(pa.array([t for p in pairs for t in p])))
+    hashed, sizes = near_dedup.all_sketches(labelled, offsets)
+    found = np.split(hashed, np.cumsum(sizes)[:-1])
+    assert sum(not len(np.intersect1d(a, b)) for a, b in zip(found[::2], found[1::2], strict=True)) == 0
+
+
 def test_classes_equal_all_pairs(spark):
     rng = random.Random(21)
     base = [sentence(rng, n) for n in (1, 3, 6, 40, 80, 80, 120, 200)]

@@ -2,8 +2,9 @@
 
 A document is its sequence of 5-word shingles, each labelled with how often it occurred before. A sketch
 takes the shingles with the least hashes and keeps them in text order, so two documents share a sketch
-when they share shingles in the same order. Documents that share a sketch are aligned within a band, and
-count as near copies from 0.8 of shared, equally ordered shingles.
+when they share shingles in the same order. Short documents get a sketch for every choice of shingles that
+a near copy can leave, so all near copies among them meet. Documents that share a sketch are aligned within
+a band, and count as near copies from 0.8 of shared, equally ordered shingles.
 
 Equal texts are one node. In a group with a common sketch, texts are first aligned with a leader only, and
 matches are joined to classes. Groups that still hold several classes get another leader, and in the end
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,13 @@ from tripmart.llm.common import HashedWords, hashed_words, keep, map_batches, mi
 SHINGLE_WORDS = 5
 # Similarity as a fraction, so that limits are exact: 4 / 5.
 ABOVE, BELOW = 4, 5
-# At the least similarity, 20 sketches of 4 shingles miss a pair with a chance of (1 - 0.8 ** 4) ** 20 < 0.00003.
+# At the least similarity, 20 sketches of 4 shingles miss a pair of long texts with a chance of about
+# (1 - 0.8 ** 4) ** 20 = 0.00003. Shingles are drawn without replacement, so shorter texts agree less often: with 12
+# of 15 shingles shared, the chance is 0.00012.
 SKETCHES = 20
 SAMPLED = 4
+# Pairs of texts of up to this many shingles never miss each other.
+SHORT = 14
 # Rounds with one leader for each group, before all pairs between the classes left in it.
 LEADER_ROUNDS = 3
 # Numbers of 64 bits in a parity.
@@ -91,6 +97,40 @@ def sketches(labelled: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def short_sketches(labelled: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sketches of the texts of 1 to SHORT shingles: numbers of texts, and a row of hashes for each of them.
+
+    A similar text lacks at most a fifth of a text's n shingles. So the SAMPLED least of the shared ones are
+    among the n // 5 + SAMPLED least of either text, and all choices of SAMPLED from these are sketches."""
+    sizes = np.diff(offsets)
+    out = []
+    for n in range(1, SHORT + 1):
+        rows = np.flatnonzero(sizes == n)
+        if not len(rows):
+            continue
+        own = labelled[offsets[rows][:, None] + np.arange(n)]
+        least = np.sort(np.argsort(own, axis=1)[:, :n * (BELOW - ABOVE) // BELOW + SAMPLED], axis=1)
+        own = np.take_along_axis(own, least, axis=1)
+        hashed = []
+        for chosen in combinations(range(own.shape[1]), min(n, SAMPLED)):
+            sketch = np.full(len(rows), SKETCHES, np.uint64)
+            for j in chosen:
+                sketch = mix(sketch * np.uint64(31) + own[:, j])
+            hashed.append(sketch)
+        out.append((rows, np.stack(hashed, axis=1)))
+    return out
+
+
+def all_sketches(labelled: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sketches of all texts, one text after the other, and their number for each text."""
+    # Texts that are similar to short ones only need no drawn sketches.
+    drawn = np.flatnonzero(np.diff(offsets) * BELOW >= (SHORT + 1) * ABOVE)
+    parts = [(drawn, sketches(labelled, offsets)[drawn]), *short_sketches(labelled, offsets)]
+    owner = np.concatenate([np.repeat(rows, hashed.shape[1]) for rows, hashed in parts])
+    hashed = np.concatenate([hashed.ravel() for _, hashed in parts])
+    return hashed[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(offsets) - 1)
+
+
 def parities(labelled: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """PARITY_WORDS numbers for each text, of whose bits every labelled shingle flips one; 0 without shingles.
 
@@ -133,10 +173,9 @@ def sketched(docs: DataFrame) -> DataFrame:
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             labelled, offsets = shingles(hashed_words(batch.column("text")))
-            found = sketches(labelled, offsets)
-            size = np.where(np.diff(offsets) > 0, SKETCHES, 0)
-            flat = pa.array(found[size > 0].ravel().view(np.int64))
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(size)]), pa.int32()), flat)
+            found, size = all_sketches(labelled, offsets)
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(size)]), pa.int32()),
+                                             pa.array(found.view(np.int64)))
             parity = pa.array(parities(labelled, offsets).ravel().view(np.int64))
             edges = pa.array(np.arange(len(offsets)) * PARITY_WORDS, pa.int32())
             yield pa.RecordBatch.from_arrays(
