@@ -16,6 +16,8 @@ from tripmart.session import new_workspace
 # Rows in one Arrow batch, and bytes of text that one numpy pass takes. They bound a task's memory.
 BATCH_ROWS = 1000
 SLICE_BYTES = 4 << 20
+# Bytes of one text that are split into Python words at a time.
+PIECE_BYTES = 1 << 20
 
 
 def keep(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -58,6 +60,16 @@ def running_start(df: DataFrame, group: list[str], part: str, order: list[str],
             .drop("_local", "_before", *[f"_{c}" for c in [*group, part]]))
 
 
+def pieces(text: bytes, size: int = PIECE_BYTES) -> Iterator[bytes]:
+    """Cut a text at spaces into parts of about `size` bytes, so that a very long one is never split into words
+    at once."""
+    at = 0
+    while at < len(text):
+        end = text.find(b" ", at + size)
+        yield text[at:end] if end >= 0 else text[at:]
+        at = end if end >= 0 else len(text)
+
+
 # --- hashed words -----------------------------------------------------------------------------
 
 # Byte tables for `hashed_words`: 0 separates words, any other value is the byte as it counts.
