@@ -9,11 +9,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tripmart.operators import loads
 from tripmart.operators.reconcile import cap_per_status, reconcile
 from tripmart.operators.tables import upsert, upsert_table
 from tripmart.plans import loading
 from tripmart.sources import trip_csv
-from tripmart.sources.tables import CSV_LINES_SCHEMA
+from tripmart.sources.tables import CSV_LINES_SCHEMA, RAW_TRIPS_SCHEMA
 
 T0 = dt.datetime(2020, 1, 1, 10, 0, 0)
 T1 = dt.datetime(2020, 2, 1, 10, 0, 0, 123456)
@@ -77,7 +78,7 @@ def test_ingest_appends_once_and_fails_whole_load(spark, workspace):
     broken = _lines(spark, "tripdata/d-tripdata.csv", GOOD + ["1,2,3"])
     with pytest.raises(loading.LoadError):
         loading.ingest_trip_lines(spark, broken, target)
-    assert loading.read_loaded(spark, target).count() == 4
+    assert loads.read_loaded(spark, target, RAW_TRIPS_SCHEMA).count() == 4
 
 
 def _brute_diff(old, new, ncols):

@@ -337,6 +337,13 @@ def ingest_trip_files(spark: SparkSession, folder: str) -> DataFrame:
                                      loaded=b.raw("bike_trips"))
 
 
+def ingest_weather_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Append landed weather files not yet loaded; returns the appended documents."""
+    b = Build(spark, folder)
+    return loading.ingest_weather_lines(spark, b.raw("weather_json_lines"), b.path("weather_docs_loaded"),
+                                        loaded=b.raw("weather_docs"))
+
+
 # -- scheduled runs ---------------------------------------------------------------
 # Window of the scheduled runs, in days.
 RUN_WINDOW_DAYS = 365

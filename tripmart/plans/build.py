@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmart.operators.loads import read_loaded
 from tripmart.operators.quality import enforce_contract
 from tripmart.operators.tables import (
     overwrite_partitions, read_if_exists, replace_table, staged_copy, touched_partitions, upsert, upsert_table,
@@ -33,7 +34,6 @@ from tripmart.operators.tables import (
 from tripmart.operators.watermark import high_watermark
 from tripmart.plans import dimensions as dims
 from tripmart.plans import marts, staging
-from tripmart.plans.loading import read_loaded
 from tripmart.session import apply_settings, new_workspace
 from tripmart.sources.tables import read_table
 

@@ -58,6 +58,7 @@ RAW_SCHEMAS = {
     "bike_trips": RAW_TRIPS_SCHEMA,
     "weather_docs": RAW_WEATHER_SCHEMA,
     "trip_csv_lines": CSV_LINES_SCHEMA,
+    "weather_json_lines": CSV_LINES_SCHEMA,
     "landed_files": LANDED_FILES_SCHEMA,
 }
 
