@@ -20,7 +20,7 @@ from tripmart.operators import watermark as cursor
 from tripmart.operators.tables import upsert, write_table
 from tripmart.plans import dimensions as dims
 from tripmart.operators import reconcile as recon
-from tripmart.plans import checks, loading, marts, runs, staging
+from tripmart.plans import checks, loading, marts, runs, staging, weather_store
 from tripmart.plans.build import Build, RunParameters
 from tripmart.sources.tables import TRIP_SOURCE_COLUMNS
 
@@ -355,6 +355,12 @@ def incremental_trip_run(spark: SparkSession, folder: str) -> DataFrame:
     return runs.report_frame(spark, [runs.incremental_run(b, RUN_WINDOW_DAYS)])
 
 
+def incremental_weather_run(spark: SparkSession, folder: str) -> DataFrame:
+    """One scheduled weather run over the landed files; returns the weather dimension after it."""
+    b = Build(spark, folder)
+    return weather_store.weather_run(b, b.raw("weather_json_lines"))
+
+
 def backfill_until_stall(spark: SparkSession, folder: str) -> DataFrame:
     """Scheduled runs from an empty state until the watermark stops moving."""
     b = Build(spark, folder)

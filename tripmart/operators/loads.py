@@ -70,3 +70,22 @@ def read_loaded(spark: SparkSession, target: str, schema: T.StructType) -> DataF
     stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("load", T.StringType())])).parquet(target)
     finished = loaded_files(spark, target).select("load").distinct()
     return stored.join(F.broadcast(finished), "load", "left_semi").select(*schema.names)
+
+
+def pending_loads(spark: SparkSession, target: str, log: str) -> list[str]:
+    """Finished loads of ``target`` that ``log`` does not name as passed on. One name a load reaches the driver."""
+    names = loaded_files(spark, target).where(F.col("load") != DELIVERED).select("load").distinct()
+    if path_exists(spark, log):
+        names = names.join(spark.read.schema("name string").parquet(log), F.col("load") == F.col("name"), "left_anti")
+    return sorted(r[0] for r in names.collect())
+
+
+def log_loads(spark: SparkSession, names: list[str], log: str) -> None:
+    """Note loads as passed on, once everything built from them is written."""
+    spark.createDataFrame([(n,) for n in names], "name string").coalesce(1).write.mode("append").parquet(log)
+
+
+def read_loads(spark: SparkSession, target: str, schema: T.StructType, names: list[str]) -> DataFrame:
+    """The rows of the named loads."""
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("load", T.StringType())])).parquet(target)
+    return stored.where(F.col("load").isin(names)).select(*schema.names)

@@ -10,6 +10,7 @@ Tables, by their folder under the workspace:
 * ``staged_weather``: one row per observation time, upserted each run.
 * ``weather_history``: weather versions by delivery time.
 * ``dim_weather``, ``dim_date``: published dimensions.
+* ``stored_weather``: instead of these, weather tables by month that each run extends (see ``weather_store``).
 * ``trip_history``: trip versions, partitioned by start month.
 * ``trip_features``: features of the last window.
 * ``enriched_trips``: one row per trip, partitioned by start month and upserted.
@@ -87,7 +88,17 @@ class Build:
         self._cache[name] = out
         return out
 
+    def forget(self, *names: str) -> None:
+        """Read these tables anew from now on, since they were rewritten."""
+        for name in names:
+            self._cache.pop(name, None)
+
     # -- weather ------------------------------------------------------------
+    def stored_weather(self, name: str) -> DataFrame | None:
+        """A table of the stored weather (see ``weather_store``), if this workspace keeps one."""
+        table = self.table(f"stored_weather/{name}")
+        return None if table is None else table.drop("reading_month")
+
     def staged_weather(self) -> DataFrame:
         """Stage all weather documents and upsert them on observation time."""
         if "staged_weather" not in self._cache:
@@ -99,7 +110,10 @@ class Build:
 
     def weather_history(self) -> DataFrame:
         if "weather_history" not in self._cache:
-            self.materialize("weather_history", dims.snapshot_weather(self.raw("weather_docs")))
+            stored = self.stored_weather("history")
+            if stored is None:
+                stored = self.materialize("weather_history", dims.snapshot_weather(self.raw("weather_docs")))
+            self._cache["weather_history"] = stored
         return self._cache["weather_history"]
 
     def conformed_weather(self) -> DataFrame:
@@ -107,6 +121,9 @@ class Build:
 
     def dim_weather(self, runs: str = "rank_difference") -> DataFrame:
         name = "dim_weather" if runs == "rank_difference" else f"dim_weather_{runs}"
+        stored = self.stored_weather("dimension") if runs == "rank_difference" else None
+        if stored is not None:
+            return stored
         if name not in self._cache:
             dim = enforce_contract(dims.dim_weather(self.conformed_weather(), runs=runs),
                                    dims.DIM_WEATHER_CONTRACT)
