@@ -20,7 +20,7 @@ from tripmart.operators import watermark as cursor
 from tripmart.operators.tables import upsert, write_table
 from tripmart.plans import dimensions as dims
 from tripmart.operators import reconcile as recon
-from tripmart.plans import checks, loading, marts, runs, staging, weather_store
+from tripmart.plans import checks, loading, marts, repairs, runs, staging, weather_store
 from tripmart.plans.build import Build, RunParameters
 from tripmart.sources.tables import TRIP_SOURCE_COLUMNS
 
@@ -35,6 +35,8 @@ AS_OF = dt.datetime(2018, 1, 1, 0, 0, 0)
 UPSERT_CUTOFF = dt.datetime(2018, 1, 1, 0, 0, 0)
 # Delivery cutoff of the raw-trip reconciliation.
 RECONCILE_CUTOFF = dt.datetime(2019, 12, 31, 0, 0, 0)
+# Delivery cutoff behind which trips and weather documents count as late.
+REPAIR_CUTOFF = dt.datetime(2019, 12, 31, 0, 0, 0)
 # Moment the freshness of the raw sources is judged at.
 FRESHNESS_AS_OF = dt.datetime(2020, 2, 1, 0, 0, 0)
 # Keys per status kept by the capped audit.
@@ -367,6 +369,30 @@ def backfill_until_stall(spark: SparkSession, folder: str) -> DataFrame:
     return runs.report_frame(spark, runs.backfill_until_stall(b, RUN_WINDOW_DAYS), numbered=True)
 
 
+def repair_enriched_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips delivered or corrected after a cutoff, brought into the enriched trips of the time before it."""
+    b = Build(spark, folder)
+    raw, delivered = b.raw("bike_trips"), F.col("metadata_file_last_modified")
+    b.apply_trip_batch(staging.stage_trips(raw.where(delivered <= ntz(REPAIR_CUTOFF)), FULL_RUN.watermark, FULL_RUN.window_days))
+    b.upsert_enriched(b.enrich(b.features(FULL_RUN)))
+    changes = repairs.repair_late_trips(b, raw.where(delivered > ntz(REPAIR_CUTOFF)))
+    return changes.select("now.bike_id", "now.start_time", "change", *[f"now.{c}" for c in (
+        "stop_time", "trip_duration_seconds", "end_station_id", "trip_distance_meters", "dim_date_id_trip",
+        "scd_dim_weather_id")])
+
+
+def repair_trip_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather delivered after a cutoff, given to the trips that were enriched before it."""
+    b = Build(spark, folder)
+    docs, delivered = b.raw("weather_docs"), F.col("metadata_file_last_modified")
+    weather_store.open_store(b, docs.where(delivered <= ntz(REPAIR_CUTOFF)))
+    b.first_run(FULL_RUN)
+    changes = repairs.repair_late_weather(b, docs.where(delivered > ntz(REPAIR_CUTOFF)))
+    return changes.select("now.bike_id", "now.start_time", "now.stop_time",
+                          F.col("before.scd_dim_weather_id").alias("old_scd_dim_weather_id"),
+                          "now.scd_dim_weather_id", "now.trip_weather_time_diff")
+
+
 def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """A run stopped after the trip history and rerun with its watermark."""
     return runs.resume_after_stop(Build(spark, folder), FULL_RUN.window_days)

@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,14 +145,15 @@ class Build:
         first = dims.snapshot_trips(None, self.staged_trips(RunParameters()))
         return self.table("trip_history", first.withColumn(MONTH_COL, F.lit("")).schema)
 
-    def trip_history(self) -> DataFrame | None:
+    def trip_history(self, months: Column | None = None) -> DataFrame | None:
+        """The trip history, or the part of it in the ``months`` of a condition on the start month."""
         hist = self._history_by_month()
-        return None if hist is None else hist.drop(MONTH_COL)
+        return None if hist is None else (hist if months is None else hist.where(months)).drop(MONTH_COL)
 
-    def apply_trip_batch(self, staged: DataFrame, rerun: bool = False) -> DataFrame:
+    def apply_trip_batch(self, staged: DataFrame, rerun: bool = False, late: bool = False) -> DataFrame:
         """Apply a staged window to the trip history, reading and rewriting only
         the start months it touches. Fails, writing nothing, if the batch repeats
-        a key that has an open version (see ``snapshot_trips`` for ``rerun``)."""
+        a key that has an open version (see ``snapshot_trips`` for ``rerun`` and ``late``)."""
         history = self._history_by_month()
         if history is None:
             versions = dims.snapshot_trips(None, staged).withColumn(MONTH_COL, F.col("start_time_year_month"))
@@ -160,7 +161,7 @@ class Build:
         else:
             batch = staged.withColumn(MONTH_COL, F.col("start_time_year_month"))
             affected = history.where(touched_partitions(batch, MONTH_COL)).drop(MONTH_COL)
-            updated = dims.snapshot_trips(affected, staged, rerun)
+            updated = dims.snapshot_trips(affected, staged, rerun, late)
             overwrite_partitions(self.spark, self.path("trip_history"),
                                  updated.withColumn(MONTH_COL, F.col("start_time_year_month")), MONTH_COL)
         return self.trip_history()
@@ -177,10 +178,11 @@ class Build:
     def enrich(self, features: DataFrame, pick: str = "earliest") -> DataFrame:
         return marts.enrich_trips(features, self.dim_weather(), self.dim_date(), pick=pick)
 
-    def enriched_table(self) -> DataFrame | None:
+    def enriched_table(self, months: Column | None = None) -> DataFrame | None:
+        """The enriched trips, or the part of them in the ``months`` of a condition on the start month."""
         types = marts.ENRICHED_TYPES | {MONTH_COL: "string"}
         t = self.table("enriched_trips", ", ".join(f"{name} {kind}" for name, kind in types.items()))
-        return None if t is None else t.select(*marts.ENRICHED_COLUMNS)
+        return None if t is None else (t if months is None else t.where(months)).select(*marts.ENRICHED_COLUMNS)
 
     def upsert_enriched(self, batch: DataFrame) -> DataFrame:
         """Upsert by (bike_id, start_time), rewriting only the start months touched.

@@ -62,15 +62,16 @@ CALENDAR_START = dt.date(2016, 1, 1)
 CALENDAR_END = dt.date(2020, 1, 1)
 
 
-def snapshot_trips(history: DataFrame | None, staged: DataFrame, rerun: bool = False) -> DataFrame:
+def snapshot_trips(history: DataFrame | None, staged: DataFrame, rerun: bool = False, late: bool = False) -> DataFrame:
     """Trip history keyed by (bike_id, start_time), versioned by file time.
 
     A batch that repeats a key with an open version is refused. A ``rerun`` may
     hold rows that the history took in before: it drops those first, and then
-    refuses only repeats that would close a version."""
-    return snapshot(history, staged, TRIP_KEY, "metadata_file_last_modified",
-                    timestamp_keys=["start_time"], refuse="changing_repeat" if rerun else "any_repeat",
-                    delivered_by=LINEAGE_COLUMNS if rerun else ())
+    refuses only repeats that would close a version. ``late`` rows come from any
+    number of deliveries, so they may repeat keys as well."""
+    return snapshot(history, staged, TRIP_KEY, "metadata_file_last_modified", timestamp_keys=["start_time"],
+                    refuse="none" if late else "changing_repeat" if rerun else "any_repeat",
+                    delivered_by=LINEAGE_COLUMNS if rerun or late else ())
 
 
 def snapshot_weather(raw_docs: DataFrame, winner: str = "row_number") -> DataFrame:
@@ -83,7 +84,11 @@ def snapshot_weather(raw_docs: DataFrame, winner: str = "row_number") -> DataFra
     time whose best document outranks all earlier deliveries of that time.
     All windows share one partitioning by observation time.
     """
-    readings = weather_readings(raw_docs)
+    return weather_versions(weather_readings(raw_docs), winner)
+
+
+def weather_versions(readings: DataFrame, winner: str = "row_number") -> DataFrame:
+    """``snapshot_weather`` over parsed readings. Documents that never won a time can be left out."""
     by_time = Window.partitionBy("time_readable")
     ranked = readings.withColumn(
         "_rank", F.dense_rank().over(by_time.orderBy(*weather_winner_order(winner))))

@@ -25,9 +25,11 @@ from tripmart.plans import dimensions as dims
 from tripmart.plans import staging
 from tripmart.plans.build import Build
 from tripmart.plans.loading import ingest_weather_lines
-from tripmart.sources.tables import RAW_WEATHER_SCHEMA
+from tripmart.sources.tables import LINEAGE_COLUMNS, RAW_WEATHER_SCHEMA
+from tripmart.sources.weather_json import READING_COLUMNS
 
 MONTH = "reading_month"
+READING = [*READING_COLUMNS, *LINEAGE_COLUMNS]
 DIM_ORDER = ["time_readable", "city_latitude", "city_longitude"]
 
 
@@ -50,19 +52,25 @@ def open_store(b: Build, docs: DataFrame) -> None:
         write_table(_by_month(_dimension(history)), b.path("stored_weather/dimension"), [MONTH], DIM_ORDER)
 
 
-def extend_store(b: Build, docs: DataFrame) -> DataFrame:
+def extend_store(b: Build, docs: DataFrame, replay: bool = False) -> DataFrame:
     """Apply new documents to the three tables; returns the observation times whose open version changed.
 
-    The history takes a winning document that is strictly newer than the open version, as in every snapshot."""
+    The history takes a winning document that is strictly newer than the open version, as in every snapshot.
+    So one run adds one version for a time at most. With ``replay`` the deliveries are applied one after the
+    other, as if each had had a run of its own."""
     batch = b.materialize("weather_batch", _by_month(staging.stage_weather(docs)))
     touched = touched_partitions(batch, MONTH)
     known = b.table("stored_weather/staged", batch.schema).where(touched)
     staged = b.materialize("weather_touched", first_per_key(
         known.unionByName(batch), ["time_readable"], staging.weather_winner_order("row_number")))
     stored = b.table("stored_weather/history", _by_month(b.stored_weather("history")).schema).where(touched)
-    history = b.materialize("weather_versions", snapshot(
-        stored.drop(MONTH), staged.drop(MONTH), dims.WEATHER_KEY, "metadata_file_last_modified",
-        timestamp_keys=dims.WEATHER_KEY, refuse="none"))
+    if replay:
+        # The stored versions are the documents that won their time so far.
+        history = dims.weather_versions(stored.select(*READING).unionByName(staging.weather_readings(docs).select(*READING)))
+    else:
+        history = snapshot(stored.drop(MONTH), staged.drop(MONTH), dims.WEATHER_KEY, "metadata_file_last_modified",
+                           timestamp_keys=dims.WEATHER_KEY, refuse="none")
+    history = b.materialize("weather_versions", history)
     changed = b.materialize("weather_changes", history.select("time_readable", "updated_at")
                             .exceptAll(stored.select("time_readable", "updated_at")).select("time_readable").distinct())
     for name, rows, order in (("staged", staged.drop(MONTH), []), ("history", history, []),
