@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-RAW_TABLES = ["bike_trips", "weather_docs", "trip_csv_lines", "landed_files"]
+RAW_TABLES = ["bike_trips", "weather_docs", "trip_csv_lines", "weather_json_lines", "landed_files"]
 
 
 def normalize(value, places: int = 6):

@@ -45,6 +45,10 @@ PAIRS = [
     ("dim_weather_exact", sql.DIM_WEATHER_EXACT),
     ("upsert_rows", sql.UPSERTED_WEATHER),
     ("station_history", sql.STATION_HISTORY),
+    ("station_balance", sql.STATION_BALANCE),
+    ("bike_relocations", sql.BIKE_RELOCATIONS),
+    ("trip_weather_by_site", sql.TRIP_WEATHER_BY_SITE),
+    ("weather_effect_on_trips", sql.WEATHER_EFFECT_ON_TRIPS),
     ("snapshot_trips", sql.TRIP_HISTORY_FIRST_RUN),
     ("snapshot_trips_next_run", sql.TRIP_HISTORY_TWO_RUNS),
     ("trip_history_as_of", sql.TRIP_HISTORY_AS_OF),

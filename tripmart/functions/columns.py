@@ -21,7 +21,7 @@ EPOCH = dt.datetime(1970, 1, 1, 0, 0, 0)
 # Text format of timestamps inside hashed surrogate keys.
 KEY_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Text hashed in place of a NULL part of a surrogate key.
-KEY_NULL_TOKEN = "_dbt_utils_surrogate_key_null_"
+KEY_NULL_TOKEN = "<null>"
 
 # Mean earth radius in metres used for great-circle distances.
 EARTH_RADIUS_M = 6371008.8

@@ -20,7 +20,7 @@ from tripmart.operators import watermark as cursor
 from tripmart.operators.tables import upsert, write_table
 from tripmart.plans import dimensions as dims
 from tripmart.operators import reconcile as recon
-from tripmart.plans import checks, loading, marts, repairs, runs, staging, weather_store
+from tripmart.plans import checks, loading, marts, repairs, runs, staging, stations, weather_reports, weather_store
 from tripmart.plans.build import Build, RunParameters
 from tripmart.sources.tables import TRIP_SOURCE_COLUMNS
 
@@ -241,6 +241,29 @@ def latest_trip_versions(spark: SparkSession, folder: str) -> DataFrame:
     return latest_versions(Build(spark, folder).raw("bike_trips"), ["bikeid", "starttime"])
 
 
+def station_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly departures and arrivals of each station with its running balance."""
+    return stations.station_balance(latest_trip_versions(spark, folder))
+
+
+def bike_relocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Bikes that were moved to another station without a trip."""
+    return stations.bike_relocations(latest_trip_versions(spark, folder))
+
+
+def trip_weather_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trip with the weather measured nearest to its start station, landed files included."""
+    b = Build(spark, folder)
+    docs = b.raw("weather_docs")
+    landed = loading.ingest_weather_lines(spark, b.raw("weather_json_lines"), b.path("weather_docs_loaded"), loaded=docs)
+    return weather_reports.trip_weather_by_site(latest_trip_versions(spark, folder), docs.unionByName(landed))
+
+
+def weather_effect_on_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """How each kind of weather raises or lowers ridership."""
+    return weather_reports.weather_effect_on_trips(latest_trip_versions(spark, folder), dim_weather_current(spark, folder))
+
+
 # -- checks ---------------------------------------------------------------------
 def data_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The project's 23 data assertions over raw, staged, intermediate and mart tables."""

@@ -581,8 +581,8 @@ def _staged_window(start: str, days: int) -> str:
                                                                               f"INTERVAL {days} DAY")
 
 
-_TRIP_VERSION_ID = """md5(coalesce(CAST(bike_id AS VARCHAR), '_dbt_utils_surrogate_key_null_') || '-'
-           || coalesce(strftime(start_time, '%Y-%m-%d %H:%M:%S.%f'), '_dbt_utils_surrogate_key_null_') || '-'
+_TRIP_VERSION_ID = """md5(coalesce(CAST(bike_id AS VARCHAR), '<null>') || '-'
+           || coalesce(strftime(start_time, '%Y-%m-%d %H:%M:%S.%f'), '<null>') || '-'
            || strftime(metadata_file_last_modified, '%Y-%m-%d %H:%M:%S.%f'))"""
 
 # Trip history after two runs of 365 days: the first from the first-run
@@ -626,3 +626,77 @@ SELECT *, {_TRIP_VERSION_ID} AS version_id, metadata_file_last_modified AS updat
        metadata_file_last_modified AS valid_from, TIMESTAMP '9999-12-31 00:00:00' AS valid_to
 FROM ({STAGED_TRIPS})
 """
+
+
+def _distance(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    h = (f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2}))"
+         f" * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)")
+    return f"2 * 6371008.8 * asin(sqrt(CASE WHEN {h} > 1 THEN 1 ELSE {h} END))"
+
+
+STATION_BALANCE = f"""
+WITH t AS ({LATEST_TRIP_VERSIONS}),
+e AS (SELECT start_station_id AS station_id, date_trunc('hour', starttime) AS hour, 1 AS d, 0 AS a FROM t
+      UNION ALL SELECT end_station_id, date_trunc('hour', stoptime), 0, 1 FROM t),
+h AS (SELECT station_id, hour, CAST(sum(d) AS BIGINT) AS departures, CAST(sum(a) AS BIGINT) AS arrivals
+      FROM e WHERE station_id IS NOT NULL AND hour IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(sum(arrivals - departures) OVER (PARTITION BY station_id ORDER BY hour) AS BIGINT) AS balance FROM h
+"""
+
+BIKE_RELOCATIONS = f"""
+WITH t AS ({LATEST_TRIP_VERSIONS}),
+c AS (SELECT *, lag(stoptime) OVER w AS left_at, lag(end_station_id) OVER w AS from_station_id,
+             lag(end_station_latitude) OVER w AS lat, lag(end_station_longitude) OVER w AS lon
+      FROM t WINDOW w AS (PARTITION BY bikeid ORDER BY starttime))
+SELECT bikeid, starttime, left_at, from_station_id, start_station_id AS to_station_id,
+       {_distance("lat", "lon", "start_station_latitude", "start_station_longitude")} AS distance_meters
+FROM c WHERE from_station_id <> start_station_id
+"""
+
+# Landed weather lines as documents: new files by path and time, blank lines left out.
+_ALL_WEATHER_DOCS = """
+SELECT data, metadata_filename, metadata_file_row_number, metadata_file_last_modified FROM weather_docs
+UNION ALL
+SELECT line, file_path, row_number() OVER (PARTITION BY file_path, file_modified ORDER BY line_number), file_modified
+FROM weather_json_lines l
+WHERE regexp_full_match(file_path, '.*weather*.*json.*') AND trim(line, chr(9) || chr(10) || chr(13) || ' ') <> ''
+  AND NOT EXISTS (SELECT 1 FROM weather_docs d WHERE d.metadata_filename = l.file_path
+                  AND d.metadata_file_last_modified = l.file_modified)
+"""
+
+TRIP_WEATHER_BY_SITE = f"""
+WITH t AS ({LATEST_TRIP_VERSIONS}),
+docs AS ({_ALL_WEATHER_DOCS}),
+r AS ({WEATHER_READINGS.replace("FROM weather_docs", "FROM docs")}),
+s AS (SELECT * FROM r WHERE city_id IS NOT NULL AND city_latitude IS NOT NULL AND city_longitude IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY city_id, time_readable
+                                 ORDER BY metadata_file_last_modified DESC, metadata_file_row_number DESC,
+                                          metadata_filename) = 1),
+c AS (SELECT bikeid, starttime, city_id,
+             {_distance("start_station_latitude", "start_station_longitude", "city_latitude", "city_longitude")} AS d,
+             time_readable, s.weather_main, temperature - 273.15 AS temperature_celsius
+      FROM t LEFT JOIN s
+        ON time_readable BETWEEN starttime - INTERVAL 120 MINUTE AND starttime + INTERVAL 120 MINUTE
+       AND city_latitude BETWEEN start_station_latitude - 0.11 AND start_station_latitude + 0.11
+       AND city_longitude BETWEEN start_station_longitude - 0.11 AND start_station_longitude + 0.11)
+SELECT bikeid, starttime, city_id, d AS site_distance_meters, time_readable, weather_main, temperature_celsius
+FROM c
+QUALIFY row_number() OVER (PARTITION BY bikeid, starttime
+                           ORDER BY d, abs(epoch_us(time_readable) - epoch_us(starttime)), time_readable, city_id) = 1
+"""
+
+WEATHER_EFFECT_ON_TRIPS = f"""
+WITH w AS ({DIM_WEATHER_CURRENT}),
+t AS (SELECT date_trunc('hour', starttime) AS hour FROM ({LATEST_TRIP_VERSIONS})
+      WHERE starttime >= TIMESTAMP '2016-01-01' AND starttime < TIMESTAMP '2020-01-01'),
+h AS (SELECT unnest(generate_series((SELECT min(hour) FROM t), (SELECT max(hour) FROM t), INTERVAL 1 HOUR)) AS hour),
+n AS (SELECT h.hour, (SELECT count(*) FROM t WHERE t.hour = h.hour) AS trips,
+             (SELECT max(time_readable) FROM w
+              WHERE time_readable <= h.hour AND time_readable >= h.hour - INTERVAL 120 MINUTE) AS read_at
+      FROM h),
+e AS (SELECT n.*, w.weather_main, avg(trips) OVER (PARTITION BY date_trunc('month', hour), date_part('hour', hour)) AS usual
+      FROM n LEFT JOIN w ON w.time_readable = n.read_at)
+SELECT weather_main, count(*) AS hours, CAST(sum(trips) AS BIGINT) AS trips, sum(usual) AS expected_trips,
+       CASE WHEN sum(usual) <> 0 THEN sum(trips) / sum(usual) - 1 END AS effect
+FROM e GROUP BY weather_main
+"""
