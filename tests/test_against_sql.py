@@ -45,6 +45,7 @@ PAIRS = [
     ("dim_weather_exact", sql.DIM_WEATHER_EXACT),
     ("upsert_rows", sql.UPSERTED_WEATHER),
     ("station_history", sql.STATION_HISTORY),
+    ("trip_report", sql.TRIP_REPORT),
     ("station_balance", sql.STATION_BALANCE),
     ("bike_relocations", sql.BIKE_RELOCATIONS),
     ("trip_weather_by_site", sql.TRIP_WEATHER_BY_SITE),

@@ -17,6 +17,8 @@ from tripmart.functions.columns import ntz
 from tripmart.operators import history as hist_ops
 from tripmart.operators.dedup import latest_versions
 from tripmart.operators import watermark as cursor
+from tripmart.operators.publish import column_profile
+from tripmart.operators.quality import union_all
 from tripmart.operators.tables import upsert, write_table
 from tripmart.plans import dimensions as dims
 from tripmart.operators import reconcile as recon
@@ -227,6 +229,13 @@ def trip_report(spark: SparkSession, folder: str) -> DataFrame:
     return marts.trip_report(_fact(b), b.dim_date(), b.dim_weather(), REPORT_BY)
 
 
+def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the marts for the dashboard; returns what each of their columns holds."""
+    b = Build(spark, folder)
+    released = b.publish(b.first_run(FULL_RUN))
+    return union_all([column_profile(df, marts.CONTRACTS[name], name) for name, df in released.items()])
+
+
 def high_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """The load cursor after a first run: newest start time in the enriched
     table, or the first-run default. Read as one aggregate; nothing is written."""

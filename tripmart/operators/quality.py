@@ -1,7 +1,7 @@
 """Data checks: each returns the offending rows, so an empty result is a pass.
 
-``run_checks`` counts failures for many checks in one pass per relation and
-returns one summary row per check; only those counts reach the driver.
+``check_results`` counts the failures of many checks on one relation and returns
+one summary row per check.
 """
 
 from __future__ import annotations
@@ -76,45 +76,25 @@ def _failure_count_expr(df: DataFrame, check: Check) -> Column | None:
     return None
 
 
-def failure_counts(df: DataFrame, checks: Sequence[Check]) -> list[tuple[Check, DataFrame]]:
-    """One small DataFrame (a single count) per check over ``df``.
+def check_results(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One row for each check on ``df``: relation, test, columns, failures and status.
 
-    Row-level checks share one aggregate pass; each uniqueness check is a
-    grouped count with partial aggregation.
-    """
-    row_checks = [(c, _failure_count_expr(df, c)) for c in checks]
-    out: list[tuple[Check, DataFrame]] = []
-    row_level = [(c, e) for c, e in row_checks if e is not None]
-    if row_level:
-        agg = df.agg(*[e.alias(f"_c{i}") for i, (_, e) in enumerate(row_level)])
-        for i, (c, _) in enumerate(row_level):
-            out.append((c, agg.select(F.col(f"_c{i}").cast("bigint").alias("failures"))))
-    for c, e in row_checks:
-        if e is not None:
-            continue
-        if c.test == "unique":
-            bad = check_unique(df, c.columns[0])
-        elif c.test == "unique_combination":
-            bad = check_unique_combination(df, c.columns)
-        else:
-            raise ValueError(f"unknown test {c.test!r}")
-        out.append((c, bad.agg(F.count("*").cast("bigint").alias("failures"))))
-    order = {id(c): i for i, c in enumerate(checks)}
-    out.sort(key=lambda pair: order[id(pair[0])])
-    return out
+    All row-level checks come from one aggregate over one scan. Each uniqueness
+    check is a grouped count of its own."""
+    def result(check: Check, failures: Column) -> Column:
+        return F.struct(F.lit(check.relation).alias("relation"), F.lit(check.test).alias("test"),
+                        F.lit(check.columns_text).alias("columns"), failures.cast("bigint").alias("failures"))
 
-
-def summarize(results: Sequence[tuple[Check, DataFrame]]) -> DataFrame:
-    """Union of per-check counts into (relation, test, columns, failures, status)."""
-    frames = [
-        cnt.select(F.lit(c.relation).alias("relation"), F.lit(c.test).alias("test"),
-                   F.lit(c.columns_text).alias("columns"), "failures")
-        for c, cnt in results
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    counted = [(c, _failure_count_expr(df, c)) for c in checks]
+    frames = []
+    if rows := [result(c, e) for c, e in counted if e is not None]:
+        frames.append(df.agg(F.array(*rows).alias("_results")).select(F.inline("_results")))
+    for c in (c for c, e in counted if e is None):
+        if c.test not in {"unique", "unique_combination"}:
+            raise ValueError(f"unknown test {c.test!r}")
+        repeated = check_unique(df, c.columns[0]) if c.test == "unique" else check_unique_combination(df, c.columns)
+        frames.append(repeated.agg(F.array(result(c, F.count("*"))).alias("_results")).select(F.inline("_results")))
+    return union_all(frames).withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
 def enforce_contract(df: DataFrame, contract: T.StructType) -> DataFrame:
@@ -132,12 +112,6 @@ def enforce_contract(df: DataFrame, contract: T.StructType) -> DataFrame:
     return df.select(*[f.name for f in contract.fields])
 
 
-def assert_max_length(df: DataFrame, col: str, length: int) -> DataFrame:
-    """Fail at execution when a text value is longer than ``length``."""
-    return df.withColumn(col, F.when(F.assert_true(F.coalesce(F.length(col) <= length, F.lit(True))).isNull(),
-                                     F.col(col)))
-
-
 def freshness(df: DataFrame, source: str, col: str, as_of: dt.datetime,
               warn_days: float = 12, error_days: float = 24) -> DataFrame:
     """Age of the newest value of ``col`` at ``as_of``: 'pass', 'warn' or 'error'.

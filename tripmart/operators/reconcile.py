@@ -1,10 +1,10 @@
 """Table diff by key: which rows are identical, modified, removed, added or
 carry a repeated key.
 
-Keys repeated on one side are reported row by row as 'nonunique_pk'. The other
-keys meet in one full outer join with NULL-safe key equality. Status counts
-come from a small grouped aggregate joined back, never from a window over a
-whole status.
+Both sides are tagged, put together and grouped by key once. A group is one row
+with the number of rows on each side and one row of each, so the diff of all
+keys that do not repeat can be read off it. Only if keys repeat, the sides are
+read a second time for their rows, which are reported one by one.
 """
 
 from __future__ import annotations
@@ -14,32 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.columns import ntz
+from tripmart.session import new_workspace
+
 # Bits of monotonically_increasing_id that hold the row position in its partition.
 _POSITION_BITS = 33
 
 
-def _null_safe_key_match(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = a[k].eqNullSafe(b[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def _with_key_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows with the number of rows sharing their key (NULL parts equal).
-
-    A grouped count (partial counts before the shuffle) joined back on the
-    key, so a hot key is split by adaptive skew handling instead of being
-    held in one window partition.
-    """
-    renamed = [F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]
-    counts = df.groupBy(*renamed).agg(F.count(F.lit(1)).alias("_n"))
-    cond = None
-    for i, k in enumerate(keys):
-        c = F.col(k).eqNullSafe(F.col(f"_key{i}"))
-        cond = c if cond is None else cond & c
-    return df.join(counts, cond).select(*df.columns, "_n")
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = f"{new_workspace(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def reconcile(old: DataFrame, new: DataFrame, keys: Sequence[str], cols: Sequence[str],
@@ -48,54 +33,40 @@ def reconcile(old: DataFrame, new: DataFrame, keys: Sequence[str], cols: Sequenc
 
     Output columns: keys, cols, in_a, in_b, row_status, num_rows_in_status.
     A modified key gives two rows, the old values with in_a and the new ones
-    with in_b. Floats and text compare exactly; NULL equals NULL.
+    with in_b. Floats and text compare exactly; NULL equals NULL, in keys too.
+    A key that repeats on one side only does not match the other side's row.
     """
-    names = list(keys) + list(cols)
-    a = _with_key_count(old.select(*names), keys)
-    b = _with_key_count(new.select(*names), keys)
-
-    def nonunique(side: DataFrame, in_a: bool) -> DataFrame:
-        return side.where(F.col("_n") > 1).select(
-            *names, F.lit(in_a).alias("in_a"), F.lit(not in_a).alias("in_b"),
-            F.lit("nonunique_pk").alias("row_status"))
-
-    ua = a.where(F.col("_n") == 1).select(*[F.col(n).alias(f"a_{n}") for n in names],
-                                          F.lit(True).alias("_has_a"))
-    ub = b.where(F.col("_n") == 1).select(*[F.col(n).alias(f"b_{n}") for n in names],
-                                          F.lit(True).alias("_has_b"))
-    cond = None
-    for k in keys:
-        c = ua[f"a_{k}"].eqNullSafe(ub[f"b_{k}"])
-        cond = c if cond is None else cond & c
-    joined = ua.join(ub, cond, "full_outer")
-    has_a = F.coalesce(F.col("_has_a"), F.lit(False))
-    has_b = F.coalesce(F.col("_has_b"), F.lit(False))
-    same = F.lit(True)
-    for c in cols:
-        same = same & F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))
-    status = (F.when(has_a & has_b & same, "identical")
-              .when(has_a & has_b, "modified")
-              .when(has_a, "removed")
-              .otherwise("added"))
-
-    def out_struct(prefix: str, in_a: Column, in_b: Column) -> Column:
-        return F.struct(*[F.col(f"{prefix}_{n}").alias(n) for n in names],
-                        in_a.alias("in_a"), in_b.alias("in_b"))
-
-    side_a = out_struct("a", F.lit(True), has_b & same)
-    side_b = out_struct("b", has_a & same, F.lit(True))
-    rows = (F.when(has_a & has_b & same, F.array(side_a))
-            .when(has_a & has_b, F.array(out_struct("a", F.lit(True), F.lit(False)),
-                                         out_struct("b", F.lit(False), F.lit(True))))
-            .when(has_a, F.array(side_a))
-            .otherwise(F.array(side_b)))
-    labelled = joined.select(status.alias("row_status"), F.explode(rows).alias("_r"))
-    matched = labelled.select(*[F.col(f"_r.{n}").alias(n) for n in names],
-                              "_r.in_a", "_r.in_b", "row_status")
-    if not keep_identical:
-        matched = matched.where(F.col("row_status") != "identical")
-    out = matched.unionByName(nonunique(a, True)).unionByName(nonunique(b, False))
-    return with_status_counts(out)
+    names = [*keys, *cols]
+    sides = old.select(*names, F.lit(True).alias("_a")).unionByName(new.select(*names, F.lit(False).alias("_a")))
+    values = F.struct(*(cols or keys))
+    groups = _stored(sides.groupBy(*keys).agg(
+        F.count_if("_a").alias("_na"), F.count_if(~F.col("_a")).alias("_nb"),
+        F.first(F.when(F.col("_a"), values), ignorenulls=True).alias("_old"),
+        F.first(F.when(~F.col("_a"), values), ignorenulls=True).alias("_new")), "diff-keys")
+
+    has_a, has_b = F.col("_na") == 1, F.col("_nb") == 1
+    same = F.col("_old").eqNullSafe(F.col("_new"))
+
+    def row(side: str, in_a: bool, in_b: bool, status: str) -> Column:
+        return F.struct(F.lit(in_a).alias("in_a"), F.lit(in_b).alias("in_b"), F.lit(status).alias("row_status"),
+                        F.col(side).alias("_values"))
+
+    both = F.array(row("_old", True, True, "identical")) if keep_identical else None
+    rows = (F.when(has_a & has_b & same, both)
+            .when(has_a & has_b, F.array(row("_old", True, False, "modified"), row("_new", False, True, "modified")))
+            .when(has_a, F.array(row("_old", True, False, "removed")))
+            .when(has_b, F.array(row("_new", False, True, "added"))))
+    out = groups.select(*keys, F.inline(rows)).select(
+        *keys, *[F.col("_values")[c].alias(c) for c in cols], "in_a", "in_b", "row_status")
+
+    repeated = groups.where("_na > 1 OR _nb > 1").select(*[F.col(k).alias(f"_{k}") for k in keys], "_na", "_nb")
+    if not repeated.isEmpty():
+        match = F.when(F.col("_a"), F.col("_na")).otherwise(F.col("_nb")) > 1
+        for k in keys:
+            match = match & F.col(k).eqNullSafe(F.col(f"_{k}"))
+        out = out.unionByName(sides.join(repeated, match, "left_semi").select(
+            *names, F.col("_a").alias("in_a"), (~F.col("_a")).alias("in_b"), F.lit("nonunique_pk").alias("row_status")))
+    return with_status_counts(_stored(out, "diff-rows"))
 
 
 def with_status_counts(df: DataFrame) -> DataFrame:
@@ -152,9 +123,9 @@ def trip_audit(raw_trips: DataFrame, enriched: DataFrame) -> DataFrame:
     """Enriched trips (side b) against raw trips (side a) started up to the
     enriched table's newest start time, by (bike_id, start_time) on stop_time.
     'identical' rows are left out."""
-    newest = enriched.agg(F.max("start_time").alias("_w"))
-    old = (raw_trips.join(F.broadcast(newest), F.col("starttime") <= F.col("_w"))
-           .select(F.col("bikeid").alias("bike_id"), F.col("starttime").alias("start_time"),
-                   F.col("stoptime").alias("stop_time")))
+    newest = enriched.agg(F.max("start_time")).first()[0]
+    reached = F.lit(False) if newest is None else F.col("starttime") <= ntz(newest)
+    old = raw_trips.where(reached).select(
+        F.col("bikeid").alias("bike_id"), F.col("starttime").alias("start_time"), F.col("stoptime").alias("stop_time"))
     new = enriched.select("bike_id", "start_time", "stop_time")
     return reconcile(old, new, ["bike_id", "start_time"], ["stop_time"], keep_identical=False)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.operators.loads import read_loaded
+from tripmart.operators.publish import publish, published
 from tripmart.operators.quality import enforce_contract
 from tripmart.operators.tables import (
     overwrite_partitions, read_if_exists, replace_table, staged_copy, touched_partitions, upsert, upsert_table,
@@ -201,6 +202,14 @@ class Build:
                 raise ValueError(f"{name} repeats its grain")
             return self.materialize(name, rows)
 
+    def publish(self, enriched: DataFrame | None = None) -> dict[str, DataFrame]:
+        """Publish calendar, weather dimension and fact as one release; returns them as published."""
+        fact = self.fact(enriched)
+        tables = {"dim_date": self.dim_date(), "dim_weather": self.dim_weather(), "fact_trips": fact}
+        root = self.path("marts")
+        publish(self.spark, {name: (df, marts.CONTRACTS[name]) for name, df in tables.items()}, root)
+        return {name: published(self.spark, root, name, marts.CONTRACTS[name]) for name in tables}
+
     # -- whole runs ---------------------------------------------------------
     def first_run(self, params: RunParameters = RunParameters(), pick: str = "earliest") -> DataFrame:
         """Stage, snapshot, build features and enrich one window from empty state."""

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.quality import Check, failure_counts, freshness, summarize, union_all
+from tripmart.operators.quality import Check, check_results, freshness, union_all
 from tripmart.plans.marts import FACT_GRAIN
 from tripmart.sources.tables import TRIP_SOURCE_COLUMNS
 from tripmart.sources.weather_json import READING_COLUMNS, parse_doc, reading_columns
@@ -45,14 +45,9 @@ DATA_TESTS = [
 
 
 def run_data_tests(relations: dict[str, DataFrame]) -> DataFrame:
-    """One summary row per assertion over the given relations, in declared order."""
-    results = []
-    for name in dict.fromkeys(c.relation for c in DATA_TESTS):
-        checks = [c for c in DATA_TESTS if c.relation == name]
-        results.extend(failure_counts(relations[name], checks))
-    order = {id(c): i for i, c in enumerate(DATA_TESTS)}
-    results.sort(key=lambda pair: order[id(pair[0])])
-    return summarize(results)
+    """One summary row per assertion over the given relations."""
+    by_relation = {name: [c for c in DATA_TESTS if c.relation == name] for name in dict.fromkeys(c.relation for c in DATA_TESTS)}
+    return union_all([check_results(relations[name], checks) for name, checks in by_relation.items()])
 
 
 def _reasons(rules: list[tuple[str, Column]]) -> Column:

@@ -15,6 +15,8 @@ from tripmart.functions.columns import (
 )
 from tripmart.operators.dedup import first_per_key
 from tripmart.operators.joins import band_join
+from tripmart.operators.publish import Contract
+from tripmart.plans.dimensions import DIM_DATE_CONTRACT, DIM_WEATHER_CONTRACT
 from tripmart.plans.staging import extract_window
 
 # Half-width of the first-tier match box: minutes in time and degrees on each axis.
@@ -62,6 +64,15 @@ FACT_CONTRACT = T.StructType([
 ])
 
 
+# The published marts: the columns dashboards rely on.
+CONTRACTS = {
+    "dim_date": Contract(DIM_DATE_CONTRACT),
+    "dim_weather": Contract(DIM_WEATHER_CONTRACT, {"scd_current_flag": 1},
+                            ("time_readable", "city_latitude", "city_longitude")),
+    "fact_trips": Contract(FACT_CONTRACT),
+}
+
+
 def trip_features(history: DataFrame, watermark: dt.datetime, days: int) -> DataFrame:
     """All trip history versions that start in the window, with derived features
     and the space-time box used to find their weather."""

@@ -313,6 +313,14 @@ GROUP BY ALL
 
 
 # -- checks -------------------------------------------------------------------
+TRIP_REPORT = f"""
+WITH f AS ({FACT_TRIPS}), d AS ({DIM_DATE}), w AS ({DIM_WEATHER})
+SELECT d.year, d.quarter, w.weather_main, f.period_of_day, f.user_type,
+       CAST(sum(trip_count) AS BIGINT) AS trips, sum(trip_distance_sum_km) AS km
+FROM f LEFT JOIN d ON d.dim_date_id = f.dim_date_id_trip LEFT JOIN w ON w.scd_dim_weather_id = f.scd_dim_weather_id
+GROUP BY ALL
+"""
+
 _TRIP_SOURCE = ("tripduration, starttime, stoptime, start_station_id, start_station_name, "
                 "start_station_latitude, start_station_longitude, end_station_id, end_station_name, "
                 "end_station_latitude, end_station_longitude, bikeid, usertype, birth_year, gender")
