@@ -14,13 +14,7 @@ from tripmart.llm.common import hashed_words
 
 
 def sequence(text):
-    words = (text or "").split()
-    seen, out = Counter(), []
-    for i in range(max(1, len(words) - 4)) if words else []:
-        gram = tuple(words[i:i + 5])
-        out.append((gram, seen[gram]))
-        seen[gram] += 1
-    return out
+    return (text or "").split()
 
 
 def alignment(a, b):
@@ -46,37 +40,60 @@ def edited(rng, text, n):
 
 def test_alignment():
     rng = random.Random(3)
-    for _ in range(300):
+    found = Counter()
+    for _ in range(600):
         a = sentence(rng, rng.randrange(1, 60))
-        b = edited(rng, a, rng.randrange(6))
+        b = edited(rng, a, rng.randrange(9))
         if rng.random() < 0.3:
             words = b.split()
             b = " ".join(words[len(words) // 8:] + words[:len(words) // 8])
-        x, y = sequence(a), sequence(b)
+        x, y = (["the" if w < "lo" else w for w in sequence(t)] for t in (a, b))
         code = {s: k for k, s in enumerate({*x, *y})}
         as_codes = [np.array([code[s] for s in q], np.uint64) for q in (x, y)]
         assert near_dedup.similar(*as_codes) == brute_similar(x, y)
+        found[brute_similar(x, y)] += 1
+    assert min(found.values()) > 100
+
+
+def test_alignment_of_long_texts_in_blocks():
+    rng = np.random.default_rng(5)
+    a = rng.integers(0, 500, 12_000)
+    b = np.delete(a, rng.integers(0, len(a), 700))
+    b = np.insert(b, rng.integers(0, len(b), 500), rng.integers(0, 500, 500))
+    assert near_dedup.aligned_words(a, b, 900) == alignment(a.tolist(), b.tolist())
 
 
 def test_short_similar_texts_share_a_sketch():
     rng = random.Random(8)
     pairs = []
-    for n in range(4, near_dedup.SHORT + 1):
-        for _ in range(300):
-            # The longer text has further words at both ends: as many as a similar text can have.
-            more = min(n // 4, near_dedup.SHORT - n)
-            words = sentence(rng, n + 4 + more).split()
-            before = rng.randrange(more + 1)
-            pairs.append((" ".join(words), " ".join(words[before:before + n + 4])))
-            words = sentence(rng, n + 4 + n // 10).split()
-            pairs.append((" ".join(words[n // 10:]), " ".join(words[:n + 4])))
-    assert all(brute_similar(sequence(a), sequence(b)) for a, b in pairs)
-    labelled, offsets = near_dedup.shingles(hashed_words(pa.array([t for p in pairs for t in p])))
-    hashed, sizes = near_dedup.all_sketches(labelled, offsets)
+    while len(pairs) < 3000:
+        a = sentence(rng, rng.randrange(4, near_dedup.SHORT + 1))
+        b = edited(rng, a, rng.randrange(1, 4))
+        if len(b.split()) <= near_dedup.SHORT and brute_similar(sequence(a), sequence(b)):
+            pairs.append((a, b))
+    hashed, sizes = near_dedup.all_sketches(hashed_words(pa.array([t for p in pairs for t in p])))
     found = np.split(hashed, np.cumsum(sizes)[:-1])
     assert sum(not len(np.intersect1d(a, b)) for a, b in zip(found[::2], found[1::2], strict=True)) == 0
 
 
+def test_most_real_copies_share_a_sketch(data_dir, spark):
+    """All pairs of different documents that are similar by their words, against those with a common sketch."""
+    texts = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("text").distinct().toPandas()["text"]
+    words = hashed_words(pa.array(texts.tolist(), pa.string()))
+    own = [words.hashes[a:b] for a, b in zip(words.offsets[:-1], words.offsets[1:])]
+    holders = {}
+    for i, hashes in enumerate(own):
+        for h in np.unique(hashes).tolist():
+            holders.setdefault(h, []).append(i)
+    # Similar texts share four fifths of their words, so also some of those that few texts have.
+    pairs = {(i, j) for held in holders.values() if len(held) < 50 for k, j in enumerate(held) for i in held[:k]}
+    pairs = [(i, j) for i, j in pairs if near_dedup.similar(own[i], own[j])]
+    hashed, sizes = near_dedup.all_sketches(words)
+    found = np.split(hashed, np.cumsum(sizes)[:-1])
+    assert len(pairs) > 50
+    assert sum(len(np.intersect1d(found[i], found[j])) > 0 for i, j in pairs) >= 0.95 * len(pairs)
+
+
 def test_classes_equal_all_pairs(spark):
     rng = random.Random(21)
     base = [sentence(rng, n) for n in (1, 3, 6, 40, 80, 80, 120, 200)]

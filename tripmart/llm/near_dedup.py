@@ -2,20 +2,20 @@
 
 A document is its sequence of 5-word shingles, each labelled with how often it occurred before. A sketch
 takes the shingles with the least hashes and keeps them in text order, so two documents share a sketch
-when they share shingles in the same order. Short documents get a sketch for every choice of shingles that
-a near copy can leave, so all near copies among them meet. Documents that share a sketch are aligned within
-a band, and count as near copies from 0.8 of shared, equally ordered shingles.
+when they share shingles in the same order. One changed word breaks five shingles, so a short document gets its
+sketches from single words instead: one for every choice of words that a near copy can leave, so all near copies
+among them meet. Documents that share a sketch are aligned word by word within a band, and count as near copies
+if they share 0.8 of their words in the same order.
 
 Equal texts are one node. In a group with a common sketch, texts are first aligned with a leader only, and
 matches are joined to classes. Groups that still hold several classes get another leader, and in the end
-all pairs between different classes of a group are aligned, but for those that parities of their shingles rule
-out. So a large group of copies takes about one
-alignment for each copy, and no two classes that belong together stay apart.
+all pairs between different classes of a group are aligned, but for those that parities of their words rule
+out. So a large group of copies takes about one alignment for each copy, and no two classes that belong
+together stay apart.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -27,30 +27,30 @@ from pyspark.sql import functions as F
 from tripmart.llm.common import HashedWords, hashed_words, keep, map_batches, mix, slices
 
 SHINGLE_WORDS = 5
-# Similarity as a fraction, so that limits are exact: 4 / 5.
+# Similarity as a fraction, so that limits are exact: 4 / 5 of all words of both texts, shared ones counted once.
 ABOVE, BELOW = 4, 5
-# At the least similarity, 20 sketches of 4 shingles miss a pair of long texts with a chance of about
-# (1 - 0.8 ** 4) ** 20 = 0.00003. Shingles are drawn without replacement, so shorter texts agree less often: with 12
-# of 15 shingles shared, the chance is 0.00012.
+# Shingles in each of the sketches of a text. Edits that are spread evenly over a text can break most shingles at
+# this similarity, so a pair can miss each other; real copies seldom do.
 SKETCHES = 20
-SAMPLED = 4
-# Pairs of texts of up to this many shingles never miss each other.
-SHORT = 14
+SAMPLED = 3
+# Texts of up to this many words have sketches of single words, and never miss each other.
+SHORT = 18
+SHORT_SAMPLED = 4
 # Rounds with one leader for each group, before all pairs between the classes left in it.
 LEADER_ROUNDS = 3
 # Numbers of 64 bits in a parity.
 PARITY_WORDS = 4
 
 
-def shingles(words: HashedWords) -> tuple[np.ndarray, np.ndarray]:
-    """Labelled shingles of all texts, and where each text begins in them. A text of fewer words is one."""
+def shingles(words: HashedWords, k: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Labelled shingles of k words of all texts, and where each text begins in them. A text of fewer words is one."""
     counts = words.counts()
-    size = np.where(counts >= SHINGLE_WORDS, counts - SHINGLE_WORDS + 1, np.minimum(counts, 1))
+    size = np.where(counts >= k, counts - k + 1, np.minimum(counts, 1))
     offsets = np.concatenate([[0], np.cumsum(size)])
     own = np.repeat(np.arange(len(counts)), size)
     at = words.offsets[own] + np.arange(offsets[-1]) - offsets[own]
-    grams = words.grams(SHINGLE_WORDS)[at] if len(at) else np.zeros(0, np.uint64)
-    for text in np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS)).tolist():
+    grams = words.grams(k)[at] if len(at) else np.zeros(0, np.uint64)
+    for text in np.flatnonzero((counts > 0) & (counts < k)).tolist():
         a, b = words.offsets[text], words.offsets[text + 1]
         part = np.array([b - a], np.uint64)
         for h in words.hashes[a:b]:
@@ -97,22 +97,22 @@ def sketches(labelled: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def short_sketches(labelled: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Sketches of the texts of 1 to SHORT shingles: numbers of texts, and a row of hashes for each of them.
+def short_sketches(hashes: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sketches of the texts of 1 to SHORT words: numbers of texts, and a row of hashes for each of them.
 
-    A similar text lacks at most a fifth of a text's n shingles. So the SAMPLED least of the shared ones are
-    among the n // 5 + SAMPLED least of either text, and all choices of SAMPLED from these are sketches."""
+    A similar text lacks at most a fifth of a text's n words. So the SHORT_SAMPLED least of the shared ones are
+    among the n // 5 + SHORT_SAMPLED least of either text, and all choices of so many from these are sketches."""
     sizes = np.diff(offsets)
     out = []
     for n in range(1, SHORT + 1):
         rows = np.flatnonzero(sizes == n)
         if not len(rows):
             continue
-        own = labelled[offsets[rows][:, None] + np.arange(n)]
-        least = np.sort(np.argsort(own, axis=1)[:, :n * (BELOW - ABOVE) // BELOW + SAMPLED], axis=1)
-        own = np.take_along_axis(own, least, axis=1)
+        own = hashes[offsets[rows][:, None] + np.arange(n)]
+        first = np.argsort(own, axis=1, kind="stable")[:, :n * (BELOW - ABOVE) // BELOW + SHORT_SAMPLED]
+        own = np.take_along_axis(own, np.sort(first, axis=1), axis=1)
         hashed = []
-        for chosen in combinations(range(own.shape[1]), min(n, SAMPLED)):
+        for chosen in combinations(range(own.shape[1]), min(n, SHORT_SAMPLED)):
             sketch = np.full(len(rows), SKETCHES, np.uint64)
             for j in chosen:
                 sketch = mix(sketch * np.uint64(31) + own[:, j])
@@ -121,20 +121,20 @@ def short_sketches(labelled: np.ndarray, offsets: np.ndarray) -> list[tuple[np.n
     return out
 
 
-def all_sketches(labelled: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def all_sketches(words: HashedWords) -> tuple[np.ndarray, np.ndarray]:
     """The sketches of all texts, one text after the other, and their number for each text."""
     # Texts that are similar to short ones only need no drawn sketches.
-    drawn = np.flatnonzero(np.diff(offsets) * BELOW >= (SHORT + 1) * ABOVE)
-    parts = [(drawn, sketches(labelled, offsets)[drawn]), *short_sketches(labelled, offsets)]
+    drawn = np.flatnonzero(words.counts() * BELOW >= (SHORT + 1) * ABOVE)
+    parts = [(drawn, sketches(*shingles(words))[drawn]), *short_sketches(words.hashes, words.offsets)]
     owner = np.concatenate([np.repeat(rows, hashed.shape[1]) for rows, hashed in parts])
     hashed = np.concatenate([hashed.ravel() for _, hashed in parts])
-    return hashed[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(offsets) - 1)
+    return hashed[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words.offsets) - 1)
 
 
 def parities(labelled: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """PARITY_WORDS numbers for each text, of whose bits every labelled shingle flips one; 0 without shingles.
+    """PARITY_WORDS numbers for each text, of whose bits every labelled word flips one; 0 without words.
 
-    Two parities differ in at most as many bits as the texts have shingles that are not shared."""
+    Two parities differ in at most as many bits as the texts have words that are not shared."""
     out = np.zeros((len(offsets) - 1, PARITY_WORDS), np.uint64)
     rows = np.flatnonzero(np.diff(offsets))
     if len(rows):
@@ -145,35 +145,62 @@ def parities(labelled: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def aligned_words(a: np.ndarray, b: np.ndarray, band: int) -> int:
+    """The most words that a and b share in the same order, at places that differ by `band` at most or little more.
+
+    Bit j of `row` is 0 where one more word is shared once word j of b is there. So one word of a takes a few
+    operations on whole numbers instead of a step for each word of b. Only the bits within the band are held."""
+    shared = low = high = row = 0
+    block = max(band, 4096)
+    for first in range(0, len(a), block):
+        part = a[first:first + block].tolist()
+        begin, end = max(0, first - band), min(len(b), first + len(part) + band)
+        gone = begin - low
+        shared += gone - (row & ((1 << gone) - 1)).bit_count()
+        row = row >> gone | ((1 << end - high) - 1) << (high - begin)
+        low, high = begin, end
+        places: dict[int, int] = {}
+        for j, word in enumerate(b[low:high].tolist()):
+            places[word] = places.get(word, 0) | 1 << j
+        window = (1 << high - low) - 1
+        for word in part:
+            if hit := row & places.get(word, 0):
+                row = (row + hit | row - hit) & window
+    return shared + high - low - row.bit_count()
+
+
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether the best alignment of two labelled sequences shares at least 0.8 of all shingles.
+    """Whether the best alignment of two sequences of words shares at least 0.8 of all words.
 
-    Labels make the shingles of a text unique, so an alignment is an increasing run of places in b. One
-    that reaches the limit skips at most a ninth of both texts, which bounds how far places can differ."""
+    Such an alignment skips at most a ninth of both texts, which bounds how far places can differ."""
     both = len(a) + len(b)
-    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    near = np.abs(i - j) * (ABOVE + BELOW) <= both * (BELOW - ABOVE)
-    i, j = i[near], j[near]
-    if len(i) * (ABOVE + BELOW) < both * ABOVE:
+    band = both * (BELOW - ABOVE) // (ABOVE + BELOW)
+    n = min(len(a), len(b))
+    if abs(len(a) - len(b)) > band:
         return False
-    places = j[np.argsort(i)]
-    if (np.diff(places) > 0).all():
+    different = a[:n] != b[:n]
+    head = int(different.argmax()) if different.any() else n
+    a, b, n = a[head:], b[head:], n - head
+    different = a[len(a) - n:][::-1] != b[len(b) - n:][::-1]
+    tail = int(different.argmax()) if different.any() else n
+    a, b = a[:len(a) - tail], b[:len(b) - tail]
+    least = -(-both * ABOVE // (ABOVE + BELOW)) - head - tail
+    if least <= 0:
         return True
-    ends: list[int] = []
-    for place in places.tolist():
-        at = bisect_left(ends, place)
-        ends[at:at + 1] = [place]
-    return len(ends) * (ABOVE + BELOW) >= both * ABOVE
+    words, counts = np.unique(np.concatenate([a, b]), return_counts=True)
+    if counts[counts > 1].sum() < 2 * least:  # too few words occur on both sides
+        return False
+    return aligned_words(a, b, band) >= least
 
 
 def sketched(docs: DataFrame) -> DataFrame:
-    """doc_id, print, sketches (none for a text without words), number n of shingles and parity of each whole
-    text."""
+    """doc_id, print, sketches (none for a text without words), number n of words and parity of each whole text."""
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            labelled, offsets = shingles(hashed_words(batch.column("text")))
-            found, size = all_sketches(labelled, offsets)
+            words = hashed_words(batch.column("text"))
+            found, size = all_sketches(words)
+            labelled, offsets = shingles(words, 1)
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(size)]), pa.int32()),
                                              pa.array(found.view(np.int64)))
             parity = pa.array(parities(labelled, offsets).ravel().view(np.int64))
@@ -186,7 +213,7 @@ def sketched(docs: DataFrame) -> DataFrame:
 
 
 def _possible(a: str, b: str) -> Column:
-    """Whether two texts (structs of n and parity) can be similar, by how many shingles differ at least."""
+    """Whether two texts (structs of n and parity) can be similar, by how many words differ at least."""
     differing = sum(F.bit_count(F.col(f"{a}.parity")[k].bitwiseXOR(F.col(f"{b}.parity")[k])) for k in range(PARITY_WORDS))
     return differing * (ABOVE + BELOW) <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (BELOW - ABOVE)
 
@@ -202,8 +229,8 @@ def _aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 for name in ("a_text", "b_text"):
                     # Pairs with one leader come together: its text is hashed once for all of them.
                     coded = batch.column(name).dictionary_encode()
-                    labelled, offsets = shingles(hashed_words(coded.dictionary))
-                    sequences.append([labelled[offsets[k]:offsets[k + 1]] for k in coded.indices.to_pylist()])
+                    words = hashed_words(coded.dictionary)
+                    sequences.append([words.hashes[words.offsets[k]:words.offsets[k + 1]] for k in coded.indices.to_pylist()])
                 yield batch.select(["a", "b"]).filter(pa.array([similar(*p) for p in zip(*sequences, strict=True)],
                                                                pa.bool_()))
 
