@@ -11,6 +11,7 @@ get from any state to any other; with those sums, the chunks of one conversation
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -30,6 +31,10 @@ UNKNOWN_ROLE_COST = 0.5
 INSERT_COST = 2.0
 CHUNK_TURNS = 4096
 OPEN, CLOSE = "<|{role}|>\n", "\n<|end|>\n"
+# A marker inside a turn's text would end the turn or begin another one.
+MARKER = re.compile(r"<(?=\|(?:system|user|assistant|end)\|>)")
+# Turns are numbered by chunk up to here; what lies beyond shares the last chunk on its side.
+LAST_CHUNK = 1 << 29
 
 
 @cache
@@ -114,9 +119,9 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[list
 def _borders(turns: DataFrame) -> DataFrame:
     """For conversations of several chunks: the states in which each chunk begins and ends."""
     several = (turns.groupBy("conv_id").agg(F.min("chunk").alias("a"), F.max("chunk").alias("b"))
-               .where("a < b").select("conv_id"))
+               .where("a < b").select(F.col("conv_id").alias("several")))
     order = ["conv_id", "chunk", "turn", "role", "tie"]
-    rows = turns.join(several, "conv_id", "left_semi").repartition("conv_id", "chunk").sortWithinPartitions(*order)
+    rows = turns.join(several, F.col("conv_id").eqNullSafe(F.col("several")), "left_semi").repartition("conv_id", "chunk").sortWithinPartitions(*order)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("conv_id", pa.int64()), ("chunk", pa.int64()), ("costs", pa.list_(pa.float64()))])
@@ -127,7 +132,7 @@ def _borders(turns: DataFrame) -> DataFrame:
 
     def states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("conv_id", pa.int64()), ("chunk", pa.int64()), ("enter", pa.int32()),
-                            ("leave", pa.int32())])
+                            ("leave", pa.int32()), ("goes_on", pa.bool_())])
         for held in _groups(batches, order[:1]):
             cost, came = np.array([0.0, np.inf, np.inf, np.inf]), []
             for row in held:
@@ -136,13 +141,14 @@ def _borders(turns: DataFrame) -> DataFrame:
                 cost = table.min(axis=0)
             state, out = _last(cost), []
             for row, back in zip(reversed(held), reversed(came), strict=True):
-                out.append({"conv_id": row["conv_id"], "chunk": row["chunk"], "enter": int(back[state]), "leave": state})
+                out.append({"conv_id": row["conv_id"], "chunk": row["chunk"], "enter": int(back[state]), "leave": state,
+                            "goes_on": bool(out)})
                 state = int(back[state])
             yield pa.RecordBatch.from_pylist(out, schema)
 
     costs = map_batches(rows.select(order), sums, "conv_id long, chunk long, costs array<double>")
     return map_batches(costs.repartition("conv_id").sortWithinPartitions("conv_id", "chunk"), states,
-                       "conv_id long, chunk long, enter int, leave int")
+                       "conv_id long, chunk long, enter int, leave int, goes_on boolean")
 
 
 def format_chats(spark: SparkSession, turns: DataFrame) -> DataFrame:
@@ -150,14 +156,17 @@ def format_chats(spark: SparkSession, turns: DataFrame) -> DataFrame:
 
     Joining `rendered` in order of `position` gives a conversation's training text. Turns are taken in
     order of turn number, then role, then text; null numbers come first. A null text is empty, a null or
-    unknown role takes the cheapest legal one, and repeated rows are turns of their own."""
+    unknown role takes the cheapest legal one, and repeated rows are turns of their own. Turns without a
+    conv_id form a conversation. A marker inside a text gets a blank after its first character."""
     tie = F.xxhash64("text")
-    chunk = F.coalesce(F.floor(F.col("turn") / CHUNK_TURNS), F.lit(-(2**62)))
+    chunk = F.greatest(F.least(F.floor(F.col("turn") / CHUNK_TURNS), F.lit(LAST_CHUNK)), F.lit(-LAST_CHUNK))
+    chunk = F.when(F.col("turn").isNull(), -LAST_CHUNK - 1).otherwise(chunk)
     turns = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
                          "role", "text", tie.alias("tie"), chunk.alias("chunk"))
     borders = keep(spark, _borders(turns.select("conv_id", "turn", "role", "tie", "chunk")), "chat-borders")
     order = ["conv_id", "chunk", "turn", "role", "tie"]
-    rows = (turns.join(borders, ["conv_id", "chunk"], "left")
+    same = turns["conv_id"].eqNullSafe(borders["conv_id"]) & (turns["chunk"] == borders["chunk"])
+    rows = (turns.join(borders, same, "left").select(turns["*"], "enter", "leave", "goes_on")
             .repartition("conv_id", "chunk").sortWithinPartitions(*order))
     schema = pa.schema([("conv_id", pa.int64()), ("turn", pa.int64()), ("role", pa.string()),
                         ("new_role", pa.string()), ("action", pa.string()), ("inserted", pa.list_(pa.string())),
@@ -170,16 +179,18 @@ def format_chats(spark: SparkSession, turns: DataFrame) -> DataFrame:
             enter = first["enter"] or 0
             plan = repair([r["role"] for r in held], enter, first["leave"])
             for k, (row, (state, action, inserted)) in enumerate(zip(held, plan, strict=True)):
-                role, text = STATES[state], row["text"] or ""
+                role, text = STATES[state], MARKER.sub("< ", row["text"] or "")
                 begun = enter or k
                 if action == "merge":
                     text = "\n" + text
                 else:
                     empty = "".join(OPEN.format(role=r) + CLOSE for r in inserted)
                     text = (CLOSE if begun else "") + empty + OPEN.format(role=role) + text
+                if k == len(held) - 1 and not first["goes_on"]:
+                    text += CLOSE
                 out.append({"conv_id": row["conv_id"], "turn": row["turn"], "role": row["role"], "new_role": role,
                             "action": action, "inserted": inserted,
-                            "position": max(first["chunk"], -1) * (1 << 32) + k, "rendered": text})
+                            "position": first["chunk"] * (1 << 32) + k, "rendered": text})
             if len(out) >= 2000:
                 yield pa.RecordBatch.from_pylist(out, schema)
                 out = []
