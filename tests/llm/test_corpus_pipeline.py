@@ -21,8 +21,13 @@ def test_planted_cases(spark, tmp_path):
     junk = " ".join("LOUD!!" for _ in range(90))
     texts = [*clean, clean[0], " ".join(near), junk, f"{lines(rng, 6)}\n{item}", *ODD_TEXTS]
     data = [(*r, "x") for r in [*rows(texts), rows(texts)[5], (None, lines(rng, 9), None, None, None)]]
-    spark.createDataFrame(data, DOCUMENT + ", row string").write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    # Rows without an id are judged by their own texts.
+    other = sentence(rng, 25)
+    data += [(None, t, None, None, None, "x") for t in (junk + "!", f"{lines(rng, 6)}\n{other}")]
+    columns = [f"{c} string" for c in ("_id", "_print", "_rows", "it", "id", "print")]
+    data = [(*r, *"abcdef") for r in data]
+    spark.createDataFrame(data, f"{DOCUMENT}, row string, {', '.join(columns)}").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item), (2, other)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         columns, docs = docs.columns, stage(spark, docs, str(tmp_path))
@@ -31,6 +36,7 @@ def test_planted_cases(spark, tmp_path):
         docs = spark.read.parquet(path)
     ids = sorted(r.doc_id for r in docs.collect() if r.doc_id is not None and r.text)
     assert ids == list(range(40))
+    assert sum(r.doc_id is None for r in docs.collect()) == 1
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} >= {*range(40), None}
 

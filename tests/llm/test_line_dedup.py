@@ -63,6 +63,12 @@ def test_four_words_match_five_that_contain_them(spark):
     assert {r.doc_id: r.repeated for r in repeated_lines(spark, docs).collect() if r.repeated} == {1: [0], 3: [0]}
 
 
+def test_different_words_never_count_as_one(spark):
+    """These made-up words agree in the first 32 bits of their hashes."""
+    docs = spark.createDataFrame(rows(["order164707", "order336568"]), DOCUMENT)
+    assert without_repeated_lines(spark, docs).count() == 2
+
+
 def test_large_groups_stay_out_of_the_shuffle_by_word(spark):
     index = [(7, i, 5, i, 0) for i in range(SMALL_GROUP + 1)] + [(8, i, 5, i, 1) for i in range(SMALL_GROUP)]
     small, members = by_size(spark, spark.createDataFrame(index, "word int, id long, n int, parity long, at int"))

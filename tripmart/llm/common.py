@@ -35,6 +35,20 @@ def with_row(df: DataFrame) -> DataFrame:
     return df.withColumn("row", F.monotonically_increasing_id())
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """`name` with as many underscores in front as it takes to differ from all columns."""
+    while name.lower() in map(str.lower, df.columns):
+        name = "_" + name
+    return name
+
+
+def rows_in(docs: DataFrame, found: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of `docs` whose id and text are among `doc_id` and `print` of `found`, or are not (`left_anti`)."""
+    found = found.select("doc_id", "print")
+    same = docs["doc_id"].cast("long").eqNullSafe(found["doc_id"]) & F.xxhash64(docs["text"]).eqNullSafe(found["print"])
+    return docs.join(found, same, how)
+
+
 def map_batches(df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str, rows: int = BATCH_ROWS) -> DataFrame:
     """`mapInArrow` in batches of `rows`, by default small enough for long texts. Spark reads that number when

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tripmart.llm.common import (ALNUM_LOWER, HashedWords, hashed_words, keep, map_batches, slices, winnow,
+from tripmart.llm.common import (ALNUM_LOWER, HashedWords, hashed_words, keep, map_batches, rows_in, slices, winnow,
                                  with_row)
 
 SPAN_WORDS = 10
@@ -79,7 +79,7 @@ def fingerprint_filter(spans: DataFrame) -> np.ndarray:
 
 
 def candidate_spans(docs: DataFrame, known: np.ndarray, lengths: list[int]) -> DataFrame:
-    """For each document row: n_words, and the spans around fingerprints that the filter knows."""
+    """For each document row: the hash of its text, n_words, and the spans around fingerprints that the filter knows."""
     bits = np.packbits(known)  # an eighth of the size on its way to the tasks
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("span", pa.string()), ("span_words", pa.int32())]))
 
@@ -99,16 +99,18 @@ def candidate_spans(docs: DataFrame, known: np.ndarray, lengths: list[int]) -> D
                 for i, t in zip(begins.tolist(), text.tolist(), strict=True):
                     found[t].append({"start": i - int(words.offsets[t]), "span": _text(words, i, span),
                                      "span_words": span})
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words.counts(), pa.int64()),
-                                              pa.array(found, spans_type)], ["doc_id", "n_words", "spans"])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select(["doc_id", "print"]).columns, pa.array(words.counts(), pa.int64()), pa.array(found, spans_type)],
+                ["doc_id", "print", "n_words", "spans"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), step,
-                       "doc_id long, n_words long, spans array<struct<start:long,span:string,span_words:int>>")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("print"), "text")
+    return map_batches(texts, step,
+                       "doc_id long, print long, n_words long, spans array<struct<start:long,span:string,span_words:int>>")
 
 
-def find_contamination(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFrame:
+def find_contamination(spark: SparkSession, docs: DataFrame, items: DataFrame, prints: bool = False) -> DataFrame:
     """One row for each document: doc_id, n_words, n_hit (words inside a benchmark span), n_items and
-    items_sha256 of the benchmark items found, contaminated.
+    items_sha256 of the benchmark items found, contaminated; with `prints` also the hash of its text.
 
     Null and empty texts have no words and are clean. Repeated documents are judged row by row. An item
     without an id still marks words but is not listed; repeated items count once."""
@@ -130,11 +132,11 @@ def find_contamination(spark: SparkSession, docs: DataFrame, items: DataFrame) -
               .groupBy("row").agg(F.sort_array(F.collect_list("item_id")).alias("items")))
 
     items_found = F.coalesce(F.col("items"), F.array().cast("array<string>"))
-    return (found.select("row", "doc_id", "n_words").join(covered, "row", "left").join(listed, "row", "left")
+    return (found.select("row", "doc_id", "print", "n_words").join(covered, "row", "left").join(listed, "row", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.size(items_found).cast("long").alias("n_items"),
                     F.sha2(F.concat_ws(",", items_found), 256).alias("items_sha256"),
-                    (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated")))
+                    (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"), *["print"] * prints))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,6 +146,5 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that share no span with the benchmark. Of rows with one doc_id, all go if any does."""
-    found = find_contamination(spark, docs, items).where("contaminated").select(F.col("doc_id").alias("_id"))
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """The documents that share no span with the benchmark. Rows with one doc_id or none are judged by their own text."""
+    return rows_in(docs, find_contamination(spark, docs, items, prints=True).where("contaminated"), "left_anti")

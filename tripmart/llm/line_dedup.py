@@ -20,18 +20,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import LINES, SPACED, hashed_words, keep, map_batches, mix, slices, utf8
+from tripmart.llm.common import LINES, SPACED, hashed_words, keep, map_batches, mix, slices, unused, utf8
 
 # Similarity as a fraction, so that limits are exact integers: 4 / 5.
 ABOVE, BELOW = 4, 5
 # Words are counted by this many bits of their hash, so the counts have a fixed size: 4 million numbers.
 COUNTED_BITS = 22
+CODE_BITS = 32
 # Lines that share a word are compared on the spot in groups up to this size.
 SMALL_GROUP = 32
 
 
-def rarity(docs: DataFrame) -> np.ndarray:
-    """For each value of the first COUNTED_BITS bits of a word's hash, its rank from rare to frequent.
+def rarity(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """For each value of the first COUNTED_BITS bits of a word's hash, its rank from rare to frequent; and the
+    first rank of a word that may occur twice.
 
     The words of all texts are counted. Any fixed order of words gives the same matches; this one keeps the
     groups that share a word small."""
@@ -49,7 +51,7 @@ def rarity(docs: DataFrame) -> np.ndarray:
     counts[counted["part"].to_numpy()] = counted["n"].to_numpy()
     ranks = np.empty(len(counts), np.int32)
     ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.int32)
-    return ranks
+    return ranks, int(np.count_nonzero(counts < 2))
 
 
 def line_sets(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
@@ -57,8 +59,9 @@ def line_sets(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
     its distinct words, rare ones first), their number n_words, and parity: 64 bits, of which each word
     flips one. Two parities differ in at most as many bits as their sets differ in words.
 
-    A code is 32 bits of the word's hash, of which the first COUNTED_BITS are replaced by their rank."""
-    rest = 32 - COUNTED_BITS
+    A code is 32 bits of the word's hash, of which the first COUNTED_BITS are replaced by their rank. The set's
+    hash and parity are made from the words' whole hashes."""
+    rest = CODE_BITS - COUNTED_BITS
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -66,11 +69,11 @@ def line_sets(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
             line = np.searchsorted(lines.starts, words.starts, "right") - 1
             part = (words.hashes >> np.uint64(32)).astype(np.int64)
             code = (ranks[part >> rest].astype(np.int64) << rest) + (part & ((1 << rest) - 1)) - 2**31
-            both = np.unique((line << 32) + code + 2**31)
+            both, at = np.unique((line << 32) + code + 2**31, return_index=True)
             line, code = both >> 32, (both & 0xFFFFFFFF) - 2**31
             filled, begin, size = np.unique(line, return_index=True, return_counts=True)
             edges = np.concatenate([begin, [len(both)]])
-            hashed = mix(code.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
+            hashed = mix(words.hashes[at] + np.uint64(0x9E3779B97F4A7C15))
             sets = mix(np.add.reduceat(hashed, begin)) if len(begin) else hashed
             bits = np.uint64(1) << (hashed >> np.uint64(58))
             parity = np.bitwise_xor.reduceat(bits, begin) if len(begin) else bits
@@ -183,11 +186,13 @@ def line_classes(spark: SparkSession, lines: DataFrame) -> DataFrame:
                 .select(F.monotonically_increasing_id().alias("id"), "set", "first", "it.*"), "line-classes")
 
 
-def near_repeats(spark: SparkSession, lines: DataFrame, classes: DataFrame) -> DataFrame:
-    """`id` of all classes whose set matches one that first occurs earlier."""
+def near_repeats(spark: SparkSession, lines: DataFrame, classes: DataFrame, repeating: int = 0) -> DataFrame:
+    """`id` of all classes whose set matches one that first occurs earlier. Words with ranks below `repeating`
+    occur once, so no two lines meet by them."""
     # Sets of fewer words match equal ones only; four words also match five that contain them.
     index = classes.where(F.col("n_words") >= ABOVE).select(
-        "id", F.col("n_words").alias("n"), "parity", F.posexplode("prefix").alias("at", "word"))
+        "id", F.col("n_words").alias("n"), "parity", F.posexplode("prefix").alias("at", "word")).where(
+        F.col("word") >= (repeating << CODE_BITS - COUNTED_BITS) - (1 << CODE_BITS - 1))
     small, members = by_size(spark, index)
     settled = keep(spark, small_groups(small), "line-groups")
     earlier = members.select("word", F.col("x").alias("e"))
@@ -216,9 +221,10 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     one, matches it. All lines of the input count, removed ones too. Rows equal in doc_id and text are
     one document. Lines without a word, and null texts, have no part in this."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("print"), "text")
-    lines = keep(spark, line_sets(docs, rarity(docs)), "lines")
+    ranks, repeating = rarity(docs)
+    lines = keep(spark, line_sets(docs, ranks), "lines")
     classes = line_classes(spark, lines)
-    near = near_repeats(spark, lines, classes).withColumn("near", F.lit(True))
+    near = near_repeats(spark, lines, classes, repeating).withColumn("near", F.lit(True))
     sets = classes.join(near, "id", "left").select("set", "first", "near")
     again = F.coalesce(F.col("near"), F.lit(False)) | ~F.struct("doc_id", "print", "line").eqNullSafe(F.col("first"))
     return (lines.select("doc_id", "print", "line", "set").join(sets, "set")
@@ -230,13 +236,13 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents with repeated lines taken out of `text`. A document goes if that leaves no line with a
     word; other documents without such a line stay, and so do all other columns."""
+    it = unused(docs, "it")
     found = repeated_lines(spark, docs).where(F.size("repeated") > 0).select(
-        F.col("doc_id").alias("_id"), F.col("print").alias("_print"), F.col("repeated").alias("_repeated"),
-        (F.size("repeated") == F.col("n_lines")).alias("_emptied"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_print"))
-    kept = F.expr("array_join(filter(split(text, '\\n', -1), (l, i) -> NOT array_contains(_repeated, i)), '\\n')")
-    return (docs.join(found, same, "left").where("_emptied IS NOT TRUE")
-            .withColumn("text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(kept)).select(docs.columns))
+        F.struct("doc_id", "print", "repeated", (F.size("repeated") == F.col("n_lines")).alias("emptied")).alias(it))
+    same = F.col("doc_id").eqNullSafe(F.col(f"{it}.doc_id")) & (F.xxhash64("text") == F.col(f"{it}.print"))
+    kept = F.expr(f"array_join(filter(split(text, '\\n', -1), (l, i) -> NOT array_contains({it}.repeated, i)), '\\n')")
+    return (docs.join(found, same, "left").where(f"{it}.emptied IS NOT TRUE")
+            .withColumn("text", F.when(F.col(it).isNull(), F.col("text")).otherwise(kept)).select(docs.columns))
 
 
 def line_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import HashedWords, hashed_words, keep, map_batches, mix, slices
+from tripmart.llm.common import HashedWords, hashed_words, keep, map_batches, mix, rows_in, slices, unused
 
 SHINGLE_WORDS = 5
 # Similarity as a fraction, so that limits are exact: 4 / 5 of all words of both texts, shared ones counted once.
@@ -312,12 +312,11 @@ def near_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def without_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One document of each class, the one with the least doc_id. Repeated rows count once; documents
     without an id go if their class has one with an id."""
-    first = near_classes(spark, docs).where("doc_id <=> class_id").select("doc_id", "print", "n_rows")
-    marked = docs.join(first.select(F.col("doc_id").alias("_id"), F.col("print").alias("_print"), "n_rows")
-                       .withColumnRenamed("n_rows", "_rows"),
-                       F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_print")))
-    once = marked.where("_rows = 1").select(docs.columns)
-    return once.unionByName(marked.where("_rows > 1").dropDuplicates(["_id", "_print"]).select(docs.columns))
+    first = keep(spark, near_classes(spark, docs).where("doc_id <=> class_id"), "first-copies")
+    key = [unused(docs, "id"), unused(docs, "print")]
+    again = (rows_in(docs, first.where("n_rows > 1")).withColumn(key[0], F.col("doc_id")).withColumn(key[1], F.xxhash64("text"))
+             .dropDuplicates(key).select(docs.columns))
+    return rows_in(docs, first.where("n_rows = 1")).unionByName(again)
 
 
 def classified_documents(spark: SparkSession, folder: str) -> DataFrame:

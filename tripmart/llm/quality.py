@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import LINES, SPACED, hashed_words, keep, map_batches, slices, utf8
+from tripmart.llm.common import LINES, SPACED, hashed_words, keep, map_batches, rows_in, slices, utf8
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -76,16 +76,17 @@ def measure(column: pa.Array) -> dict[str, np.ndarray]:
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
-    """doc_id and the counts of every whole text; a null text counts as empty."""
+    """doc_id, the counts of every whole text and its hash as `print`; a null text counts as empty."""
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             counts = measure(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(counts[c], pa.int64()) for c in COUNTS)],
-                                             ["doc_id", *COUNTS])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select(["doc_id", "print"]).columns, *(pa.array(counts[c], pa.int64()) for c in COUNTS)],
+                ["doc_id", "print", *COUNTS])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), step,
-                       "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("print"), "text")
+    return map_batches(texts, step, "doc_id long, print long, " + ", ".join(f"{c} long" for c in COUNTS))
 
 
 def votes() -> F.Column:
@@ -142,7 +143,7 @@ def judge(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return (measured.join(F.broadcast(verdicts), "votes").withColumn("base_failed", failed)
             .select("doc_id", *COUNTS[:5], "base_failed",
                     (~F.col("base_failed") & (F.col("clean_probability") >= KEEP_FROM)).alias("kept"),
-                    "clean_probability", "votes"))
+                    "clean_probability", "votes", "print"))
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,6 +152,5 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents that are kept, unchanged. Of rows with one doc_id, all stay if any is kept."""
-    kept = judge(spark, docs).where("kept").select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    """The documents that are kept, unchanged. Rows with one doc_id or none are judged by their own text."""
+    return rows_in(docs, judge(spark, docs).where("kept"))
