@@ -39,7 +39,7 @@ SHORT_SAMPLED = 4
 # Rounds with one leader for each group, before all pairs between the classes left in it.
 LEADER_ROUNDS = 3
 # Numbers of 64 bits in a parity.
-PARITY_WORDS = 4
+PARITY_WORDS = 16
 
 
 def shingles(words: HashedWords, k: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
