@@ -37,7 +37,7 @@ SAMPLED = 3
 SHORT = 18
 SHORT_SAMPLED = 4
 # Rounds with one leader for each group, before all pairs between the classes left in it.
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
 # Numbers of 64 bits in a parity.
 PARITY_WORDS = 16
 
