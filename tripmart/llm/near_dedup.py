@@ -259,10 +259,12 @@ def similar_texts(spark: SparkSession, docs: DataFrame, prints: DataFrame) -> Da
                                 F.col("root").alias("x_root"), F.col("it").alias("x_it")))
         groups = now.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high"), leader.alias("l"))
         groups = groups.where("low < high").select("sketch", "l.x", "l.x_root", "l.x_it")
+        apart = F.col("root") != F.col("x_root")
         if k == LEADER_ROUNDS:
+            apart = F.col("root") < F.col("x_root")  # each pair once
             groups = now.join(groups.select("sketch"), "sketch").select(
                 "sketch", F.col("print").alias("x"), F.col("root").alias("x_root"), F.col("it").alias("x_it"))
-        pairs = (now.join(groups, "sketch").where((F.col("root") != F.col("x_root")) & _possible("it", "x_it"))
+        pairs = (now.join(groups, "sketch").where(apart & _possible("it", "x_it"))
                  .select(F.least("x", "print").alias("a"), F.greatest("x", "print").alias("b")).distinct())
         pairs = keep(spark, pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
