@@ -24,6 +24,8 @@ def keep_clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that an earlier document, or the same one, already has."""
     out = line_dedup.without_repeated_lines(spark, docs)
+    if "n_chars" not in docs.columns:
+        return out
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

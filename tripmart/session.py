@@ -4,7 +4,8 @@ Every job in this package writes its tables below one root folder. On a cluster
 that root must be shared storage, so it is taken from the session's
 ``spark.checkpoint.dir`` setting; only when that setting is absent (a laptop or
 a test run) is a fresh local folder created and registered as the checkpoint
-folder.
+folder. On a cluster its absence is an error, since executors do not see each
+other's disks.
 """
 
 from __future__ import annotations
@@ -58,6 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tripmart-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
