@@ -18,15 +18,23 @@ BATCH_ROWS = 1000
 SLICE_BYTES = 4 << 20
 # Bytes of one text that are split into Python words at a time.
 PIECE_BYTES = 1 << 20
+# Makes Spark remove the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def keep(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write `df` below the shared work folder and read it back.
 
     Later steps start from the files, so a lost executor repeats no earlier step, and values that
-    depend on the partitioning (row numbers of `with_row`) stay what they were."""
+    depend on the partitioning (row numbers of `with_row`) stay what they were. Nothing reads the shuffle files
+    of the write again, so they go with it instead of piling up over the steps."""
     path = f"{new_workspace(spark, name)}/table"
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
