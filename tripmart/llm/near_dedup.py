@@ -8,7 +8,7 @@ among them meet. Documents that share a sketch are aligned word by word within a
 if they share 0.8 of their words in the same order.
 
 Equal texts are one node. In a group with a common sketch, texts are first aligned with a leader only, and
-matches are joined to classes. Groups that still hold several classes get another leader, and in the end
+matches are joined to classes. Groups that still hold several classes get more leaders, and in the end
 all pairs between different classes of a group are aligned, but for those that parities of their words rule
 out. So a large group of copies takes about one alignment for each copy, and no two classes that belong
 together stay apart.
@@ -36,8 +36,9 @@ SAMPLED = 3
 # Texts of up to this many words have sketches of single words, and never miss each other.
 SHORT = 18
 SHORT_SAMPLED = 4
-# Rounds with one leader for each group, before all pairs between the classes left in it.
-LEADER_ROUNDS = 2
+# Texts with which each group is aligned before all its pairs are, by round. A text that misses one leader of a large
+# class mostly matches another.
+LEADERS = (1, 4, 16)
 # Numbers of 64 bits in a parity.
 PARITY_WORDS = 16
 
@@ -252,15 +253,18 @@ def similar_texts(spark: SparkSession, docs: DataFrame, prints: DataFrame) -> Da
     members = keep(spark, members.select("sketch", "print").join(traits, "print"), "sketch-members")
     roots = spark.createDataFrame([], "node long, root long")
     links = tested = spark.createDataFrame([], "a long, b long")
-    for k in range(LEADER_ROUNDS + 1):
+    for leaders in (*LEADERS, None):
         now = members.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
             "sketch", "print", "it", F.coalesce("root", "print").alias("root"))
-        leader = F.min(F.struct(F.xxhash64("print", F.lit(k)).alias("draw"), F.col("print").alias("x"),
-                                F.col("root").alias("x_root"), F.col("it").alias("x_it")))
-        groups = now.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high"), leader.alias("l"))
-        groups = groups.where("low < high").select("sketch", "l.x", "l.x_root", "l.x_it")
-        apart = F.col("root") != F.col("x_root")
-        if k == LEADER_ROUNDS:
+        groups = now.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high"), *[
+            F.min(F.struct(F.xxhash64("print", F.lit(leaders), F.lit(k)).alias("draw"), F.col("print").alias("x"),
+                           F.col("root").alias("x_root"), F.col("it").alias("x_it"))).alias(f"l{k}")
+            for k in range(leaders or 0)]).where("low < high")
+        if leaders:
+            drawn = F.array(*[f"l{k}" for k in range(leaders)])
+            groups = groups.select("sketch", F.explode(drawn).alias("l")).select("sketch", "l.x", "l.x_root", "l.x_it")
+            apart = F.col("root") != F.col("x_root")
+        else:
             apart = F.col("root") < F.col("x_root")  # each pair once
             groups = now.join(groups.select("sketch"), "sketch").select(
                 "sketch", F.col("print").alias("x"), F.col("root").alias("x_root"), F.col("it").alias("x_it"))
