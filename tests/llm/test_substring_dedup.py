@@ -5,8 +5,13 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from texts import DOCUMENT, ODD_TEXTS, rows, sentence
-from tripmart.llm.substring_dedup import remove_repeated_passages
+from tripmart.llm import substring_dedup
+from tripmart.llm.common import hashed_words
+from tripmart.llm.substring_dedup import automata, locate, remove_repeated_passages
 
 
 def brute(texts):
@@ -49,3 +54,23 @@ def test_equals_brute_force(spark):
 
 def test_no_documents(spark):
     assert remove_repeated_passages(spark, spark.createDataFrame([], DOCUMENT)).count() == 0
+
+
+def test_only_the_automata_find_places():
+    """Phrases are found in any text by their words alone, and nothing is found without automata."""
+    phrase = b"b c d e f g "
+    words = hashed_words(pa.array(["b c d e f g " + "x " * 20, "a  b\nc d\te f g " * 3 + "b c d e f gg", None, "b c d e f g"]))
+    phrases = pa.array([phrase, b"x y x y x y "], pa.binary())
+    assert np.flatnonzero(locate(words, automata(phrases))).tolist() == [0, 27, 34, 41]
+    assert not locate(words, automata(phrases.slice(2))).any()
+
+
+def test_phrases_of_several_automata_are_found_alike(monkeypatch):
+    rng = random.Random(3)
+    text = sentence(rng, 60)
+    words = hashed_words(pa.array([text]))
+    phrases = pa.array([(" ".join(text.split()[i:i + 6]) + " ").encode() for i in (0, 7, 8, 54)], pa.binary())
+    whole = locate(words, automata(phrases))
+    monkeypatch.setattr(substring_dedup, "AUTOMATON_PHRASES", 3)
+    assert len(list(automata(phrases))) == 2
+    assert np.flatnonzero(whole).tolist() == np.flatnonzero(locate(words, automata(phrases))).tolist() == [0, 7, 8, 54]

@@ -2,21 +2,20 @@
 
 A passage is SPAN_WORDS consecutive words. Every span is represented by one phrase in it, the one with
 the least hash. Phrases that occur more than once in the corpus are recurring. The documents are dealt
-into blocks, and each block gets an Aho-Corasick automaton of the recurring phrases that occur in it, so
+into blocks, and each block gets an Aho-Corasick automaton of the texts of its recurring phrases, so
 a document streams through one automaton, however large the corpus is. Spans around the phrases found
 are then compared across the corpus, and all but the first of equal spans are removed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tripmart.llm.common import HashedWords, hashed_words, keep, map_batches, mix, picks, slices, winnow
 
@@ -24,11 +23,23 @@ SPAN_WORDS = 20
 PHRASE_WORDS = 6
 # Documents in a block, on average.
 BLOCK_DOCUMENTS = 512
+# Phrases in one automaton, which bounds its memory.
+AUTOMATON_PHRASES = 100_000
 _WINDOW = SPAN_WORDS - PHRASE_WORDS + 1
 
 
-def recurring_phrases(docs: DataFrame) -> DataFrame:
-    """For each `block`, the hashes of its phrases that occur more than once in the corpus.
+def spaced(words: HashedWords) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all words with one blank after each, and where each word begins in them; the last begin is the end."""
+    size = words.ends - words.starts
+    begins = np.concatenate([[0], np.cumsum(size + 1)])
+    out = np.full(begins[-1], 0x20, np.uint8)
+    within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    out[np.repeat(begins[:-1], size) + within] = words.data[np.repeat(words.starts, size) + within]
+    return out, begins
+
+
+def recurring_phrases(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """For each `block`, the texts of its phrases that occur more than once in the corpus.
 
     Phrases are counted by block first, so a phrase that most documents share gives one row a block."""
 
@@ -38,40 +49,40 @@ def recurring_phrases(docs: DataFrame) -> DataFrame:
             grams = words.grams(PHRASE_WORDS)
             at = winnow(grams, words.left(), PHRASE_WORDS, _WINDOW)
             text = np.searchsorted(words.offsets, at, "right") - 1
-            yield pa.RecordBatch.from_arrays([batch.column("block").take(pa.array(text)),
-                                              pa.array(grams[at].view(np.int64))], ["block", "phrase"])
-
-    found = map_batches(docs.select("block", "text"), step, "block int, phrase long")
-    found = found.groupBy("phrase", "block").agg(F.count("*").alias("n"))
-    everywhere = F.sum("n").over(Window.partitionBy("phrase"))
-    return (found.withColumn("n", everywhere).where("n > 1")
-            .groupBy("block").agg(F.collect_list("phrase").alias("phrases")))
-
-
-def locate(words: HashedWords, recurring: np.ndarray) -> np.ndarray:
-    """Whether a recurring phrase begins at each word, found with an Aho-Corasick automaton of them."""
+            data, begins = spaced(words)
+            size = begins[at + PHRASE_WORDS] - begins[at]
+            edges = np.concatenate([[0], np.cumsum(size)])
+            data = data[np.repeat(begins[at] - edges[:-1], size) + np.arange(edges[-1])]
+            phrases = pa.Array.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([batch.column("block").take(pa.array(text)), pa.array(grams[at].view(np.int64)),
+                                              phrases.cast(pa.binary())], ["block", "phrase", "words"])
+
+    found = map_batches(docs.select("block", "text"), step, "block int, phrase long, words binary")
+    found = keep(spark, found.groupBy("phrase", "block").agg(F.count("*").alias("n"), F.first("words").alias("words")), "phrases")
+    again = found.groupBy("phrase").agg(F.sum("n").alias("n")).where("n > 1").select("phrase")
+    return found.join(again, "phrase").groupBy("block").agg(F.collect_list("words").alias("phrases"))
+
+
+def automata(phrases: pa.Array) -> Iterator[ahocorasick.Automaton]:
+    """Aho-Corasick automata of at most AUTOMATON_PHRASES phrases each, with one character for each byte."""
+    for first in range(0, len(phrases), AUTOMATON_PHRASES):
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for phrase in phrases.slice(first, AUTOMATON_PHRASES).to_pylist():
+            automaton.add_word(" " + phrase.decode("latin-1"))
+        automaton.make_automaton()
+        yield automaton
+
+
+def locate(words: HashedWords, compiled: Iterable[ahocorasick.Automaton]) -> np.ndarray:
+    """Whether a phrase of one of the automata begins at each word."""
     found = np.zeros(len(words.hashes), bool)
-    grams = words.grams(PHRASE_WORDS)
-    at = winnow(grams, words.left(), PHRASE_WORDS, _WINDOW)
-    at = at[np.isin(grams[at], recurring)]
-    _, first = np.unique(grams[at], return_index=True)
-    if not len(first):
-        return found
-    # Words of a text joined by one blank, one character for each byte, so that places are exact.
-    data = words.data.tobytes().decode("latin-1")
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    starts, ends = words.starts.tolist(), words.ends.tolist()
-    for i in at[first].tolist():
-        automaton.add_word(" " + " ".join(data[starts[j]:ends[j]] for j in range(i, i + PHRASE_WORDS)) + " ")
-    automaton.make_automaton()
-    for a, b in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist(), strict=True):
-        if b - a < SPAN_WORDS:
-            continue
-        text = " " + " ".join([data[x:y] for x, y in zip(starts[a:b], ends[a:b], strict=True)]) + " "
-        hits = [end - size + 1 for end, size in automaton.iter(text)]
-        if hits:
-            length = words.ends[a:b] - words.starts[a:b] + 1
-            found[a + np.searchsorted(np.cumsum(length) - length, hits)] = True
+    data, begins = spaced(words)
+    for automaton in compiled:
+        for a, b in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist(), strict=True):
+            if b - a >= SPAN_WORDS:
+                text = " " + data[begins[a]:begins[b]].tobytes().decode("latin-1")
+                hits = [end - size + 1 for end, size in automaton.iter(text)]
+                found[np.searchsorted(begins, begins[a] + np.array(hits, np.int64))] = True
     return found
 
 
@@ -81,9 +92,9 @@ def candidate_spans(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("print", pa.int64()), ("phrase", pa.int64()), ("start", pa.int64()),
                         ("context", pa.int64()), ("spans", pa.list_(pa.int64()))])
 
-    def runs(batch: pa.RecordBatch, recurring: np.ndarray) -> pa.RecordBatch:
+    def runs(batch: pa.RecordBatch, compiled: Iterable[ahocorasick.Automaton]) -> pa.RecordBatch:
         words = hashed_words(batch.column("text"))
-        found = locate(words, recurring)
+        found = locate(words, compiled)
         begins, pick = picks(words.grams(PHRASE_WORDS), words.left(), PHRASE_WORDS, _WINDOW)
         begins, pick = begins[found[pick]], pick[found[pick]]
         first = np.flatnonzero(np.diff(pick, prepend=-1) != 0)
@@ -100,7 +111,7 @@ def candidate_spans(docs: DataFrame, phrases: DataFrame) -> DataFrame:
              pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(spans.view(np.int64)))], schema=schema)
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        recurring, block = np.zeros(0, np.uint64), None
+        phrases, compiled, block = None, [], None
         for whole in batches:
             # A block's phrases come before its documents.
             blocks = whole.column("block").to_numpy(zero_copy_only=False)
@@ -110,13 +121,15 @@ def candidate_spans(docs: DataFrame, phrases: DataFrame) -> DataFrame:
                 if not len(part):
                     continue
                 if blocks[a] != block:
-                    recurring, block = np.zeros(0, np.uint64), blocks[a]
+                    phrases, compiled, block = None, [], blocks[a]
                 if part.column("phrases")[0].is_valid:
-                    recurring = part.column("phrases")[0].values.to_numpy().view(np.uint64)
+                    phrases = part.column("phrases")[0].values
+                    # Only one automaton is held at a time; a block with more builds them anew for each slice.
+                    compiled = list(automata(phrases)) if len(phrases) <= AUTOMATON_PHRASES else None
                     part = part.slice(1)
-                if len(recurring):
+                if phrases is not None:
                     for batch in slices(iter([part])):
-                        yield runs(batch, recurring)
+                        yield runs(batch, automata(phrases) if compiled is None else compiled)
 
     rows = phrases.select("block", "phrases").unionByName(docs.select("block", "doc_id", "print", "text"), True)
     rows = rows.repartition("block").sortWithinPartitions("block", F.col("phrases").isNull())
@@ -127,16 +140,18 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """For each document with repeated spans: doc_id, print and `spans`, structs of the first word of a run
     of spans and their number. A span is repeated if an equal one begins in a document with a smaller
     doc_id or earlier in the same document."""
-    runs = keep(spark, candidate_spans(docs, recurring_phrases(docs)), "span-runs")
+    runs = keep(spark, candidate_spans(docs, recurring_phrases(spark, docs)), "span-runs")
     place = F.struct("doc_id", "print", "start")
-    firsts = keep(spark, runs.groupBy("context").agg(F.min(place).alias("first"), F.first("phrase").alias("phrase"),
-                                                     F.first("spans").alias("spans")), "span-firsts")
+    firsts = keep(spark, runs.groupBy("context").agg(F.min(place).alias("first"), F.first("phrase").alias("phrase")),
+                  "span-firsts")
     later = (runs.select("doc_id", "print", "start", "context", F.size("spans").alias("n"))
              .join(firsts.select("context", "first"), "context").where(~place.eqNullSafe(F.col("first")))
              .select("doc_id", "print", "start", "n"))
     # Runs that differ around one phrase can still share some of their spans.
     varied = firsts.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select("phrase")
-    single = (firsts.join(varied, "phrase").select("first", F.posexplode("spans").alias("at", "span"))
+    single = (runs.select("context", "spans", place.alias("place"))
+              .join(firsts.join(varied, "phrase").select("context", "first"), "context").where(F.col("place").eqNullSafe(F.col("first")))
+              .select("first", F.posexplode("spans").alias("at", "span"))
               .select("span", F.struct("first.doc_id", "first.print", (F.col("first.start") + F.col("at")).alias("start"))
                       .alias("place")))
     earliest = single.groupBy("span").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
