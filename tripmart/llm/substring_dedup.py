@@ -149,15 +149,16 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
              .select("doc_id", "print", "start", "n"))
     # Runs that differ around one phrase can still share some of their spans.
     varied = firsts.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select("phrase")
-    single = (runs.select("context", "spans", place.alias("place"))
+    single = keep(spark, runs.select("context", "spans", place.alias("place"))
               .join(firsts.join(varied, "phrase").select("context", "first"), "context").where(F.col("place").eqNullSafe(F.col("first")))
               .select("first", F.posexplode("spans").alias("at", "span"))
               .select("span", F.struct("first.doc_id", "first.print", (F.col("first.start") + F.col("at")).alias("start"))
-                      .alias("place")))
+                      .alias("place")), "varied-spans")
     earliest = single.groupBy("span").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     shared = single.join(earliest, "span").where(~F.col("place").eqNullSafe(F.col("first"))).select(
         "place.*", F.lit(1).alias("n"))
-    return later.union(shared).groupBy("doc_id", "print").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    found = later.union(shared).groupBy("doc_id", "print").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    return keep(spark, found, "repeated-spans")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
