@@ -6,7 +6,9 @@ import random
 import re
 
 from texts import DOCUMENT, ODD_TEXTS, rows, sentence
-from tripmart.llm.line_dedup import SMALL_GROUP, by_size, line_report, repeated_lines, without_repeated_lines
+from tripmart.llm.line_dedup import (
+    SMALL_GROUP, by_size, line_report, repeated_lines, sketched, without_repeated_lines,
+)
 
 
 def brute(texts):
@@ -78,6 +80,20 @@ def test_large_groups_stay_out_of_the_shuffle_by_word(spark):
     assert "Window" not in members._jdf.queryExecution().toString()
 
 
+def test_sketches_rule_out_half_similar_lines_and_no_match(spark):
+    rng = random.Random(3)
+    sets = []
+    for _ in range(50):
+        words = rng.sample(range(-2**31, 2**31), 140)
+        sets += [words[:80], words[4:84], words[30:110]]  # 8 and 60 words apart from the first
+    found = {r.id: r for r in sketched(spark.createDataFrame(list(enumerate(sets)), "id long, words array<int>")).collect()}
+    for i in range(0, len(sets), 3):
+        first, match, other = found[i], found[i + 1], found[i + 2]
+        bits = [sum(((a ^ b) % 2**64).bit_count() for a, b in zip(first.sketch, x.sketch)) for x in (match, other)]
+        assert (first.n, match.n) == (80, 80)
+        assert bits[0] <= 8 and 9 * bits[1] > 160
+
+
 def test_report_names_documents_without_words(spark, tmp_path):
     texts = ["ka lo", None, "", " \n\t", "mi\nka lo"]
     docs = spark.createDataFrame([*rows(texts), (None, None, "en", "web", None)], DOCUMENT)

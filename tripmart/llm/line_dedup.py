@@ -2,8 +2,8 @@
 
 Lines are sets of words. Two lines match from a Jaccard similarity of 0.8. The words of each line are
 ordered from rare to frequent, so that two matching lines share a word in a short prefix; lines meet by
-those words. Length, position and a 64-bit parity sketch of each set rule out nearly all other pairs
-before the sets themselves are compared.
+those words. Length, position and a 128-bit parity sketch of each set rule out nearly all other pairs there.
+The pairs that are left meet longer sketches next, so that word sets travel only for pairs that are nearly sure to match.
 
 Equal sets are one class. Small groups of classes that share a prefix word are compared as they come out of
 the shuffle. In larger groups a class first meets the earliest one, and the other earlier ones only if that
@@ -29,6 +29,8 @@ COUNTED_BITS = 22
 CODE_BITS = 32
 # Lines that share a word are compared on the spot in groups up to this size.
 SMALL_GROUP = 32
+# Numbers of 64 bits in the longer sketch of a set. It tells large sets apart that a shorter one cannot.
+SKETCH = 8
 
 
 def rarity(docs: DataFrame) -> tuple[np.ndarray, int]:
@@ -46,7 +48,8 @@ def rarity(docs: DataFrame) -> tuple[np.ndarray, int]:
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(counts[used])], ["part", "n"])
 
-    counted = map_batches(docs.select("text"), step, "part int, n long").groupBy("part").agg(F.sum("n").alias("n")).toArrow()
+    counted = map_batches(docs.select("text"), step, "part int, n long").groupBy("part").agg(F.sum("n").alias("n"))
+    counted = keep(docs.sparkSession, counted, "word-counts").toArrow()
     counts = np.zeros(1 << COUNTED_BITS, np.int64)
     counts[counted["part"].to_numpy()] = counted["n"].to_numpy()
     ranks = np.empty(len(counts), np.int32)
@@ -56,8 +59,8 @@ def rarity(docs: DataFrame) -> tuple[np.ndarray, int]:
 
 def line_sets(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
     """One row for each line with a word: doc_id, print, line, set (a hash of its word set), words (codes of
-    its distinct words, rare ones first), their number n_words, and parity: 64 bits, of which each word
-    flips one. Two parities differ in at most as many bits as their sets differ in words.
+    its distinct words, rare ones first), their number n_words, and parity and parity_2: 64 bits each, of which
+    each word flips one. They differ in at most as many bits as their sets differ in words.
 
     A code is 32 bits of the word's hash, of which the first COUNTED_BITS are replaced by their rank. The set's
     hash and parity are made from the words' whole hashes."""
@@ -75,8 +78,9 @@ def line_sets(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
             edges = np.concatenate([begin, [len(both)]])
             hashed = mix(words.hashes[at] + np.uint64(0x9E3779B97F4A7C15))
             sets = mix(np.add.reduceat(hashed, begin)) if len(begin) else hashed
-            bits = np.uint64(1) << (hashed >> np.uint64(58))
-            parity = np.bitwise_xor.reduceat(bits, begin) if len(begin) else bits
+            bits, second = np.uint64(1) << (hashed >> np.uint64(58)), (hashed & np.uint64(1)).astype(bool)
+            parities = [np.where(second == k, bits, np.uint64(0)) for k in (False, True)]
+            parities = [np.bitwise_xor.reduceat(p, begin) if len(begin) else p for p in parities]
             text = np.searchsorted(lines.offsets, filled, "right") - 1
             # Line numbers count all lines of the text, empty ones too.
             breaks = np.concatenate([[0], np.cumsum(lines.data == 0x0A)])
@@ -85,11 +89,12 @@ def line_sets(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(text)), batch.column("print").take(pa.array(text)),
                  pa.array(number, pa.int64()), pa.array(sets.view(np.int64)), pa.array(size, pa.int32()),
-                 pa.array(parity.view(np.int64)), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(code, pa.int32()))],
-                ["doc_id", "print", "line", "set", "n_words", "parity", "words"])
+                 *[pa.array(p.view(np.int64)) for p in parities],
+                 pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(code, pa.int32()))],
+                ["doc_id", "print", "line", "set", "n_words", "parity", "parity_2", "words"])
 
-    return map_batches(docs.select("doc_id", "print", "text"), step,
-                       "doc_id long, print long, line long, set long, n_words int, parity long, words array<int>")
+    return map_batches(docs.select("doc_id", "print", "text"), step, "doc_id long, print long, line long, set long, "
+                       "n_words int, parity long, parity_2 long, words array<int>")
 
 
 def _possible(a, b, least, greatest, differing):
@@ -101,7 +106,8 @@ def _possible(a, b, least, greatest, differing):
     shared = least(a["at"], b["at"]) + least(a["n"] - a["at"], b["n"] - b["at"])
     return ((least(a["n"], b["n"]) * BELOW >= greatest(a["n"], b["n"]) * ABOVE)
             & (shared * (ABOVE + BELOW) >= both * ABOVE)
-            & (differing(a["parity"], b["parity"]) * (ABOVE + BELOW) <= both * (BELOW - ABOVE)))
+            & ((differing(a["parity"], b["parity"]) + differing(a["parity_2"], b["parity_2"])) * (ABOVE + BELOW)
+               <= both * (BELOW - ABOVE)))
 
 
 def _possible_rows(a: str, b: str) -> Column:
@@ -116,7 +122,7 @@ def by_size(spark: SparkSession, index: DataFrame) -> tuple[DataFrame, DataFrame
     group."""
     large = keep(spark, index.groupBy("word").agg(F.count("*").alias("rows")).where(F.col("rows") > SMALL_GROUP)
                  .select("word"), "frequent-words")
-    row = F.struct("id", "n", "parity", "at")
+    row = F.struct("id", *[c for c in index.columns if c not in ("word", "id")])
     leads = keep(spark, index.join(large, "word", "left_semi").groupBy("word").agg(F.min(row).alias("lead")), "group-leads")
     members = index.select("word", row.alias("x")).join(leads, "word").where("lead.id < x.id")
     return index.join(large, "word", "left_anti"), members
@@ -124,7 +130,7 @@ def by_size(spark: SparkSession, index: DataFrame) -> tuple[DataFrame, DataFrame
 
 def small_groups(index: DataFrame) -> DataFrame:
     """`early` and `late` of each possible pair of rows with one word. No word has more than SMALL_GROUP rows."""
-    names = ["word", "id", "n", "parity", "at"]
+    names = ["word", "id", "n", "parity", "parity_2", "at"]
 
     def differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.bitwise_count((a ^ b).view(np.uint64)).astype(np.int64)
@@ -162,26 +168,58 @@ def small_groups(index: DataFrame) -> DataFrame:
     return map_batches(dealt, step, "early long, late long", rows=50_000)
 
 
+def sketched(sets: DataFrame) -> DataFrame:
+    """id, n and sketch of sets given by id and words: SKETCH numbers of 64 bits, of which each word flips one."""
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            words = batch.column("words")
+            size = words.value_lengths().to_numpy()
+            begin = np.cumsum(size) - size
+            hashed = mix(words.flatten().to_numpy().astype(np.uint64))
+            bits, part = np.uint64(1) << (hashed & np.uint64(63)), hashed >> np.uint64(32)
+            sketch = np.stack([np.bitwise_xor.reduceat(np.where(part % np.uint64(SKETCH) == k, bits, np.uint64(0)), begin)
+                               for k in range(SKETCH)], axis=1)
+            edges = np.arange(len(batch) + 1, dtype=np.int32) * SKETCH
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(size, pa.int32()),
+                 pa.ListArray.from_arrays(pa.array(edges), pa.array(sketch.ravel().view(np.int64)))], ["id", "n", "sketch"])
+
+    return map_batches(sets.select("id", "words"), step, "id long, n int, sketch array<long>")
+
+
 def _matches(spark: SparkSession, pairs: DataFrame, classes: DataFrame, lines: DataFrame) -> DataFrame:
-    """The pairs (`early`, `late`) whose sets are similar enough, by comparing all their words."""
+    """The pairs (`early`, `late`) whose sets are similar enough, by comparing all their words.
+
+    A pair first meets the sketches of both sets, which differ in at most as many bits as the sets in words."""
     used = pairs.select(F.explode(F.array("early", "late")).alias("id")).distinct().join(classes.select("id", "set"), "id")
     words = keep(spark, lines.select("set", "words").join(used, "set").groupBy("id").agg(F.first("words").alias("words")),
                  "compared-lines")
-    side = lambda name: words.select(F.col("id").alias(name), F.col("words").alias(f"{name}_words"))
+    sketches = keep(spark, sketched(words), "line-sketches")
+
+    def side(of: DataFrame, name: str) -> DataFrame:
+        return of.select(F.col("id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in of.columns if c != "id"])
+
+    differing = " + ".join(f"bit_count(early_sketch[{k}] ^ late_sketch[{k}])" for k in range(SKETCH))
+    near = F.expr(differing) * (ABOVE + BELOW) <= (F.col("early_n") + F.col("late_n")) * (BELOW - ABOVE)
+    likely = keep(spark, pairs.join(side(sketches, "early"), "early").join(side(sketches, "late"), "late").where(near)
+                  .select("early", "late"), "likely-pairs")
     shared = F.size(F.array_intersect("early_words", "late_words"))
     either = F.size("early_words") + F.size("late_words") - shared
-    return keep(spark, pairs.join(side("early"), "early").join(side("late"), "late")
+    return keep(spark, likely.join(side(words, "early"), "early").join(side(words, "late"), "late")
                 .where(BELOW * shared >= ABOVE * either).select("early", "late"), "line-matches")
 
 
 def line_classes(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """One row for each set: id, set, first (the place of its first line), n_words, parity and prefix. Ids rise
+    """One row for each set: id, set, first (the place of its first line), n_words, both parities and prefix. Ids rise
     with the places."""
     # A matching set has at least 4/5 of the words, so one of the first n - ceil(4n/5) + 1 is shared.
     n = F.col("n_words")
     prefix = F.slice("words", F.lit(1), n - F.ceil(n * ABOVE / BELOW).cast("int") + 1)
     sets = lines.groupBy("set").agg(F.min(F.struct("doc_id", "print", "line")).alias("first"),
-                                    F.first(F.struct("n_words", "parity", prefix.alias("prefix"))).alias("it"))
+                                    F.first(F.struct("n_words", "parity", "parity_2", prefix.alias("prefix"))).alias("it"))
     return keep(spark, sets.repartitionByRange("first").sortWithinPartitions("first")
                 .select(F.monotonically_increasing_id().alias("id"), "set", "first", "it.*"), "line-classes")
 
@@ -191,7 +229,7 @@ def near_repeats(spark: SparkSession, lines: DataFrame, classes: DataFrame, repe
     occur once, so no two lines meet by them."""
     # Sets of fewer words match equal ones only; four words also match five that contain them.
     index = classes.where(F.col("n_words") >= ABOVE).select(
-        "id", F.col("n_words").alias("n"), "parity", F.posexplode("prefix").alias("at", "word")).where(
+        "id", F.col("n_words").alias("n"), "parity", "parity_2", F.posexplode("prefix").alias("at", "word")).where(
         F.col("word") >= (repeating << CODE_BITS - COUNTED_BITS) - (1 << CODE_BITS - 1))
     small, members = by_size(spark, index)
     settled = keep(spark, small_groups(small), "line-groups")
@@ -206,7 +244,7 @@ def near_repeats(spark: SparkSession, lines: DataFrame, classes: DataFrame, repe
     pairs = keep(spark, settled.union(to_lead).union(to_others).distinct(), "line-pairs")
     found = _matches(spark, pairs, classes, lines)
 
-    missed = pairs.select("late").distinct().join(found, "late", "left_anti")
+    missed = keep(spark, pairs.select("late").distinct().join(found, "late", "left_anti"), "unmatched-lines")
     rest = with_others(members.select("word", "x").join(missed, F.col("x.id") == F.col("late"), "left_semi"))
     rest = keep(spark, rest.distinct().join(pairs, ["early", "late"], "left_anti"), "line-pairs")
     if not rest.isEmpty():
