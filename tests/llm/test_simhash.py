@@ -77,6 +77,12 @@ def test_links_match_all_pairs(spark, monkeypatch, crowd):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups.values()))
 
 
+def test_filed_rows_do_not_pass_the_driver(spark, capsys):
+    simhash._links_between(spark.range(9).selectExpr("id AS fingerprint", "id AS root")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_odd_tables(spark):
     assert simhash.near_components(spark, spark.createDataFrame([], DOCUMENT)).count() == 0
     twice = spark.createDataFrame([(None, "a b c d", "en", "x", 7), (3, "a b c d", "en", "x", 7)] + rows(["a b c d"], 3),

@@ -11,6 +11,9 @@ segments of every such chain, and only fingerprints filed together are compared,
 A crowd of similar texts files many fingerprints together. There, fingerprints are first linked through the
 values that lie one bit beside them: whoever shares such a value differs in two bits at most. That takes 65 rows
 for each fingerprint, however large the crowd. Afterwards only fingerprints of different components are compared.
+
+Spark takes the many rows of a fingerprint for as small as the fingerprint itself and would send all of them through
+the driver, so these joins ask for a merge join.
 """
 
 from __future__ import annotations
@@ -117,10 +120,22 @@ def _crowd_links(spark: SparkSession, nodes: DataFrame) -> DataFrame:
     beside = F.array(*[F.col("fingerprint").bitwiseXOR(b.cast("long")) for b in beside])
     near = members.select("fingerprint", F.explode(beside).alias("near"))
     first = near.groupBy("near").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")).where("a < b")
-    return near.join(first.select("near", "a"), "near").where("fingerprint != a").select(
+    return near.hint("merge").join(first.select("near", "a"), "near").where("fingerprint != a").select(
         "a", F.col("fingerprint").alias("b")).distinct()
 
 
+def _links_between(known: DataFrame) -> DataFrame:
+    """Links (`a`, `b`) between the components that `known` gives as `root` of each `fingerprint`."""
+    index = filed(known)
+    # What is filed together with other components than its least: any pair to compare holds one of these.
+    mixed = index.groupBy(*_FILED).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    apart = index.join(mixed.select(*_FILED, "low").hint("merge"), _FILED).where("root != low").select(
+        *_FILED, F.col("fingerprint").alias("a"), F.col("root").alias("a_root"))
+    pairs = apart.join(index.hint("merge"), _FILED).where(
+        (F.col("a_root") != F.col("root")) & _within_budgets("a", "fingerprint"))
+    return pairs.select("a", F.col("fingerprint").alias("b")).distinct()
+
+
 def linked(spark: SparkSession, nodes: DataFrame) -> DataFrame:
     """`node` and `root`, equal for all fingerprints of a component, for those that have a link.
 
@@ -129,14 +144,8 @@ def linked(spark: SparkSession, nodes: DataFrame) -> DataFrame:
     roots = connected(spark, close)
     known = nodes.join(roots, nodes["fingerprint"] == roots["node"], "left").select(
         "fingerprint", F.coalesce("root", "fingerprint").alias("root"))
-    index = filed(keep(spark, known, "simhash-nodes"))
-    # What is filed together with other components than its least: any pair to compare holds one of these.
-    mixed = index.groupBy(*_FILED).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = index.join(mixed.select(*_FILED, "low"), _FILED).where("root != low").select(
-        *_FILED, F.col("fingerprint").alias("a"), F.col("root").alias("a_root"))
-    pairs = apart.join(index, _FILED).where((F.col("a_root") != F.col("root")) & _within_budgets("a", "fingerprint"))
-    links = pairs.select("a", F.col("fingerprint").alias("b")).distinct().unionByName(close)
-    return connected(spark, links)
+    links = _links_between(keep(spark, known, "simhash-nodes"))
+    return connected(spark, links.unionByName(close))
 
 
 def near_components(spark: SparkSession, docs: DataFrame) -> DataFrame:
