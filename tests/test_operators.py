@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripmart.operators import loads
+from tripmart.operators.dedup import latest_versions
 from tripmart.operators.reconcile import cap_per_status, reconcile
 from tripmart.operators.tables import upsert, upsert_table
 from tripmart.plans import loading
@@ -146,3 +147,11 @@ def test_upsert_replaces_inserts_and_replays(spark, workspace):
     t = spark.createDataFrame([(None, "01", "x")], schema)
     merged = upsert(t, spark.createDataFrame([(None, "01", "y")], schema), ["k"])
     assert sorted(r.v for r in merged.collect()) == ["x", "y"]
+
+
+def test_latest_versions_sorts_after_the_shuffle_only(spark, capsys):
+    rows = spark.range(9).selectExpr("id AS k", "id AS metadata_file_last_modified", "id AS metadata_file_row_number",
+                                     "id AS metadata_filename")
+    latest_versions(rows, ["k"]).explain()
+    sorting, _, scan = capsys.readouterr().out.partition("Exchange hashpartitioning")
+    assert "Sort [" in sorting and scan and "Sort [" not in scan
