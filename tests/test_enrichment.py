@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 
+from tripmart.operators.dedup import repeats
 from tripmart.operators.tables import write_in_place
 from tripmart.plans.marts import with_weather
 
@@ -48,3 +49,11 @@ def test_rows_in_order_are_written_where_they_are(spark, tmp_path):
     assert len(glob.glob(f"{tmp_path}/t/month=*/*.parquet")) == 8
     assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "t")).select("id", "month").collect())) == sorted(map(tuple, rows.collect()))
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+
+
+def test_repeats_compares_keys_beyond_their_hash(spark):
+    # A hash over several columns passes over NULL, so these two keys share one.
+    rows = [("a", None, 1), (None, "a", 2)]
+    df = spark.createDataFrame(rows, "k string, l string, v int")
+    assert not repeats(df, ["k", "l"])
+    assert repeats(df.union(spark.createDataFrame([(None, "a", 3)], df.schema)), ["k", "l"])
