@@ -7,6 +7,8 @@ import glob
 
 from tripmart.operators.dedup import repeats
 from tripmart.operators.tables import write_in_place
+from tripmart.plans import marts
+from tripmart.plans.build import Build, RunParameters
 from tripmart.plans.marts import with_weather
 
 DAY = dt.datetime(2018, 5, 1)
@@ -51,6 +53,18 @@ def test_rows_in_order_are_written_where_they_are(spark, tmp_path):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
 
 
+def test_only_source_columns_of_trips_are_shuffled(spark, data_dir):
+    b = Build(spark, f"{data_dir}/odd")
+    b.first_run()
+    assert b.table("trip_features") is None  # worked out from the stored history instead
+    features = b.features(RunParameters())
+    assert features.columns == marts.FEATURE_COLUMNS
+    dealt = marts.dealt_by_day(features)
+    assert not set(dealt.columns) & set(marts.following())
+    again = dealt.withColumns(marts.following()).select(*marts.FEATURE_COLUMNS)
+    assert again.exceptAll(features).count() == 0 == features.exceptAll(again).count()
+
+
 def test_repeats_compares_keys_beyond_their_hash(spark):
     # A hash over several columns passes over NULL, so these two keys share one.
     rows = [("a", None, 1), (None, "a", 2)]
