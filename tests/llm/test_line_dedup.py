@@ -5,9 +5,13 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from texts import DOCUMENT, ODD_TEXTS, rows, sentence
+from tripmart.llm import line_dedup
 from tripmart.llm.line_dedup import (
-    SMALL_GROUP, by_size, line_report, repeated_lines, sketched, without_repeated_lines,
+    SMALL_GROUP, by_size, line_classes, line_report, line_sets, near_repeats, rarity, repeated_lines, sketched,
+    without_repeated_lines,
 )
 
 
@@ -80,6 +84,25 @@ def test_large_groups_stay_out_of_the_shuffle_by_word(spark):
     assert "Window" not in members._jdf.queryExecution().toString()
 
 
+def test_copies_of_a_line_are_not_all_compared_with_each_other(spark, monkeypatch):
+    """A line that matches the earliest candidate needs no other one."""
+    compared = []
+    whole = line_dedup._matches
+
+    def counted(spark, pairs, *others):
+        compared.append(pairs.count())
+        return whole(spark, pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_matches", counted)
+    rng = random.Random(8)
+    line = sentence(rng, 40)
+    docs = spark.createDataFrame(rows([f"{line} edit{i}" for i in range(120)]), DOCUMENT).withColumn("print", F.lit(0).cast("long"))
+    ranks, repeating = rarity(docs)
+    lines = line_sets(docs, ranks).cache()
+    assert near_repeats(spark, lines, line_classes(spark, lines), repeating).count() == 119
+    assert sum(compared) == 119
+
+
 def test_sketches_rule_out_half_similar_lines_and_no_match(spark):
     rng = random.Random(3)
     sets = []

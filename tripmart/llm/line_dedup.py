@@ -6,9 +6,9 @@ those words. Length, position and a 128-bit parity sketch of each set rule out n
 The pairs that are left meet longer sketches next, so that word sets travel only for pairs that are nearly sure to match.
 
 Equal sets are one class. Small groups of classes that share a prefix word are compared as they come out of
-the shuffle. In larger groups a class first meets the earliest one, and the other earlier ones only if that
-is ruled out or turns out not to match. So large groups of near copies are settled in about one comparison
-each, and no match is lost.
+the shuffle. In larger groups a class first meets the earliest one. Of all classes that it may match by then, its words
+are compared with the earliest alone, and with the others, those of larger groups too, only if that one does not match.
+So large groups of near copies are settled in about one comparison each, and no match is lost.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.common import LINES, SPACED, hashed_words, keep, map_batches, mix, slices, unused, utf8
+from tripmart.llm.common import SPACED, hashed_words, keep, map_batches, mix, slices, unused, utf8
 
 # Similarity as a fraction, so that limits are exact integers: 4 / 5.
 ABOVE, BELOW = 4, 5
@@ -28,7 +28,7 @@ ABOVE, BELOW = 4, 5
 COUNTED_BITS = 22
 CODE_BITS = 32
 # Lines that share a word are compared on the spot in groups up to this size.
-SMALL_GROUP = 32
+SMALL_GROUP = 256
 # Numbers of 64 bits in the longer sketch of a set. It tells large sets apart that a shorter one cannot.
 SKETCH = 8
 
@@ -68,8 +68,11 @@ def line_sets(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words, lines = (hashed_words(batch.column("text"), t) for t in (SPACED, LINES))
-            line = np.searchsorted(lines.starts, words.starts, "right") - 1
+            words = hashed_words(batch.column("text"), SPACED)
+            # Line breaks before each byte. With the number of the text they number the lines of the batch.
+            breaks = np.concatenate([[0], np.cumsum(words.data == 0x0A)])
+            of = np.repeat(np.arange(len(batch)), words.counts())
+            line = breaks[words.starts] + of
             part = (words.hashes >> np.uint64(32)).astype(np.int64)
             code = (ranks[part >> rest].astype(np.int64) << rest) + (part & ((1 << rest) - 1)) - 2**31
             both, at = np.unique((line << 32) + code + 2**31, return_index=True)
@@ -81,11 +84,9 @@ def line_sets(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
             bits, second = np.uint64(1) << (hashed >> np.uint64(58)), (hashed & np.uint64(1)).astype(bool)
             parities = [np.where(second == k, bits, np.uint64(0)) for k in (False, True)]
             parities = [np.bitwise_xor.reduceat(p, begin) if len(begin) else p for p in parities]
-            text = np.searchsorted(lines.offsets, filled, "right") - 1
+            text = of[at[begin]]
             # Line numbers count all lines of the text, empty ones too.
-            breaks = np.concatenate([[0], np.cumsum(lines.data == 0x0A)])
-            first = utf8(batch.column("text"))[1][text]
-            number = breaks[lines.starts[filled]] - breaks[first]
+            number = filled - text - breaks[utf8(batch.column("text"))[1][text]]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(text)), batch.column("print").take(pa.array(text)),
                  pa.array(number, pa.int64()), pa.array(sets.view(np.int64)), pa.array(size, pa.int32()),
@@ -98,12 +99,12 @@ def line_sets(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
 
 
 def _possible(a, b, least, greatest, differing):
-    """Whether two index rows with one word can belong to matching sets: by length, by what can still be
-    shared from that word on, and by the number of words in which the sets must differ at least.
+    """Whether two index rows with one word can belong to matching sets that share no word before it: by length, by
+    what can be shared from that word on, and by the number of words in which the sets must differ at least.
 
-    Takes columns or arrays, with the functions that fit them."""
+    Two matching sets pass at the first word that they share. Takes columns or arrays, with the functions that fit them."""
     both = a["n"] + b["n"]
-    shared = least(a["at"], b["at"]) + least(a["n"] - a["at"], b["n"] - b["at"])
+    shared = least(a["n"] - a["at"], b["n"] - b["at"])
     return ((least(a["n"], b["n"]) * BELOW >= greatest(a["n"], b["n"]) * ABOVE)
             & (shared * (ABOVE + BELOW) >= both * ABOVE)
             & ((differing(a["parity"], b["parity"]) + differing(a["parity_2"], b["parity_2"])) * (ABOVE + BELOW)
@@ -133,7 +134,7 @@ def small_groups(index: DataFrame) -> DataFrame:
     names = ["word", "id", "n", "parity", "parity_2", "at"]
 
     def differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.bitwise_count((a ^ b).view(np.uint64)).astype(np.int64)
+        return np.bitwise_count(a ^ b).astype(np.int64)
 
     def settle(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
         early, late = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -144,7 +145,10 @@ def small_groups(index: DataFrame) -> DataFrame:
             left = left[rows["word"][left] == rows["word"][left - back]]
             if not len(left):
                 break
-            a, b = ({k: v[at] for k, v in rows.items()} for at in (left - back, left))
+            # The sketches rule out most pairs, so the rest is looked at for few.
+            apart = sum(np.bitwise_count(rows[k][left] ^ rows[k][left - back]).astype(np.int32) for k in ("parity", "parity_2"))
+            near = left[apart * (ABOVE + BELOW) <= (rows["n"][left] + rows["n"][left - back]) * (BELOW - ABOVE)]
+            a, b = ({k: v[at] for k, v in rows.items()} for at in (near - back, near))
             fits = _possible(a, b, np.minimum, np.maximum, differing)
             early.append(a["id"][fits])
             late.append(b["id"][fits])
@@ -156,6 +160,7 @@ def small_groups(index: DataFrame) -> DataFrame:
             if not len(batch):
                 continue
             rows = {k: batch.column(k).to_numpy() for k in names}
+            rows |= {k: rows[k].view(np.uint64) for k in ("parity", "parity_2")}
             if held:
                 rows = {k: np.concatenate([held[k], rows[k]]) for k in names}
             end = np.searchsorted(rows["word"], rows["word"][-1])
@@ -195,6 +200,8 @@ def _matches(spark: SparkSession, pairs: DataFrame, classes: DataFrame, lines: D
 
     A pair first meets the sketches of both sets, which differ in at most as many bits as the sets in words."""
     used = pairs.select(F.explode(F.array("early", "late")).alias("id")).distinct().join(classes.select("id", "set"), "id")
+    # Stored first, so that Spark knows how few these are before it decides to shuffle the words of all lines.
+    used = keep(spark, used, "compared-sets")
     words = keep(spark, lines.select("set", "words").join(used, "set").groupBy("id").agg(F.first("words").alias("words")),
                  "compared-lines")
     sketches = keep(spark, sketched(words), "line-sketches")
@@ -232,24 +239,19 @@ def near_repeats(spark: SparkSession, lines: DataFrame, classes: DataFrame, repe
         "id", F.col("n_words").alias("n"), "parity", "parity_2", F.posexplode("prefix").alias("at", "word")).where(
         F.col("word") >= (repeating << CODE_BITS - COUNTED_BITS) - (1 << CODE_BITS - 1))
     small, members = by_size(spark, index)
-    settled = keep(spark, small_groups(small), "line-groups")
-    earlier = members.select("word", F.col("x").alias("e"))
-
-    def with_others(some: DataFrame) -> DataFrame:
-        pairs = some.join(earlier, "word").where("e.id < x.id").where(_possible_rows("e", "x"))
-        return pairs.select(F.col("e.id").alias("early"), F.col("x.id").alias("late"))
-
     to_lead = members.where(_possible_rows("lead", "x")).select(F.col("lead.id").alias("early"), F.col("x.id").alias("late"))
-    to_others = with_others(members.where(~_possible_rows("lead", "x")).select("word", "x"))
-    pairs = keep(spark, settled.union(to_lead).union(to_others).distinct(), "line-pairs")
-    found = _matches(spark, pairs, classes, lines)
-
-    missed = keep(spark, pairs.select("late").distinct().join(found, "late", "left_anti"), "unmatched-lines")
-    rest = with_others(members.select("word", "x").join(missed, F.col("x.id") == F.col("late"), "left_semi"))
-    rest = keep(spark, rest.distinct().join(pairs, ["early", "late"], "left_anti"), "line-pairs")
-    if not rest.isEmpty():
-        found = found.union(_matches(spark, rest, classes, lines))
-    return found.select(F.col("late").alias("id")).distinct()
+    pairs = keep(spark, small_groups(small).union(to_lead).distinct(), "line-pairs")
+    first = keep(spark, pairs.groupBy("late").agg(F.min("early").alias("early")).select("early", "late"), "first-pairs")
+    found = keep(spark, _matches(spark, first, classes, lines).select(F.col("late").alias("id")), "near-lines")
+
+    unsettled = members.select("word", "x").join(found, F.col("x.id") == F.col("id"), "left_anti")
+    met = (unsettled.join(members.select("word", F.col("x").alias("e")), "word").where("e.id < x.id")
+           .where(_possible_rows("e", "x")).select(F.col("e.id").alias("early"), F.col("x.id").alias("late")))
+    others = pairs.join(found, F.col("late") == F.col("id"), "left_anti").union(met).distinct()
+    others = keep(spark, others.join(first, ["early", "late"], "left_anti"), "line-pairs")
+    if not others.isEmpty():
+        found = found.union(_matches(spark, others, classes, lines).select(F.col("late").alias("id")))
+    return found.distinct()
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
