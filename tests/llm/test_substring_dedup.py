@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from texts import DOCUMENT, ODD_TEXTS, rows, sentence
 from tripmart.llm import substring_dedup
-from tripmart.llm.common import hashed_words
+from tripmart.llm.common import hashed_words, keep
 from tripmart.llm.substring_dedup import automata, locate, remove_repeated_passages
 
 
@@ -56,6 +56,24 @@ def test_no_documents(spark):
     assert remove_repeated_passages(spark, spark.createDataFrame([], DOCUMENT)).count() == 0
 
 
+def test_texts_of_phrases_that_occur_once_are_not_stored(spark, monkeypatch):
+    stored = []
+
+    def counted(spark, df, name):
+        df = keep(spark, df, name)
+        stored.append(df.count())
+        return df
+
+    monkeypatch.setattr(substring_dedup, "keep", counted)
+    rng = random.Random(4)
+    shared = sentence(rng, 30)
+    texts = [sentence(rng, 200), f"{sentence(rng, 200)} {shared}", f"{shared} {sentence(rng, 200)}"]
+    docs = spark.createDataFrame([(i % 2, t) for i, t in enumerate(texts)], "block int, text string")
+    found = {r.block: {p.decode().strip() for p in map(bytes, r.phrases)} for r in substring_dedup.recurring_phrases(spark, docs).collect()}
+    assert found[0] == found[1] and all(p in shared for p in found[0])
+    assert stored == [len(found[0]), 2]
+
+
 def test_only_the_automata_find_places():
     """Phrases are found in any text by their words alone, and nothing is found without automata."""
     phrase = b"b c d e f g "

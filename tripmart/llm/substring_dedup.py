@@ -41,7 +41,14 @@ def spaced(words: HashedWords) -> tuple[np.ndarray, np.ndarray]:
 def recurring_phrases(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """For each `block`, the texts of its phrases that occur more than once in the corpus.
 
-    Phrases are counted by block first, so a phrase that most documents share gives one row a block."""
+    Phrases are counted by their hashes, so that the text of a phrase that occurs once is never stored."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = hashed_words(batch.column("text"))
+            grams = words.grams(PHRASE_WORDS)
+            phrase, n = np.unique(grams[winnow(grams, words.left(), PHRASE_WORDS, _WINDOW)], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(phrase.view(np.int64)), pa.array(n, pa.int64())], ["phrase", "n"])
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -57,10 +64,11 @@ def recurring_phrases(spark: SparkSession, docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("block").take(pa.array(text)), pa.array(grams[at].view(np.int64)),
                                               phrases.cast(pa.binary())], ["block", "phrase", "words"])
 
+    again = map_batches(docs.select("text"), count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+    again = keep(spark, again.where("n > 1").select("phrase"), "phrases")
     found = map_batches(docs.select("block", "text"), step, "block int, phrase long, words binary")
-    found = keep(spark, found.groupBy("phrase", "block").agg(F.count("*").alias("n"), F.first("words").alias("words")), "phrases")
-    again = found.groupBy("phrase").agg(F.sum("n").alias("n")).where("n > 1").select("phrase")
-    return found.join(again, "phrase").groupBy("block").agg(F.collect_list("words").alias("phrases"))
+    return keep(spark, found.join(again, "phrase", "left_semi").groupBy("block").agg(F.collect_set("words").alias("phrases")),
+                "block-phrases")
 
 
 def automata(phrases: pa.Array) -> Iterator[ahocorasick.Automaton]:
